@@ -6,6 +6,7 @@ TEST_DATA_DIR environment variable.
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -60,6 +61,8 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, (list, tuple)):
