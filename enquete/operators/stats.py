@@ -65,12 +65,33 @@ def with_trimmed(answers: DataFrame, *keys: str | Column) -> DataFrame:
     return answers.select(*keys, strip_spaces("resposta").alias(T))
 
 
+ALL_MEASURES = tuple(MEASURES)
+
+
+def is_compact(df: DataFrame) -> bool:
+    """Whether ``df`` already holds answer statistics (see :func:`compact_answers`)."""
+    return all(c in df.columns for c in stat_columns(*ALL_MEASURES))
+
+
+def compact_answers(answers: DataFrame, keys) -> DataFrame:
+    """Every statistic of every scale per ``keys``: a reusable reduced answer table.
+
+    Any metric grouped by a subset of ``keys`` can be computed from it exactly
+    (sums and counts re-aggregate), so one scan of the answers can feed many jobs.
+    """
+    return answer_stats(answers, keys, *ALL_MEASURES)
+
+
 def answer_stats(answers: DataFrame, keys, *measures: str) -> DataFrame:
     """Group answers by ``keys`` into the statistic columns of ``measures``.
 
     ``keys`` are column names or aliased expressions of the answer table.
+    ``answers`` may also be a compact statistics table whose keys include
+    ``keys``; its statistics are then re-aggregated.
     """
     keys = list(keys)
+    if is_compact(answers):
+        return answers.groupBy(*keys).agg(*sum_stats(*measures))
     trimmed = with_trimmed(answers, *keys)
     names = [k if isinstance(k, str) else trimmed.columns[i] for i, k in enumerate(keys)]
     aggs = [a for m in measures for a in _row_aggs(m)]
