@@ -78,10 +78,15 @@ def orphan_samples(star: Star, k: int = 3) -> DataFrame:
         "entidade", F.row_number().over(w).cast("int").alias("ordem"), "codigo")
 
 
+def is_answer_sheet(col: str = "aba"):
+    """Whether a sheet name, lower-cased, contains an answer-sheet marker ('avalia', 'fato')."""
+    low = F.lower(F.col(col))
+    return reduce(lambda a, b: a | b, [low.contains(m) for m in ANSWER_SHEET_MARKERS])
+
+
 def answer_sheet_rows(landing: DataFrame) -> DataFrame:
-    """Upload rows of sheets whose lower-cased name contains an answer-sheet marker."""
-    low = F.lower(F.col("aba"))
-    return landing.where(reduce(lambda a, b: a | b, [low.contains(m) for m in ANSWER_SHEET_MARKERS]))
+    """Upload rows of sheets whose name marks them as answer sheets."""
+    return landing.where(is_answer_sheet())
 
 
 def volume_counts(landing: DataFrame, fact: DataFrame) -> DataFrame:

@@ -11,10 +11,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; every executor can reach it."""
-    path = spark.conf.get(CHECKPOINT_SETTING, None)
+    path = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(f"{CHECKPOINT_SETTING} is not set: name a shared folder for written tables")
-    spark.sparkContext.setCheckpointDir(path)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
