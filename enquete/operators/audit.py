@@ -9,7 +9,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from enquete.functions import KNOWN_ANSWERS, answer_form, audit_status, strip_spaces
+from enquete.functions import (
+    KNOWN_ANSWERS, answer_class, answer_form, audit_level, audit_status, narrow_score, strip_spaces,
+    three_point_score, wide_score,
+)
 from enquete.functions.text import python_answer_form
 from enquete.operators.scope import SURVEY_TABS
 from enquete.sources.contracts import ANSWER_SHEET_MARKERS
@@ -33,6 +36,20 @@ def answer_audit(fact: DataFrame) -> DataFrame:
     return counted.select("resposta", "qtd", audit_status("resposta").alias("status_validacao"))
 
 
+def answer_scales(fact: DataFrame) -> DataFrame:
+    """Every distinct non-null answer text with its value on each of the five scales.
+
+    Scales are computed after grouping, once per distinct text.
+    """
+    texts = fact.select("resposta").where(F.col("resposta").isNotNull()).distinct()
+    t = strip_spaces("resposta")
+    return texts.select("resposta", wide_score(t, trimmed=True).alias("score_amplo"),
+                        narrow_score(t, trimmed=True).alias("score_restrito"),
+                        three_point_score(t, trimmed=True).alias("nota"),
+                        answer_class(t, trimmed=True).alias("classe"),
+                        audit_level("resposta").alias("nivel_auditoria"))
+
+
 def vocabulary_coverage(audit: DataFrame) -> DataFrame:
     """One row: texts and answers outside the audit scale, and whether there are none."""
     missed = F.col("status_validacao").contains(NOT_CAPTURED_MARK)

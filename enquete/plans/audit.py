@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from enquete.functions.vocab import KNOWN_ANSWERS
 from enquete.operators import audit
-from enquete.plans.sql_terms import TRIMMED, _list
+from enquete.plans.sql_terms import (
+    NARROW, NEGATIVE, NEUTRAL_CLASS, POSITIVE, THREE_POINT, TRIMMED, WIDE, in_list,
+)
 from enquete.sources import load_star
 from enquete.sources.landing import conform_landing, landing_path, read_landing
 
@@ -17,6 +19,11 @@ def _landing(spark, root):
     return conform_landing(read_landing(spark, landing_path(root)))
 
 
+def answer_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct answer text with its score or class on each answer scale."""
+    return audit.answer_scales(load_star(spark, root, ("f_avaliacao",)).fact)
+
+
 def answer_audit(spark: SparkSession, root: str) -> DataFrame:
     """Frequency and audit status of each raw answer text."""
     return audit.answer_audit(load_star(spark, root, ("f_avaliacao",)).fact)
@@ -65,6 +72,18 @@ def survey_type_audit(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
+ANSWER_SCORES_SQL = f"""
+SELECT resposta, {WIDE}::INTEGER AS score_amplo, {NARROW}::INTEGER AS score_restrito, {THREE_POINT} AS nota,
+       CASE WHEN {POSITIVE} THEN 'positivo' WHEN {NEUTRAL_CLASS} THEN 'neutro'
+            WHEN {NEGATIVE} THEN 'negativo' END AS classe,
+       CASE WHEN resposta ILIKE '%concordo totalmente%' THEN 5
+            WHEN resposta ILIKE '%concordo%' AND resposta NOT ILIKE '%totalmente%' THEN 4
+            WHEN resposta ILIKE '%neutro%' THEN 3
+            WHEN resposta ILIKE '%discordo%' AND resposta NOT ILIKE '%totalmente%' THEN 2
+            WHEN resposta ILIKE '%discordo totalmente%' THEN 1 END AS nivel_auditoria
+FROM (SELECT DISTINCT resposta FROM f_avaliacao WHERE resposta IS NOT NULL)
+"""
+
 _STATUS = """CASE
   WHEN resposta ILIKE '%concordo totalmente%' THEN 'Capturado (5)'
   WHEN resposta ILIKE '%concordo%' AND resposta NOT ILIKE '%totalmente%' THEN 'Capturado (4)'
@@ -154,6 +173,6 @@ UNMAPPED_ANSWER_VARIANTS_SQL = f"""
 WITH k AS (SELECT sugestao, {_FORMA.format(c='sugestao')} AS forma FROM ({_KNOWN})),
 ku AS (SELECT forma, MIN(sugestao) AS sugestao FROM k GROUP BY forma HAVING COUNT(*) = 1),
 r AS (SELECT resposta, COUNT(*)::BIGINT AS qtd FROM f_avaliacao
-      WHERE resposta IS NOT NULL AND {TRIMMED} NOT IN {_list(KNOWN_ANSWERS)} GROUP BY resposta)
+      WHERE resposta IS NOT NULL AND {TRIMMED} NOT IN {in_list(KNOWN_ANSWERS)} GROUP BY resposta)
 SELECT r.resposta, ku.sugestao, r.qtd FROM r JOIN ku ON {_FORMA.format(c='r.resposta')} = ku.forma
 """

@@ -10,7 +10,7 @@ from enquete.functions.vocab import (
 )
 
 
-def _list(values) -> str:
+def in_list(values) -> str:
     return "(" + ", ".join("'" + v.replace("'", "''") + "'" for v in values) + ")"
 
 
@@ -21,31 +21,31 @@ def trimmed(col: str = "resposta") -> str:
 
 def wide(col: str = "resposta") -> str:
     t = trimmed(col)
-    return f"(CASE WHEN {t} IN {_list(WIDE_POSITIVE)} THEN 100 WHEN {t} IN {_list(WIDE_NEGATIVE)} THEN 0 END)"
+    return f"(CASE WHEN {t} IN {in_list(WIDE_POSITIVE)} THEN 100 WHEN {t} IN {in_list(WIDE_NEGATIVE)} THEN 0 END)"
 
 
 def narrow(col: str = "resposta") -> str:
     t = trimmed(col)
-    return f"(CASE WHEN {t} IN {_list(NARROW_POSITIVE)} THEN 100 WHEN {t} IN {_list(NARROW_NEGATIVE)} THEN 0 END)"
+    return f"(CASE WHEN {t} IN {in_list(NARROW_POSITIVE)} THEN 100 WHEN {t} IN {in_list(NARROW_NEGATIVE)} THEN 0 END)"
 
 
 def three_point(col: str = "resposta") -> str:
     t = trimmed(col)
-    return (f"(CASE WHEN {t} IN {_list(NARROW_POSITIVE)} THEN 100.0::DOUBLE "
-            f"WHEN {t} IN {_list(THREE_POINT_NEUTRAL)} THEN 50.0::DOUBLE "
-            f"WHEN {t} IN {_list(NARROW_NEGATIVE)} THEN 0.0::DOUBLE END)")
+    return (f"(CASE WHEN {t} IN {in_list(NARROW_POSITIVE)} THEN 100.0::DOUBLE "
+            f"WHEN {t} IN {in_list(THREE_POINT_NEUTRAL)} THEN 50.0::DOUBLE "
+            f"WHEN {t} IN {in_list(NARROW_NEGATIVE)} THEN 0.0::DOUBLE END)")
 
 
 def is_positive(col: str = "resposta") -> str:
-    return f"({trimmed(col)} IN {_list(WIDE_POSITIVE)})"
+    return f"({trimmed(col)} IN {in_list(WIDE_POSITIVE)})"
 
 
 def is_neutral(col: str = "resposta") -> str:
-    return f"({trimmed(col)} IN {_list(NEUTRAL)})"
+    return f"({trimmed(col)} IN {in_list(NEUTRAL)})"
 
 
 def is_negative(col: str = "resposta") -> str:
-    return f"({trimmed(col)} IN {_list(WIDE_NEGATIVE)})"
+    return f"({trimmed(col)} IN {in_list(WIDE_NEGATIVE)})"
 
 
 def count_if(cond: str) -> str:
