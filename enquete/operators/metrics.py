@@ -95,6 +95,54 @@ def _whole(*order):
     return Window.partitionBy(F.lit(0)).orderBy(*order)
 
 
+def headline(axis: DataFrame, totals: DataFrame) -> DataFrame:
+    """One row: overall score, composition counts, mean three-point score, axis count.
+
+    ``axis`` has one row per axis (score); ``totals`` one row of statistics.
+    They are stacked and folded by one global aggregation, so no join is needed.
+    """
+    stacked = (axis.select("score", *[F.lit(None).cast("long").alias(c)
+                                      for c in ("n", "n_pos", "n_neu", "n_neg", "nota_n")],
+                           F.lit(None).cast("double").alias("nota_sum"))
+               .unionByName(totals.select(F.lit(None).cast("int").alias("score"), "n", "n_pos", "n_neu",
+                                          "n_neg", "nota_n", "nota_sum")))
+    agg = stacked.agg(F.avg("score").alias("m"), F.count("score").alias("n_eixos"),
+                      *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
+                        for c in ("n", "n_pos", "n_neu", "n_neg", "nota_n")],
+                      F.sum("nota_sum").alias("nota_sum"))
+    return agg.select(F.coalesce(F.col("m").cast("int"), F.lit(0)).alias("media_geral"),
+                      *_composition_cols(), three_point_mean().alias("media_notas"),
+                      F.col("n_eixos").cast("int").alias("n_eixos"))
+
+
+def unit_headline(star: Star, p: str | None, u: str | None) -> DataFrame:
+    """Headline figures of the unit dashboard from one pass over the unit's answers.
+
+    Statistics are gathered per (question, whether the survey type matches
+    ``p``): axes use every row (they ignore the survey type), counts only the
+    matching ones. Both branches read the same aggregate, which Spark computes once.
+    """
+    matches = F.col("tipo_pergunta").like(f"%{p}%") if p is not None else F.lit(True)
+    stats = answer_stats(select_answers(star.fact, None, u),
+                         ["id_pergunta", F.coalesce(matches, F.lit(False)).alias("__p")],
+                         "wide", "rows", "classes", "three_point")
+    axis_in = stats.where((F.col("wide_n") > 0) & F.col("id_pergunta").isNotNull()).select(
+        "id_pergunta", "wide_sum", "wide_n").join(joins.question_axis(star), "id_pergunta")
+    totals = stats.where("__p").agg(*sum_stats("rows", "classes", "three_point"))
+    return headline(_axis_rows(axis_in).drop("pontuadas"), totals)
+
+
+def hier_headline(star: Star, levels: Hierarchy) -> DataFrame:
+    """Headline figures of the discipline dashboard for a hierarchy selection."""
+    stats = answer_stats(star.fact.where(F.col("cod_disciplina").isNotNull()),
+                         ["cod_disciplina", "id_pergunta"], "wide", "rows", "classes", "three_point")
+    joined = stats.join(joins.discipline_paths(star, levels).select("cod_disciplina"), "cod_disciplina")
+    axis_in = joined.where((F.col("wide_n") > 0) & F.col("id_pergunta").isNotNull()).select(
+        "id_pergunta", "wide_sum", "wide_n").join(joins.question_axis(star), "id_pergunta")
+    totals = joined.agg(*sum_stats("rows", "classes", "three_point"))
+    return headline(_axis_rows(axis_in).drop("pontuadas"), totals)
+
+
 # ---------------------------------------------------------------- composition
 
 COMPOSITION = ("total", "concordo", "neutro", "discordo")

@@ -10,7 +10,6 @@ or None for no filter on that level.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from enquete.operators import metrics
 from enquete.operators.scope import Hierarchy
@@ -80,13 +79,7 @@ def hier_dashboard_refresh(spark: SparkSession, root: str, setor: str | None = N
                            disciplina: str | None = None) -> DataFrame:
     """All headline figures of the discipline dashboard in one row."""
     star = load_star(spark, root, AXIS_HIER_TABLES)
-    levels = _levels(setor, departamento, curso, disciplina)
-    head = metrics.overall(metrics.axis_scores_hier(star, levels))
-    counts = metrics.composition_hier(star, levels)
-    mean = metrics.score_mean(metrics.score_summary_hier(star, levels))
-    return (head.crossJoin(counts).crossJoin(mean)
-            .select("media_geral", *metrics.COMPOSITION, F.col("media").alias("media_notas"),
-                    "n_eixos"))
+    return metrics.hier_headline(star, _levels(setor, departamento, curso, disciplina))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -9,7 +9,6 @@ tables (``<root>/<table>.parquet``) and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from enquete.operators import metrics
 from enquete.operators.scope import ALL_UNITS, INSTITUTIONAL
@@ -115,19 +114,8 @@ def histogram_bin_colors(spark: SparkSession, root: str, p: str = INSTITUTIONAL,
 
 def unit_dashboard_refresh(spark: SparkSession, root: str, p: str = INSTITUTIONAL,
                            u: str | None = ALL_UNITS) -> DataFrame:
-    """All headline figures of the unit dashboard in one row.
-
-    The axis statistics, composition and three-point statistics share one scan
-    of the answers: one aggregation per (question) for the axes and one global
-    aggregation for the counts, both over the same filtered rows.
-    """
-    star = _star(spark, root, *AXIS_TABLES)
-    head = metrics.overall(metrics.axis_scores(star, None, u))
-    counts = metrics.composition(star, p, u)
-    mean = metrics.score_mean(metrics.score_summary(star, p, u))
-    return (head.crossJoin(counts).crossJoin(mean)
-            .select("media_geral", *metrics.COMPOSITION, F.col("media").alias("media_notas"),
-                    "n_eixos"))
+    """All headline figures of the unit dashboard in one row, from one pass over the answers."""
+    return metrics.unit_headline(_star(spark, root, *AXIS_TABLES), p, u)
 
 
 # ---------------------------------------------------------------- reference SQL

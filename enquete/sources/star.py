@@ -38,12 +38,18 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+# Outcome of each broadcast size check, per application and table location, so a
+# session running many queries checks each fixed dimension once.
+_SIZE_CHECKS: dict[tuple[str, str, int], bool] = {}
+
+
 @dataclass
 class Star:
     """The six survey tables as DataFrames, plus size-checked broadcast access."""
 
     spark: SparkSession
     tables: dict[str, DataFrame]
+    paths: dict[str, str] = field(default_factory=dict)
     _bounded: dict[str, bool] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -62,7 +68,15 @@ class Star:
         """
         df = self.tables[name]
         if name not in self._bounded:
-            self._bounded[name] = df.limit(max_rows + 1).count() <= max_rows
+            path = self.paths.get(name)
+            key = (self.spark.sparkContext.applicationId, path, max_rows)
+            if path is None or key not in _SIZE_CHECKS:
+                bounded = df.limit(max_rows + 1).count() <= max_rows
+                if path is None:
+                    self._bounded[name] = bounded
+                    return F.broadcast(df) if bounded else df
+                _SIZE_CHECKS[key] = bounded
+            self._bounded[name] = _SIZE_CHECKS[key]
         return F.broadcast(df) if self._bounded[name] else df
 
 
@@ -82,5 +96,6 @@ def load_star(spark: SparkSession, root: str, names=None) -> Star:
             absent.append(n)
     if absent:
         raise ContractError(f"missing tables: {', '.join(absent)}")
-    return Star(spark, {n: conform(df, n) for n, df in raw.items()})
+    return Star(spark, {n: conform(df, n) for n, df in raw.items()},
+                {n: table_path(root, n) for n in raw})
 
