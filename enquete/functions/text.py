@@ -39,13 +39,24 @@ def _col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# Space separators other than the ASCII space.
+_OTHER_SPACES = [c for c in UNICODE_SPACE_SEPARATORS if c != " "]
+
+
 def strip_spaces(col: Column | str) -> Column:
     """Remove leading and trailing Unicode space separators.
 
-    Case, accents, tabs and inner spaces are kept. A character-set trim stays
-    inside whole-stage codegen and is much cheaper than a regular expression.
+    Case, accents, tabs and inner spaces are kept. Most answers carry at most
+    ASCII spaces, so the cheap space-only trim runs first; only when its result
+    still starts or ends with another space separator (which the space trim
+    stops at) does the character-set trim run on the original text. Both paths
+    give the same result: if the space-trimmed text neither starts nor ends with
+    a separator, every separator run at the ends was made of ASCII spaces.
     """
-    return F.trim(_col(col), F.lit(UNICODE_SPACE_SEPARATORS))
+    c = _col(col)
+    spaced = F.trim(c)
+    needs_full = F.left(spaced, F.lit(1)).isin(*_OTHER_SPACES) | F.right(spaced, F.lit(1)).isin(*_OTHER_SPACES)
+    return F.when(needs_full, F.trim(c, F.lit(UNICODE_SPACE_SEPARATORS))).otherwise(spaced)
 
 
 def answer_form(col: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enquete.sources.contracts import ANSWER_COLUMNS, LANDING_SCHEMA, ContractError
-from enquete.sources.star import table_path
+from enquete.sources.star import open_table, table_path
 
 LANDING_TABLE = "carga_avaliacao"
 
@@ -23,7 +23,7 @@ def landing_path(root: str) -> str:
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """Landing rows at ``path`` with their own columns (checked later against the contract)."""
-    return spark.read.parquet(path)
+    return open_table(spark, path)
 
 
 def missing_contract_columns(df: DataFrame) -> list[str]:

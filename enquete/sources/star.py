@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from enquete.sources.contracts import STAR_SCHEMAS, ContractError
@@ -21,7 +22,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored table, checking its columns against the contract."""
-    return conform(spark.read.parquet(table_path(root, name)), name)
+    return conform(open_table(spark, table_path(root, name)), name)
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -80,6 +81,22 @@ class Star:
         return F.broadcast(df) if self._bounded[name] else df
 
 
+# File schema of each table already opened and checked, per application and
+# location: later opens skip the footer-reading schema inference job. (A table
+# rewritten with another schema during the same application keeps the first one.)
+_FILE_SCHEMAS: dict[tuple[str, str], T.StructType] = {}
+
+
+def open_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a parquet table, inferring its file schema once per application."""
+    key = (spark.sparkContext.applicationId, path)
+    if key in _FILE_SCHEMAS:
+        return spark.read.schema(_FILE_SCHEMAS[key]).parquet(path)
+    df = spark.read.parquet(path)
+    _FILE_SCHEMAS[key] = df.schema
+    return df
+
+
 def load_star(spark: SparkSession, root: str, names=None) -> Star:
     """Open the stored tables under ``root`` (``root/<table>.parquet``).
 
@@ -89,7 +106,7 @@ def load_star(spark: SparkSession, root: str, names=None) -> Star:
     raw, absent = {}, []
     for n in names:
         try:
-            raw[n] = spark.read.parquet(table_path(root, n))
+            raw[n] = open_table(spark, table_path(root, n))
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" not in str(exc):
                 raise

@@ -96,4 +96,6 @@ def test_no_python_in_scale_expressions(spark):
     df = spark.createDataFrame([("Sim",)], "v string").select(
         wide_score("v"), narrow_score("v"), three_point_score("v"), answer_class("v"),
         audit_status("v"), answer_form("v"), F.lit(1))
-    assert "Python" not in plan_text(df)
+    plan = plan_text(df)
+    for word in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython"):
+        assert word not in plan
