@@ -1,9 +1,9 @@
 """Filter options: hierarchy paths, unit picker, cascading option lists and
 category presence.
 
-Option lists are dimension-sized (sectors, departments, courses, discipline
-names), not answer-sized; they are numbered in one ordered partition after a
-distinct, which is what a picker shows.
+Option lists come from the discipline and course tables, which grow with the
+data, so they are numbered by a distributed global sort; only the unit list
+(a fixed table) is numbered in one ordered partition.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from enquete.operators.ordering import number_rows
 from enquete.operators.scope import ALL_DISCIPLINES, ALL_OPTIONS, ALL_UNITS
 from enquete.sources.star import Star
 
@@ -29,15 +30,16 @@ def hierarchy_paths(star: Star) -> DataFrame:
 def numbered_options(values: DataFrame, column: str, sentinel: str) -> DataFrame:
     """Sentinel at posicao 0, then the distinct non-null values in code-point order."""
     distinct = values.select(F.col(column).alias("opcao")).where(F.col("opcao").isNotNull()).distinct()
-    numbered = distinct.select(
-        F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("opcao")).cast("int").alias("posicao"),
-        "opcao")
+    numbered = number_rows(distinct, [F.col("opcao")]).select("posicao", "opcao")
     head = values.sparkSession.range(1).select(F.lit(0).alias("posicao"), F.lit(sentinel).alias("opcao"))
     return head.unionByName(numbered)
 
 
 def unit_list(star: Star) -> DataFrame:
-    """'Todos' at posicao 0, then each distinct unit code of the unit table (null last)."""
+    """'Todos' at posicao 0, then each distinct unit code of the unit table (null last).
+
+    The unit table has the same few dozen rows at every data size.
+    """
     codes = star.small("d_unidade").select("sigla_lotacao").distinct()
     numbered = codes.select(
         F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.col("sigla_lotacao").asc_nulls_last()))

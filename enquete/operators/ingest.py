@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from enquete.operators.ordering import min_before
 from enquete.sources.contracts import ANSWER_COLUMNS, ANSWER_SHEET, REQUIRED_SHEETS
 from enquete.sources.landing import missing_contract_columns, require_contract
 
@@ -92,23 +93,22 @@ def required_columns(landing: DataFrame) -> DataFrame:
 
 
 def workbook_number() -> Column:
-    """Digits after 'respostas_' in the workbook name (case-insensitive), null if none."""
+    """Digits after 'respostas_' in the workbook name (case-insensitive), null if none or too long."""
     digits = F.regexp_extract(F.lower(F.col("arquivo")), r"respostas_(\d+)", 1)
-    return F.when(digits != "", digits.cast("long"))
+    return F.when(digits != "", digits.try_cast("long"))
 
 
 def late_workbooks(firsts: DataFrame) -> DataFrame:
     """Flag workbooks whose first upload is later than that of a higher-numbered workbook.
 
     ``firsts`` has one row per workbook (arquivo, numero, primeiro). The earliest
-    first upload among strictly higher numbers comes from a running minimum over
-    one row per distinct number; the window sees workbook numbers, not rows.
+    first upload among strictly higher numbers is a running minimum over one
+    row per distinct number in descending order, computed by a distributed
+    global sort (see :mod:`enquete.operators.ordering`).
     """
     per_number = firsts.where(F.col("numero").isNotNull()).groupBy("numero").agg(
-        F.min("primeiro").alias("__p"))
-    w = Window.partitionBy(F.lit(0)).orderBy(F.col("numero").desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    higher = per_number.select("numero", F.min("__p").over(w).alias("__higher"))
+        F.min("primeiro").alias("__first"))
+    higher = min_before(per_number, [F.col("numero").desc()], "__first", "__higher").drop("__first")
     joined = firsts.join(higher, "numero", "left")
     late = F.coalesce(F.col("__higher") < F.col("primeiro"), F.lit(False))
     return joined.withColumn("atrasado", late).drop("__higher")
