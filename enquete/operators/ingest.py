@@ -12,11 +12,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from enquete.operators.ordering import min_before
-from enquete.sources.contracts import ANSWER_COLUMNS, ANSWER_SHEET, REQUIRED_SHEETS
+from enquete.sources.contracts import (
+    ANSWER_COLUMNS, ANSWER_SHEET, REQUIRED_SHEETS, STAR_SCHEMAS, ContractError,
+)
 from enquete.sources.landing import missing_contract_columns, require_contract
 
 
@@ -146,16 +148,20 @@ def ingest_upload(landing: DataFrame, store_path: str) -> DataFrame:
     return upload_report(landing)
 
 
-def ingest_sheets(sheets: dict[str, DataFrame], root: str, contracts: dict, dedup: bool = True) -> DataFrame:
-    """Append every contract table of a workbook (table name → sheet rows) under ``root``.
+def ingest_sheets(sheets: dict[str, DataFrame], root: str, contracts: dict, dedup: bool = True,
+                  workbook: str = "arquivo") -> DataFrame:
+    """Append every contract table of uploaded workbooks (table name → sheet rows) under ``root``.
 
     ``contracts`` maps table name to its column list, in contract order. Fails
     naming all missing tables, then at the first table (in contract order)
-    lacking columns; extra tables and columns are ignored. Each table is
-    projected, blank rows dropped, optionally deduplicated, and appended when
-    rows remain. Returns (tabela, linhas) of rows appended per table.
+    lacking columns, before anything is written; extra tables and columns are
+    ignored. Each table is projected (declared types for stored tables), rows
+    whose contract values are all null are dropped, exact repeats are dropped
+    inside each workbook when the sheet rows carry a ``workbook`` column (else
+    inside the whole batch), and the rest is appended by column name when rows
+    remain. The appended rows are counted while they are written. Returns
+    (tabela, linhas) per table.
     """
-    from enquete.sources.contracts import ContractError
     absent = [t for t in contracts if t not in sheets]
     if absent:
         raise ContractError(f"missing sheets: {', '.join(absent)}")
@@ -166,11 +172,19 @@ def ingest_sheets(sheets: dict[str, DataFrame], root: str, contracts: dict, dedu
     counts = []
     spark = next(iter(sheets.values())).sparkSession
     for table, cols in contracts.items():
-        rows = sheets[table].select(*cols).where(~all_null(cols))
+        sheet = sheets[table]
+        declared = {f.name: f.dataType for f in STAR_SCHEMAS[table].fields} if table in STAR_SCHEMAS else {}
+        typed = [F.col(c).cast(declared[c]).alias(c) if c in declared else F.col(c) for c in cols]
+        by = [workbook] if workbook in sheet.columns else []
+        rows = sheet.select(*by, *typed).where(~all_null(cols))
         if dedup:
-            rows = rows.dropDuplicates()
-        n = rows.count()
-        if n:
-            rows.write.mode("append").parquet(f"{root.rstrip('/')}/{table}.parquet")
-        counts.append((table, n))
+            rows = rows.dropDuplicates([*by, *cols])
+        rows = rows.select(*cols)
+        if rows.isEmpty():
+            counts.append((table, 0))
+            continue
+        written = Observation(f"appended_{table}")
+        (rows.observe(written, F.count(F.lit(1)).alias("n"))
+         .write.mode("append").parquet(f"{root.rstrip('/')}/{table}.parquet"))
+        counts.append((table, written.get["n"]))
     return spark.createDataFrame(counts, "tabela string, linhas bigint")

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,10 @@ from enquete.operators.audit import answer_sheet_rows
 from enquete.sources import STAR_SCHEMAS, load_star
 from enquete.sources.landing import conform_landing, landing_path, read_landing
 from enquete.sources.shared import fresh_path
+from enquete.sources.star import open_table, table_path
+
+# Dimension tables a workbook carries as sheets besides its answer sheet.
+DIMENSION_TABLES = ("d_curso", "d_disciplina", "d_pergunta", "d_tipo_pergunta", "d_unidade")
 
 _CONTRACT = ", ".join(["id_pesquisa", "id_pergunta", "resposta", "cod_disciplina", "cod_curso",
                        "tipo_pergunta", "pergunta", "sigla_lotacao", "ano"])
@@ -71,6 +76,28 @@ def ingest_new_rows_only(spark: SparkSession, root: str, store: str | None = Non
     return rows
 
 
+def ingest_dimension_sheets(spark: SparkSession, sheets_root: str, target_root: str | None = None) -> DataFrame:
+    """Append the dimension sheets of uploaded workbooks to the dimension tables.
+
+    ``sheets_root`` holds one landing table per dimension (``<root>/<table>.parquet``),
+    each row one sheet row with an ``arquivo`` column naming its workbook. The
+    job fails naming every absent sheet, then the first sheet lacking contract
+    columns, before anything is written; then each table is projected to its
+    contract, blank rows dropped, repeats inside each workbook dropped, and the
+    rest appended to ``<target_root>/<table>.parquet`` (a new folder under the
+    shared folder when ``target_root`` is not given). Returns rows appended per table.
+    """
+    sheets = {}
+    for t in DIMENSION_TABLES:
+        try:
+            sheets[t] = open_table(spark, table_path(sheets_root, t))
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+    contracts = {t: STAR_SCHEMAS[t].fieldNames() for t in DIMENSION_TABLES}
+    return ingest.ingest_sheets(sheets, target_root or fresh_path(spark, "dimensoes"), contracts)
+
+
 def load_star_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Row count of each stored table, failing on a missing table or column."""
     star = load_star(spark, root)

@@ -109,6 +109,21 @@ def test_ingest_sheets_contract(spark):
     units = units.withColumn("lotacao", F.lit("A"))
     counts = ingest.ingest_sheets({"d_curso": courses, "d_unidade": units}, root, contracts)
     assert sorted(tuple(r) for r in counts.collect()) == [("d_curso", 1), ("d_unidade", 1)]
+    assert spark.read.parquet(os.path.join(root, "d_curso.parquet")).count() == 1
+
+
+def test_ingest_sheets_dedups_inside_each_workbook(spark):
+    contracts = {"d_curso": ["cod_curso", "curso", "setor_curso"]}
+    rows = [("a.xlsx", 1, "Medicina", "Saúde"), ("a.xlsx", 1, "Medicina", "Saúde"),
+            ("b.xlsx", 1, "Medicina", "Saúde"), ("b.xlsx", None, None, None), ("b.xlsx", 2, None, None)]
+    sheet = spark.createDataFrame(rows, "arquivo string, cod_curso int, curso string, setor_curso string")
+    root = tempfile.mkdtemp(prefix="sheets-")
+    counts = ingest.ingest_sheets({"d_curso": sheet}, root, contracts)
+    assert [tuple(r) for r in counts.collect()] == [("d_curso", 3)]
+    stored = spark.read.parquet(os.path.join(root, "d_curso.parquet"))
+    assert dict(stored.dtypes)["cod_curso"] == "bigint"
+    assert sorted(stored.collect(), key=str) == sorted(
+        [(1, "Medicina", "Saúde"), (1, "Medicina", "Saúde"), (2, None, None)], key=str)
 
 
 def test_load_star_reports_missing_tables_and_columns(spark):
