@@ -8,7 +8,7 @@ discipline and that discipline's course. Every function returns a lazy DataFrame
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enquete.functions import (
@@ -95,21 +95,31 @@ def _whole(*order):
     return Window.partitionBy(F.lit(0)).orderBy(*order)
 
 
-def headline(axis: DataFrame, totals: DataFrame) -> DataFrame:
+_TOTALS = ("n", "n_pos", "n_neu", "n_neg", "nota_n", "nota_sum")
+
+
+def headline(star: Star, stats: DataFrame, in_totals: Column | None = None) -> DataFrame:
     """One row: overall score, composition counts, mean three-point score, axis count.
 
-    ``axis`` has one row per axis (score); ``totals`` one row of statistics.
-    They are stacked and folded by one global aggregation, so no join is needed.
+    ``stats`` holds per-question statistics (one or more rows per question);
+    ``in_totals`` marks the rows counted in the composition and distribution
+    (all rows when None), while axis scores use every row. The plan is one
+    linear pipeline: questions are left-joined to their axis, folded per axis,
+    then folded into one row by conditional aggregates. No branch filters the
+    shared aggregate, so the answers are scanned and shuffled once. The left
+    join keeps every statistics row once because question ids and category
+    names are unique in their tables.
     """
-    stacked = (axis.select("score", *[F.lit(None).cast("long").alias(c)
-                                      for c in ("n", "n_pos", "n_neu", "n_neg", "nota_n")],
-                           F.lit(None).cast("double").alias("nota_sum"))
-               .unionByName(totals.select(F.lit(None).cast("int").alias("score"), "n", "n_pos", "n_neu",
-                                          "n_neg", "nota_n", "nota_sum")))
-    agg = stacked.agg(F.avg("score").alias("m"), F.count("score").alias("n_eixos"),
-                      *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
-                        for c in ("n", "n_pos", "n_neu", "n_neg", "nota_n")],
-                      F.sum("nota_sum").alias("nota_sum"))
+    counted = F.lit(True) if in_totals is None else in_totals
+    axis = joins.question_axis(star).withColumn("__k", F.lit(True))
+    per_axis = (stats.join(axis, "id_pergunta", "left")
+                .groupBy("grupo_pergunta", "__k")
+                .agg(F.sum("wide_sum").alias("wide_sum"), F.sum("wide_n").alias("wide_n"),
+                     *[F.sum(F.when(counted, F.col(c))).alias(c) for c in _TOTALS]))
+    score = F.when(F.coalesce(F.col("__k"), F.lit(False)) & (F.col("wide_n") > 0), rounded_mean())
+    agg = per_axis.agg(F.avg(score).alias("m"), F.count(score).alias("n_eixos"),
+                       *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in _TOTALS[:-1]],
+                       F.sum("nota_sum").alias("nota_sum"))
     return agg.select(F.coalesce(F.col("m").cast("int"), F.lit(0)).alias("media_geral"),
                       *_composition_cols(), three_point_mean().alias("media_notas"),
                       F.col("n_eixos").cast("int").alias("n_eixos"))
@@ -120,27 +130,25 @@ def unit_headline(star: Star, p: str | None, u: str | None) -> DataFrame:
 
     Statistics are gathered per (question, whether the survey type matches
     ``p``): axes use every row (they ignore the survey type), counts only the
-    matching ones. Both branches read the same aggregate, which Spark computes once.
+    matching ones.
     """
     matches = F.col("tipo_pergunta").like(f"%{p}%") if p is not None else F.lit(True)
     stats = answer_stats(select_answers(star.fact, None, u),
                          ["id_pergunta", F.coalesce(matches, F.lit(False)).alias("__p")],
                          "wide", "rows", "classes", "three_point")
-    axis_in = stats.where((F.col("wide_n") > 0) & F.col("id_pergunta").isNotNull()).select(
-        "id_pergunta", "wide_sum", "wide_n").join(joins.question_axis(star), "id_pergunta")
-    totals = stats.where("__p").agg(*sum_stats("rows", "classes", "three_point"))
-    return headline(_axis_rows(axis_in).drop("pontuadas"), totals)
+    return headline(star, stats, F.col("__p"))
 
 
 def hier_headline(star: Star, levels: Hierarchy) -> DataFrame:
-    """Headline figures of the discipline dashboard for a hierarchy selection."""
+    """Headline figures of the discipline dashboard for a hierarchy selection.
+
+    Statistics per (discipline, question) are joined to the selection's paths
+    (an answer counts once per matching path) and folded as in :func:`headline`.
+    """
     stats = answer_stats(star.fact.where(F.col("cod_disciplina").isNotNull()),
                          ["cod_disciplina", "id_pergunta"], "wide", "rows", "classes", "three_point")
     joined = stats.join(joins.discipline_paths(star, levels).select("cod_disciplina"), "cod_disciplina")
-    axis_in = joined.where((F.col("wide_n") > 0) & F.col("id_pergunta").isNotNull()).select(
-        "id_pergunta", "wide_sum", "wide_n").join(joins.question_axis(star), "id_pergunta")
-    totals = joined.agg(*sum_stats("rows", "classes", "three_point"))
-    return headline(_axis_rows(axis_in).drop("pontuadas"), totals)
+    return headline(star, joined)
 
 
 # ---------------------------------------------------------------- composition
