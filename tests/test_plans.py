@@ -54,3 +54,23 @@ def test_answers_aggregate_before_any_join(spark):
     plan = plan_text(hier_dashboard.axis_scores_hier(spark, data_root("sf0.001")), "simple")
     scan = plan.index("f_avaliacao.parquet")
     assert "HashAggregate" in plan[:scan]
+
+
+ONE_PASS = [unit_dashboard.unit_dashboard_refresh, hier_dashboard.hier_dashboard_refresh,
+            batch.batch_overall_units, batch.batch_composition_units, batch.batch_top8_units,
+            batch.batch_histogram_units, batch.batch_axis_cube, audit.orphan_counts,
+            audit.orphan_samples, audit.dimension_key_repeats]
+
+
+@pytest.mark.parametrize("query", ONE_PASS, ids=lambda q: q.__name__)
+def test_multi_result_jobs_scan_the_answers_once(spark, query):
+    # Branches that filter a shared aggregate differently would each rescan the answers.
+    plan = plan_text(query(spark, data_root("sf0.001")))
+    assert plan.count("f_avaliacao.parquet]") == 1
+
+
+def test_option_numbering_has_no_single_partition_window_over_options(spark):
+    from enquete.plans import catalog
+    plan = plan_text(catalog.options_discipline(spark, data_root("sf0.001")), "simple")
+    # The only single-partition window is over the per-partition offsets table.
+    assert plan.count("SinglePartition") <= 1 and "__offset" in plan
