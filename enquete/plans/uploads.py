@@ -15,7 +15,7 @@ from enquete.operators import ingest
 from enquete.operators.audit import answer_sheet_rows
 from enquete.sources import STAR_SCHEMAS, load_star
 from enquete.sources.landing import conform_landing, landing_path, read_landing
-from enquete.sources.shared import fresh_path
+from enquete.sources.shared import fresh_path, shared_dir
 from enquete.sources.star import open_table, table_path
 
 # Dimension tables a workbook carries as sheets besides its answer sheet.
@@ -68,7 +68,7 @@ def ingest_new_rows_only(spark: SparkSession, root: str, store: str | None = Non
     landing = _landing(spark, root)
     if store is None:
         return ingest.new_rows(landing, load_star(spark, root, ("f_avaliacao",)).fact)
-    fresh_path(spark, "unused")  # makes sure the shared checkpoint folder is set
+    shared_dir(spark)
     stored = spark.read.parquet(store)
     rows = ingest.new_rows(landing, stored).checkpoint()
     if not rows.isEmpty():

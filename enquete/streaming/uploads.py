@@ -9,7 +9,12 @@ per-batch overwrites of complete results).
 
 Deduplication state is keyed by workbook plus a SHA-256 digest of the nine
 contract values (length-prefixed, nulls marked), so the state holds a fixed
-40-odd bytes per distinct row instead of the full answer texts.
+40-odd bytes per distinct row instead of the full answer texts. It has no
+watermark: a workbook read again months later must still collapse onto its
+first reading, so the state grows with the distinct upload rows. Large
+deployments should run these jobs with Spark's RocksDB state store provider
+(``spark.sql.streaming.stateStore.providerClass``), which keeps state on local
+disk with checkpointed changelogs instead of executor memory.
 """
 
 from __future__ import annotations
