@@ -64,3 +64,12 @@ def test_late_workbooks_brute_force(spark):
     for name, n, first in firsts:
         want = n is not None and any(n2 is not None and n2 > n and f2 < first for _, n2, f2 in firsts)
         assert got[name] == want, name
+
+
+def test_workbook_number_too_long_for_bigint_is_null(spark):
+    from enquete.operators.ingest import workbook_number
+    names = [("respostas_12.xlsx",), ("RESPOSTAS_007 (2).xlsx",), ("respostas_99999999999999999999.xlsx",),
+             ("respostas_.xlsx",), ("outro.xlsx",), (None,)]
+    df = spark.createDataFrame(names, "arquivo string")
+    got = [r["n"] for r in df.select(workbook_number().alias("n")).collect()]
+    assert got == [12, 7, None, None, None, None]
