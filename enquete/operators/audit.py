@@ -175,18 +175,25 @@ def dimension_key_repeats(star: Star) -> DataFrame:
 
 
 def unmapped_answer_variants(star: Star) -> DataFrame:
-    """Unrecognised answer texts whose loose form equals exactly one known answer's."""
+    """Unrecognised answer texts whose loose form equals exactly one known answer's.
+
+    The loose form is computed on each unrecognised answer and matched against
+    the known answers' forms (a fixed list, broadcast) before anything is
+    shuffled, so only near-miss texts reach the count; long free-text comments
+    never leave their task.
+    """
     forms: dict[str, list[str]] = {}
     for answer in KNOWN_ANSWERS:
         forms.setdefault(python_answer_form(answer), []).append(answer)
     unique = [(form, answers[0]) for form, answers in forms.items() if len(answers) == 1]
-    known = star.spark.createDataFrame(unique, "forma string, sugestao string")
-    counted = (star.fact.where(F.col("resposta").isNotNull()).groupBy("resposta")
-               .agg(F.count(F.lit(1)).alias("qtd")))
-    unrecognised = counted.where(~strip_spaces("resposta").isin(*KNOWN_ANSWERS))
-    formed = unrecognised.withColumn("forma", answer_form("resposta"))
-    # The vocabulary is a fixed list of answers: always broadcast.
-    return formed.join(F.broadcast(known), "forma").select("resposta", "sugestao", "qtd")
+    known = F.broadcast(star.spark.createDataFrame(unique, "forma string, sugestao string"))
+    unrecognised = star.fact.where(F.col("resposta").isNotNull()
+                                   & ~strip_spaces("resposta").isin(*KNOWN_ANSWERS))
+    formed = unrecognised.select("resposta", answer_form("resposta").alias("forma"))
+    # Null-safe equality (known forms are never null) keeps Catalyst from adding an
+    # inferred not-null filter that would evaluate the loose form a second time.
+    near = formed.join(known, formed["forma"].eqNullSafe(known["forma"])).select("resposta", "sugestao")
+    return near.groupBy("resposta", "sugestao").agg(F.count(F.lit(1)).alias("qtd"))
 
 
 def survey_type_audit(fact: DataFrame) -> DataFrame:
