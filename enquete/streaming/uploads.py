@@ -7,20 +7,24 @@ remembers the files it has read, the deduplication state remembers the rows it
 has appended, and the sinks are exactly-once (the file sink's commit log, or
 per-batch overwrites of complete results).
 
-Deduplication state is keyed by workbook plus a SHA-256 digest of the nine
-contract values (length-prefixed, nulls marked), so the state holds a fixed
-40-odd bytes per distinct row instead of the full answer texts. It has no
-watermark: a workbook read again months later must still collapse onto its
-first reading, so the state grows with the distinct upload rows. Large
-deployments should run these jobs with Spark's RocksDB state store provider
+The upload stream is the only job that deduplicates. Its state is keyed by
+workbook plus a SHA-256 digest of the nine contract values (length-prefixed,
+nulls marked), a fixed 40-odd bytes per distinct row instead of the full answer
+texts, and it has no watermark: a workbook read again months later must still
+collapse onto its first reading. Per micro-batch the state costs work in
+proportion to the batch, and the state itself grows with the distinct upload
+rows, so large deployments should run with Spark's RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass``), which keeps state on local
-disk with checkpointed changelogs instead of executor memory.
+disk with checkpointed changelogs. The running composition and axis-score
+streams read the upload stream's committed answer table as a stream, so their
+only state is their aggregates.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from enquete.functions import round_half_even, strip_spaces, wide_score
@@ -29,7 +33,7 @@ from enquete.operators import joins
 from enquete.operators.audit import is_answer_sheet
 from enquete.plans import sql_terms
 from enquete.operators.ingest import all_null, answer_sheet, late_workbooks, workbook_number
-from enquete.sources.contracts import ANSWER_COLUMNS, LANDING_SCHEMA
+from enquete.sources.contracts import ANSWER_COLUMNS, ANSWER_SCHEMA, LANDING_SCHEMA
 from enquete.sources.star import Star
 
 
@@ -52,19 +56,17 @@ def row_digest(columns=ANSWER_COLUMNS) -> Column:
     return F.sha2(F.concat(*parts), 256)
 
 
-def distinct_answer_rows(stream: DataFrame, keep_if: Column | None = None) -> DataFrame:
-    """Answer-sheet rows, blank rows dropped, each (workbook, nine values) once over the stream.
-
-    ``keep_if`` narrows the rows before deduplication (it must depend on a
-    row's own values, so filtering first and deduplicating after is the same).
-    """
-    rows = answer_sheet(stream).where(~all_null())
-    if keep_if is not None:
-        rows = rows.where(keep_if)
-    keyed = rows.withColumn("__digest", row_digest())
+def distinct_answer_rows(stream: DataFrame) -> DataFrame:
+    """Answer-sheet rows, blank rows dropped, each (workbook, nine values) once over the stream."""
+    keyed = answer_sheet(stream).where(~all_null()).withColumn("__digest", row_digest())
     return keyed.dropDuplicates(["arquivo", "__digest"]).drop("__digest")
 
 
+# The upload stream's answer table: workbook plus the nine contract columns.
+ANSWER_TABLE_SCHEMA = T.StructType([T.StructField("arquivo", T.StringType(), True)]
+                                   + list(ANSWER_SCHEMA.fields))
+
+
 def ingest_stream(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
                   max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Append each distinct (workbook, nine values) row once to the parquet table ``sink_dir``."""
@@ -75,6 +77,15 @@ def ingest_stream(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoi
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def read_answer_stream(spark: SparkSession, answers_dir: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """The upload stream's answer table as a stream: only files its commit log lists, each once."""
+    reader = spark.readStream.schema(ANSWER_TABLE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(answers_dir)
+
+
 def _complete_to_table(result: DataFrame, finish, table_dir: str, checkpoint_dir: str,
                        available_now: bool) -> StreamingQuery:
     """Run a complete-mode aggregate, overwriting ``table_dir`` with ``finish(batch)`` each batch.
@@ -94,11 +105,11 @@ def _flag(cond: Column) -> Column:
     return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
 
 
-def composition_by_unit_stream(spark: SparkSession, landing_dir: str, table_dir: str,
+def composition_by_unit_stream(spark: SparkSession, answers_dir: str, table_dir: str,
                                checkpoint_dir: str, max_files_per_trigger: int | None = None,
                                available_now: bool = True) -> StreamingQuery:
-    """Running composition per unit of the distinct uploaded answer rows."""
-    rows = distinct_answer_rows(read_upload_stream(spark, landing_dir, max_files_per_trigger))
+    """Running composition per unit of the upload stream's answer table (``answers_dir``)."""
+    rows = read_answer_stream(spark, answers_dir, max_files_per_trigger)
     t = strip_spaces("resposta")
     agg = rows.groupBy("sigla_lotacao").agg(
         F.count(F.lit(1)).alias("total"), _flag(t.isin(*WIDE_POSITIVE)).alias("concordo"),
@@ -106,14 +117,14 @@ def composition_by_unit_stream(spark: SparkSession, landing_dir: str, table_dir:
     return _complete_to_table(agg, lambda b: b, table_dir, checkpoint_dir, available_now)
 
 
-def axis_scores_stream(spark: SparkSession, star: Star, landing_dir: str, table_dir: str,
+def axis_scores_stream(spark: SparkSession, star: Star, answers_dir: str, table_dir: str,
                        checkpoint_dir: str, max_files_per_trigger: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
-    """Running axis scores of the distinct uploaded answer rows (question tables are static)."""
-    scored = wide_score("resposta").isNotNull() & F.col("id_pergunta").isNotNull()
-    rows = distinct_answer_rows(read_upload_stream(spark, landing_dir, max_files_per_trigger), scored)
-    joined = rows.select("id_pergunta", wide_score("resposta").alias("s")).join(
-        joins.question_axis(star), "id_pergunta")
+    """Running axis scores of the upload stream's answer table (question tables are static)."""
+    rows = read_answer_stream(spark, answers_dir, max_files_per_trigger)
+    scored = rows.select("id_pergunta", wide_score("resposta").alias("s")).where(
+        F.col("s").isNotNull() & F.col("id_pergunta").isNotNull())
+    joined = scored.join(joins.question_axis(star), "id_pergunta")
     agg = joined.groupBy("grupo_pergunta").agg(F.sum("s").cast("long").alias("soma"),
                                                 F.count("s").alias("pontuadas"))
 

@@ -22,13 +22,20 @@ def landing_runs(spark):
     cutoff = rows.agg(F.percentile_approx("carregado_em", 0.5)).first()[0]
     halves = [rows.where(F.col("carregado_em") < cutoff), rows.where(F.col("carregado_em") >= cutoff)]
 
-    def run(start):
-        """Run ``start(landing, table, checkpoint)`` after each arrival; return the table."""
+    def run(start, on_answers=False):
+        """Run ``start(source, table, checkpoint)`` after each arrival; return the table.
+
+        With ``on_answers`` the source is the answer table of an upload stream run
+        before it on the same arrival; otherwise it is the landing folder.
+        """
         work = tempfile.mkdtemp(prefix="stream-")
-        land, table, ck = (os.path.join(work, d) for d in ("landing", "table", "checkpoint"))
+        land, table, ck, answers, ck_in = (os.path.join(work, d) for d in
+                                           ("landing", "table", "checkpoint", "answers", "ingest"))
         for i, half in enumerate(halves):
             half.repartition(2).write.parquet(os.path.join(land, f"arrival_{i}"))
-            start(land, table, ck).awaitTermination()
+            if on_answers:
+                uploads.ingest_stream(spark, land, answers, ck_in, max_files_per_trigger=1).awaitTermination()
+            start(answers if on_answers else land, table, ck).awaitTermination()
         return spark.read.parquet(table)
 
     return root, run
@@ -42,14 +49,16 @@ def test_ingest_stream_equals_batch_dedup(spark, landing_runs):
 
 def test_composition_stream(spark, landing_runs):
     root, run = landing_runs
-    out = run(lambda land, table, ck: uploads.composition_by_unit_stream(spark, land, table, ck, 1))
+    out = run(lambda answers, table, ck: uploads.composition_by_unit_stream(spark, answers, table, ck, 4),
+              on_answers=True)
     assert_same(out, root, uploads.STREAM_COMPOSITION_BY_UNIT_SQL)
 
 
 def test_axis_stream(spark, landing_runs):
     root, run = landing_runs
     star = load_star(spark, root, ("d_pergunta", "d_tipo_pergunta"))
-    out = run(lambda land, table, ck: uploads.axis_scores_stream(spark, star, land, table, ck, 1))
+    out = run(lambda answers, table, ck: uploads.axis_scores_stream(spark, star, answers, table, ck, 4),
+              on_answers=True)
     assert_same(out, root, uploads.STREAM_AXIS_SCORES_UPLOADS_SQL)
 
 
