@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from enquete.operators import reports
-from enquete.plans.sql_terms import THREE_POINT, TRIMMED, WIDE, rounded
+from enquete.plans.sql_terms import THREE_POINT, TRIMMED, WIDE, rounded, trimmed
 from enquete.sources import load_star
 
 HIER = ("f_avaliacao", "d_disciplina")
@@ -29,6 +29,11 @@ def scores_by_modality(spark: SparkSession, root: str) -> DataFrame:
     return reports.scores_by_modality(load_star(spark, root, HIER))
 
 
+def scores_by_modality_folded(spark: SparkSession, root: str) -> DataFrame:
+    """Score per teaching modality, spellings differing only in case or spaces counted together."""
+    return reports.scores_by_modality_folded(load_star(spark, root, HIER))
+
+
 def scores_by_teacher(spark: SparkSession, root: str) -> DataFrame:
     """Score per teacher of the answered disciplines."""
     return reports.scores_by_teacher(load_star(spark, root, HIER))
@@ -90,6 +95,15 @@ SELECT k.cod_curso, k.curso, k.setor_curso AS setor, {_SCORED}
 
 SCORES_BY_DEPARTMENT_SQL = f"SELECT d.departamento, {_SCORED} {_DISC} GROUP BY d.departamento"
 SCORES_BY_MODALITY_SQL = f"SELECT d.modalidade, {_SCORED} {_DISC} GROUP BY d.modalidade"
+_FOLDED = " ".join(f"WHEN lower({trimmed('modalidade')}) = '{m.lower()}' THEN '{m}'"
+                   for m in reports.MODALITIES)
+SCORES_BY_MODALITY_FOLDED_SQL = f"""
+SELECT d.modalidade, COUNT(DISTINCT d.raw)::BIGINT AS grafias, {_SCORED}
+FROM f_avaliacao f JOIN (SELECT cod_disciplina, modalidade AS raw,
+                                CASE {_FOLDED} ELSE modalidade END AS modalidade FROM d_disciplina) d
+  ON f.cod_disciplina = d.cod_disciplina
+GROUP BY d.modalidade
+"""
 SCORES_BY_TEACHER_SQL = f"""
 SELECT d.cod_prof, COUNT(DISTINCT d.cod_disciplina)::BIGINT AS disciplinas, {_SCORED}
 {_DISC} WHERE d.cod_prof IS NOT NULL GROUP BY d.cod_prof

@@ -114,3 +114,15 @@ def test_composition_shares(spark):
     s = star(spark, [answer("Sim")] * 49 + [answer("Regular")] * 351)
     shares = rows(metrics.composition_shares(metrics.composition(s)))
     assert shares == [("Concordo", 49, 12.2), ("Discordo", 0, 0.0), ("Neutro", 0, 0.0)]
+
+
+def test_modality_folding_keeps_unknown_values(spark):
+    from pyspark.sql import functions as F
+
+    from enquete.operators.reports import folded_modality
+
+    rows = [("Presencial",), ("presencial",), (" EAD ",), ("ead",), ("SemiPresencial",), ("Híbrido",),
+            ("e a d",), ("",), (None,)]
+    df = spark.createDataFrame(rows, "modalidade string")
+    got = [r[0] for r in df.select(folded_modality().alias("m")).collect()]
+    assert got == ["Presencial", "Presencial", "EaD", "EaD", "Semipresencial", "Híbrido", "e a d", "", None]
