@@ -212,6 +212,22 @@ def ranking_course(star: Star, p: str | None = "Cursos", u: str | None = None,
     return _ranking(stats, joins.answer_courses(star), "cod_curso", "curso", k)
 
 
+def ranking_course_by_sector(star: Star, p: str | None = "Cursos", k: int = RANKING_SIZE) -> DataFrame:
+    """Top course names of every academic sector in one job (a null sector is one group).
+
+    Narrow-score statistics per course code (the answer's own course) meet the
+    course table once; the ranking is a per-sector ``row_number() <= k``, which
+    Spark limits per task before the window's shuffle.
+    """
+    stats = _narrow_by(select_answers(star.fact, p, None), "cod_curso")
+    courses = star.small("d_curso").select("cod_curso", "curso", F.col("setor_curso").alias("setor"))
+    grouped = (stats.join(courses, "cod_curso").groupBy("setor", "curso").agg(*sum_stats("narrow"))
+               .where(F.col("narrow_n") > 0)
+               .select("setor", F.col("curso").alias("label"), rounded_mean("narrow").alias("valor")))
+    ranked = top_k(grouped, k, partition=("setor",))
+    return ranked.select("setor", F.col("posicao").cast("int"), "label", "valor")
+
+
 def ranking_discipline(star: Star, p: str | None = "Disciplinas", u: str | None = None,
                        k: int = RANKING_SIZE) -> DataFrame:
     """Top discipline names by rounded mean narrow score."""

@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from enquete.operators import reports
-from enquete.plans.sql_terms import THREE_POINT, TRIMMED, WIDE, rounded, trimmed
+from enquete.operators import metrics, reports
+from enquete.plans.sql_terms import NARROW, THREE_POINT, TRIMMED, WIDE, rounded, trimmed
 from enquete.sources import load_star
 
 HIER = ("f_avaliacao", "d_disciplina")
@@ -34,6 +34,11 @@ def scores_by_modality_folded(spark: SparkSession, root: str) -> DataFrame:
     return reports.scores_by_modality_folded(load_star(spark, root, HIER))
 
 
+def ranking_course_by_sector(spark: SparkSession, root: str, p: str = "Cursos") -> DataFrame:
+    """Top eight courses of every academic sector by rounded mean narrow score."""
+    return metrics.ranking_course_by_sector(load_star(spark, root, ("f_avaliacao", "d_curso")), p)
+
+
 def scores_by_teacher(spark: SparkSession, root: str) -> DataFrame:
     """Score per teacher of the answered disciplines."""
     return reports.scores_by_teacher(load_star(spark, root, HIER))
@@ -104,6 +109,17 @@ FROM f_avaliacao f JOIN (SELECT cod_disciplina, modalidade AS raw,
   ON f.cod_disciplina = d.cod_disciplina
 GROUP BY d.modalidade
 """
+RANKING_COURSE_BY_SECTOR_SQL = f"""
+SELECT setor, posicao, label, valor FROM (
+  SELECT setor, label, valor,
+         CAST(ROW_NUMBER() OVER (PARTITION BY setor ORDER BY valor DESC, label ASC NULLS LAST) AS INTEGER)
+           AS posicao
+  FROM (SELECT k.setor_curso AS setor, k.curso AS label, {rounded('AVG(' + _f(NARROW) + ')')} AS valor
+        FROM f_avaliacao f JOIN d_curso k ON f.cod_curso = k.cod_curso
+        WHERE f.tipo_pergunta LIKE '%Cursos%'
+        GROUP BY k.setor_curso, k.curso HAVING COUNT({_f(NARROW)}) > 0))
+WHERE posicao <= 8
+"""
 SCORES_BY_TEACHER_SQL = f"""
 SELECT d.cod_prof, COUNT(DISTINCT d.cod_disciplina)::BIGINT AS disciplinas, {_SCORED}
 {_DISC} WHERE d.cod_prof IS NOT NULL GROUP BY d.cod_prof
