@@ -83,3 +83,29 @@ def test_hierarchy_selection_equals_sql_over_the_selection(spark, root, busiest_
     con = _restricted(root, {"d_disciplina": f"departamento = {_literal(departamento)} "
                                              f"AND cod_curso IN ({in_sector})"})
     assert got == _sql_rows(con, getattr(hier_dashboard, name.upper() + "_SQL"))
+
+
+def test_cascading_options_for_a_chosen_parent_equal_sql(spark, root, busiest_pair):
+    from enquete.plans import catalog
+
+    setor, departamento = busiest_pair
+    in_sector = {"d_curso": f"setor_curso = {_literal(setor)}"}
+    both = {**in_sector, "d_disciplina": f"departamento = {_literal(departamento)}"}
+    cases = [(catalog.options_department(spark, root, setor), in_sector, catalog.OPTIONS_DEPARTMENT_SQL),
+             (catalog.options_course(spark, root, setor, departamento), both, catalog.OPTIONS_COURSE_SQL),
+             (catalog.options_discipline(spark, root, setor, departamento), both,
+              catalog.OPTIONS_DISCIPLINE_SQL)]
+    for got, where, sql in cases:
+        assert rows_of(got) == _sql_rows(_restricted(root, where), sql)
+
+
+def test_blank_or_unknown_parent_choices(spark, root):
+    from enquete.plans import catalog
+
+    everything = rows_of(catalog.options_department(spark, root))
+    assert rows_of(catalog.options_department(spark, root, "")) == everything
+    assert rows_of(catalog.options_department(spark, root, None)) == everything
+    assert rows_of(catalog.options_department(spark, root, "Setor que não existe")) == Counter({(0, "Todos"): 1})
+    # Below the first level a blank choice matches no path.
+    assert rows_of(catalog.options_course(spark, root, None, "Todos")) == Counter({(0, "Todos"): 1})
+    assert rows_of(catalog.options_discipline(spark, root, "Todos", "", "Todos")) == Counter({(0, "Todas"): 1})
