@@ -19,6 +19,11 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def has_shared_dir(spark: SparkSession) -> bool:
+    """Whether a shared folder for written tables is configured."""
+    return bool(spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir())
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused location under the shared folder."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

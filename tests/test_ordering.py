@@ -6,6 +6,7 @@ import contextlib
 import datetime
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from enquete.operators.ingest import late_workbooks
@@ -26,12 +27,13 @@ def many_partitions(spark, n="7"):
             spark.conf.set(k, v)
 
 
-def test_number_rows_matches_sorted_positions(spark):
+@pytest.mark.parametrize("checkpoint", [True, False], ids=["checkpointed", "cached"])
+def test_number_rows_matches_sorted_positions(spark, checkpoint):
     rnd = random.Random(7)
     values = sorted({"".join(rnd.choice("abcÁé z") for _ in range(rnd.randint(0, 6))) for _ in range(600)})
     df = spark.createDataFrame([(v,) for v in reversed(values)], "opcao string")
     with many_partitions(spark):
-        got = number_rows(df, [F.col("opcao")]).collect()
+        got = number_rows(df, [F.col("opcao")], checkpoint=checkpoint).collect()
     assert sorted((r["posicao"], r["opcao"]) for r in got) == list(enumerate(values, start=1))
 
 
@@ -40,12 +42,13 @@ def test_number_rows_of_nothing(spark):
     assert number_rows(df, [F.col("opcao")]).count() == 0
 
 
-def test_min_before_matches_brute_force(spark):
+@pytest.mark.parametrize("checkpoint", [True, False], ids=["checkpointed", "cached"])
+def test_min_before_matches_brute_force(spark, checkpoint):
     rnd = random.Random(11)
     rows = [(k, rnd.choice([None, rnd.randint(0, 1000)])) for k in rnd.sample(range(10_000), 900)]
     df = spark.createDataFrame(rows, "k long, v long")
     with many_partitions(spark):
-        got = {r["k"]: r["m"] for r in min_before(df, [F.col("k").desc()], "v", "m").collect()}
+        got = {r["k"]: r["m"] for r in min_before(df, [F.col("k").desc()], "v", "m", checkpoint).collect()}
     for k, _ in rows:
         earlier = [v for k2, v in rows if k2 > k and v is not None]
         assert got[k] == (min(earlier) if earlier else None), k
