@@ -14,6 +14,11 @@ UNICODE_SPACE_SEPARATORS = "".join(
     chr(c) for c in (0x20, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x202F, 0x205F, 0x3000)
 )
 
+# Unicode White_Space as a regular-expression class (same text for Spark and DuckDB):
+# tab, line feed, vertical tab, form feed, carriage return, next line (U+0085) and
+# every separator (space separators, line separator, paragraph separator).
+WHITE_SPACE_CLASS = r"[\t\n\x{0B}\f\r\x{85}\p{Z}]"
+
 # Letter blocks whose precomposed letters are folded to their base letter:
 # Latin-1 Supplement, Latin Extended-A and -B, Latin Extended Additional, Greek.
 _FOLDED_BLOCKS = ((0x00C0, 0x0250), (0x0370, 0x0400), (0x1E00, 0x1F00))
@@ -69,12 +74,17 @@ def answer_form(col: Column | str) -> Column:
     """
     no_marks = F.regexp_replace(_col(col), r"\p{M}+", "")
     base = F.translate(no_marks, _ACCENTED, _BASE)
-    folded = F.regexp_replace(F.lower(base), r"[\s\p{Z}]+", " ")
+    folded = F.regexp_replace(F.lower(base), WHITE_SPACE_CLASS + "+", " ")
     return F.regexp_replace(folded, r"^ | $", "")
 
 
+def _is_white_space(ch: str) -> bool:
+    return ch in "\t\n\x0b\x0c\r\x85" or unicodedata.category(ch) in ("Zs", "Zl", "Zp")
+
+
 def python_answer_form(text: str) -> str:
     """The same loose form computed in Python, for constant vocabularies."""
     decomposed = unicodedata.normalize("NFD", text)
-    no_marks = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return " ".join(no_marks.lower().split())
+    no_marks = "".join(" " if _is_white_space(ch) else ch for ch in decomposed
+                       if not unicodedata.combining(ch))
+    return " ".join(w for w in no_marks.lower().split(" ") if w)

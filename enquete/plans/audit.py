@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from enquete.functions.text import WHITE_SPACE_CLASS
 from enquete.functions.vocab import KNOWN_ANSWERS
 from enquete.operators import audit
 from enquete.plans.sql_terms import (
@@ -166,7 +167,8 @@ SELECT tipo_pergunta, COUNT(*)::BIGINT AS respostas,
 FROM f_avaliacao GROUP BY tipo_pergunta
 """
 
-_FORMA = r"trim(regexp_replace(lower(strip_accents({c})), '[\s\p{{Z}}]+', ' ', 'g'))"
+_FORMA = ("trim(regexp_replace(lower(strip_accents({c})), '"
+          + WHITE_SPACE_CLASS.replace("{", "{{").replace("}", "}}") + "+', ' ', 'g'))")
 _KNOWN = "SELECT unnest([" + ", ".join("'" + a + "'" for a in KNOWN_ANSWERS) + "]) AS sugestao"
 
 UNMAPPED_ANSWER_VARIANTS_SQL = f"""
