@@ -11,25 +11,31 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from enquete.functions import answer_form, strip_spaces, wide_score
-from enquete.functions.vocab import WIDE_NEGATIVE, WIDE_POSITIVE
+from enquete.functions import (
+    answer_class, answer_form, audit_level, strip_spaces, three_point_score, wide_score,
+)
+from enquete.functions.vocab import (
+    NARROW_NEGATIVE, NARROW_POSITIVE, NEUTRAL, THREE_POINT_NEUTRAL, WIDE_NEGATIVE, WIDE_POSITIVE,
+)
 from enquete.operators import audit, metrics
 from enquete.operators.scope import Hierarchy
 from enquete.sources import load_star
 from tests.conftest import data_root
 
 # Unicode White_Space characters (PropList.txt).
-WHITE_SPACE = set("\t\n\x0b\x0c\r \x85\xa0     　") | {
+WHITE_SPACE = set("\t\n\x0b\x0c\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000") | {
     chr(c) for c in range(0x2000, 0x200B)}
+SPACES = sorted(WHITE_SPACE)
 
 # Letters, accents (precomposed and combining), digits, punctuation and every kind of space.
 ALPHABET = st.sampled_from(list("aoeisnrtmcdCDSNÃãÕõÁáÉéÍíÓóÚúÇçÊêÔô0 9.,-/")
-                           + ["̃", "́", "̧"] + sorted(WHITE_SPACE))
+                           + ["\u0303", "\u0301", "\u0327"] + SPACES)
+KNOWN_LOOKALIKES = list(WIDE_POSITIVE + WIDE_NEGATIVE + NEUTRAL) + [
+    "Na\u0303o", "nao", "CONCORDO", "Discordo totalmente", "NEUTRO"]
 ANSWERS = st.one_of(
     st.text(ALPHABET, max_size=12),
-    st.builds(lambda pre, word, post: pre + word + post, st.text(st.sampled_from(sorted(WHITE_SPACE)), max_size=3),
-              st.sampled_from(list(WIDE_POSITIVE + WIDE_NEGATIVE) + ["Não", "nao", "CONCORDO"]),
-              st.text(st.sampled_from(sorted(WHITE_SPACE)), max_size=3)))
+    st.builds(lambda pre, word, post: pre + word + post, st.text(st.sampled_from(SPACES), max_size=3),
+              st.sampled_from(KNOWN_LOOKALIKES), st.text(st.sampled_from(SPACES), max_size=3)))
 
 
 def py_strip(text: str) -> str:
@@ -57,18 +63,40 @@ def py_form(text: str) -> str:
     return "".join(out)
 
 
+def py_audit_level(text: str) -> int | None:
+    """Case-insensitive containment on the raw text, first rule wins."""
+    low = text.lower()
+    if "concordo totalmente" in low:
+        return 5
+    if "concordo" in low and "totalmente" not in low:
+        return 4
+    if "neutro" in low:
+        return 3
+    if "discordo" in low and "totalmente" not in low:
+        return 2
+    if "discordo totalmente" in low:
+        return 1
+    return None
+
+
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(ANSWERS, min_size=1, max_size=120))
 def test_text_functions_equal_their_definitions(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "v string")
     got = df.select("v", strip_spaces("v").alias("s"), answer_form("v").alias("f"),
-                    wide_score("v").alias("w")).collect()
+                    wide_score("v").alias("w"), three_point_score("v").alias("n"),
+                    answer_class("v").alias("c"), audit_level("v").alias("a")).collect()
     for row in got:
         t = row["v"]
-        assert row["s"] == py_strip(t), repr(t)
+        s = py_strip(t)
+        assert row["s"] == s, repr(t)
         assert row["f"] == py_form(t), repr(t)
-        want = 100 if py_strip(t) in WIDE_POSITIVE else 0 if py_strip(t) in WIDE_NEGATIVE else None
-        assert row["w"] == want, repr(t)
+        assert row["w"] == (100 if s in WIDE_POSITIVE else 0 if s in WIDE_NEGATIVE else None), repr(t)
+        assert row["n"] == (100.0 if s in NARROW_POSITIVE else 50.0 if s in THREE_POINT_NEUTRAL
+                            else 0.0 if s in NARROW_NEGATIVE else None), repr(t)
+        assert row["c"] == ("positivo" if s in WIDE_POSITIVE else "neutro" if s in NEUTRAL
+                            else "negativo" if s in WIDE_NEGATIVE else None), repr(t)
+        assert row["a"] == py_audit_level(t), repr(t)
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
