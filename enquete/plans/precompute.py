@@ -23,7 +23,7 @@ PRECOMPUTED = {
     "axis_units": selections.axis_units,
     "overall_units": selections.overall_units,
     "composition_units": selections.composition_units,
-    "top8_units": selections.top8_units,
+    "unit_rankings": selections.unit_rankings,
     "histogram_units": selections.histogram_units,
     "axis_cube": selections.axis_cube,
     "composition_cube": selections.composition_cube,

@@ -15,7 +15,7 @@ QUERIES = [unit_dashboard.axis_scores_all, unit_dashboard.ranking_unit, unit_das
            unit_dashboard.score_histogram, unit_dashboard.unit_dashboard_refresh,
            hier_dashboard.axis_scores_hier, hier_dashboard.score_rows_hier,
            hier_dashboard.hier_dashboard_refresh, batch.batch_axis_units, batch.batch_axis_cube,
-           batch.batch_top8_units, batch.batch_composition_units, batch.batch_ranking_cube,
+           batch.batch_unit_rankings, batch.batch_composition_units, batch.batch_ranking_cube,
            audit.orphan_counts, audit.data_quality_audit, reports.scores_by_teacher,
            reports.approx_form_score_quantiles_by_course, uploads.ingest_new_rows_only,
            uploads.late_upload_report]
@@ -57,7 +57,7 @@ def test_answers_aggregate_before_any_join(spark):
 
 
 ONE_PASS = [unit_dashboard.unit_dashboard_refresh, hier_dashboard.hier_dashboard_refresh,
-            batch.batch_overall_units, batch.batch_composition_units, batch.batch_top8_units,
+            batch.batch_overall_units, batch.batch_composition_units, batch.batch_unit_rankings,
             batch.batch_histogram_units, batch.batch_axis_cube, audit.orphan_counts,
             audit.orphan_samples, audit.dimension_key_repeats]
 
