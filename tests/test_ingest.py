@@ -140,3 +140,32 @@ def test_snapshot_counts(spark):
     from enquete.plans.uploads import load_star_snapshot
     got = {r["tabela"]: r["linhas"] for r in load_star_snapshot(spark, data_root("sf0.001")).collect()}
     assert set(got) == set(STAR_SCHEMAS) and got["f_avaliacao"] > 0
+
+
+def test_upload_job_appends_the_per_workbook_distinct_rows(spark):
+    from collections import Counter
+
+    from enquete.plans import uploads
+    from tests.conftest import duck
+
+    root = data_root("sf0.001")
+    store = os.path.join(tempfile.mkdtemp(prefix="store-"), "f_avaliacao")
+    report = uploads.ingest_upload_batch(spark, root, store).collect()
+    stored = spark.read.parquet(store)
+    assert stored.columns == list(ANSWER_COLUMNS)
+    want = duck(root).execute(f"SELECT {', '.join(ANSWER_COLUMNS)} FROM ({uploads.DEDUP_BATCH_SQL})").fetchall()
+    assert Counter(tuple(r) for r in stored.collect()) == Counter(want)
+    assert sum(r["linhas_inseridas"] for r in report) == len(want)
+
+
+def test_rerunnable_upload_appends_nothing_the_second_time(spark):
+    from enquete.plans import uploads
+
+    root = data_root("sf0.001")
+    store = os.path.join(tempfile.mkdtemp(prefix="store-"), "f_avaliacao")
+    spark.read.parquet(os.path.join(root, "f_avaliacao.parquet")).write.parquet(store)
+    before = spark.read.parquet(store).count()
+    first = uploads.ingest_new_rows_only(spark, root, store).count()
+    assert first > 0 and spark.read.parquet(store).count() == before + first
+    assert uploads.ingest_new_rows_only(spark, root, store).count() == 0
+    assert spark.read.parquet(store).count() == before + first
