@@ -59,8 +59,7 @@ def test_answers_aggregate_before_any_join(spark):
 ONE_PASS = [unit_dashboard.unit_dashboard_refresh, hier_dashboard.hier_dashboard_refresh,
             batch.batch_overall_units, batch.batch_composition_units, batch.batch_unit_rankings,
             batch.batch_histogram_units, batch.batch_axis_cube, batch.batch_axis_units_folded,
-            audit.orphan_counts,
-            audit.orphan_samples, audit.dimension_key_repeats]
+            audit.orphan_counts, audit.orphan_samples, audit.dimension_key_repeats]
 
 
 @pytest.mark.parametrize("query", ONE_PASS, ids=lambda q: q.__name__)
