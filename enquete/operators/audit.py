@@ -60,44 +60,41 @@ def vocabulary_coverage(audit: DataFrame) -> DataFrame:
                       (F.col("textos_nao_capturados") == 0).alias("tudo_mapeado"))
 
 
-def orphan_keys(star: Star) -> DataFrame:
-    """(entidade, codigo, n): non-null answer keys of every relation missing from its dimension.
+def _orphan_keys(star: Star, column: str, dim: str, key: str) -> DataFrame:
+    """(key, n): answer keys matching no dimension key, with their answer counts.
 
-    One scan of the answers serves all relations: each answer yields one
-    (relation, key) pair per foreign key, pairs are counted map-side (a hot key
-    costs one row per task), and a single anti join against the keys of all
-    dimensions keeps the orphans. Every key of the relations is a bigint.
+    Answers are counted per key before the anti join (map-side first, so a hot
+    key costs one row per task) and the join sees one row per distinct key.
+    Each relation reads only its own key column of the answers; in a columnar
+    table that costs the same bytes as one scan of all the key columns.
     """
-    pairs = F.explode(F.array(*[F.struct(F.lit(entity).alias("entidade"), F.col(column).alias("codigo"))
-                                for entity, column, _, _ in RELATIONS]))
-    counts = (star.fact.select(pairs.alias("x")).select("x.*").where(F.col("codigo").isNotNull())
-              .groupBy("entidade", "codigo").agg(F.count(F.lit(1)).alias("n")))
-    keys = reduce(DataFrame.unionByName, [
-        star[dim].select(F.lit(entity).alias("entidade"), F.col(key).alias("codigo"))
-        for entity, _, dim, key in RELATIONS]).where(F.col("codigo").isNotNull())
-    return counts.join(keys, ["entidade", "codigo"], "left_anti")
+    counts = (star.fact.where(F.col(column).isNotNull()).groupBy(column)
+              .agg(F.count(F.lit(1)).alias("n")))
+    keys = star[dim].select(F.col(key).alias(column)).where(F.col(column).isNotNull())
+    return counts.join(keys, column, "left_anti")
 
 
 def orphan_counts(star: Star) -> DataFrame:
     """Three rows: answers whose non-null key is missing from its dimension."""
-    per_entity = orphan_keys(star).groupBy("entidade").agg(F.sum("n").cast("long").alias("__n"))
-    relations = star.spark.createDataFrame([(e, c) for e, c, _, _ in RELATIONS],
-                                           "entidade string, coluna string")
-    orfaos = F.coalesce(F.col("__n"), F.lit(0)).cast("long")
-    return relations.join(per_entity, "entidade", "left").select(
-        "entidade", "coluna", orfaos.alias("orfaos"), (orfaos == 0).alias("integro"))
+    parts = []
+    for entity, column, dim, key in RELATIONS:
+        n = _orphan_keys(star, column, dim, key).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long")
+                                                     .alias("orfaos"))
+        parts.append(n.select(F.lit(entity).alias("entidade"), F.lit(column).alias("coluna"),
+                              "orfaos", (F.col("orfaos") == 0).alias("integro")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def orphan_samples(star: Star, k: int = 3) -> DataFrame:
-    """Up to ``k`` smallest orphan codes per relation.
-
-    ``row_number() <= k`` lets Spark keep at most ``k`` rows per relation in
-    each task before the window's shuffle.
-    """
+    """Up to ``k`` smallest orphan codes per relation (a top-k per relation, then numbered)."""
+    parts = []
+    for entity, column, dim, key in RELATIONS:
+        smallest = _orphan_keys(star, column, dim, key).select(F.col(column).alias("codigo")) \
+            .orderBy("codigo").limit(k)
+        parts.append(smallest.select(F.lit(entity).alias("entidade"), "codigo"))
     w = Window.partitionBy("entidade").orderBy("codigo")
-    numbered = orphan_keys(star).select("entidade", F.row_number().over(w).cast("int").alias("ordem"),
-                                        "codigo")
-    return numbered.where(F.col("ordem") <= k)
+    return reduce(DataFrame.unionByName, parts).select(
+        "entidade", F.row_number().over(w).cast("int").alias("ordem"), "codigo")
 
 
 def is_answer_sheet(col: str = "aba"):
@@ -156,22 +153,23 @@ DIMENSION_KEYS = (("d_curso", "cod_curso", "cod_curso"), ("d_disciplina", "cod_d
 def dimension_key_repeats(star: Star) -> DataFrame:
     """Dimension keys on two or more rows, with how many answers each multiplies.
 
-    Keys are compared as text (integers in plain decimal). The answers are
-    scanned once: each answer yields one (table, key) pair per referring
-    column, and pairs are counted map-side before they meet the repeated keys.
+    Keys are compared as text (integers in plain decimal). Per relation the
+    answers are counted per key first (map-side, one bigint or code column), so
+    only per-key counts meet the repeated keys.
     """
-    repeated = reduce(DataFrame.unionByName, [
-        star[table].where(F.col(key).isNotNull())
-        .groupBy(F.col(key).cast("string").alias("chave")).agg(F.count(F.lit(1)).alias("linhas"))
-        .where(F.col("linhas") >= 2).select(F.lit(table).alias("tabela"), "chave", "linhas")
-        for table, key, _ in DIMENSION_KEYS])
-    pairs = F.explode(F.array(*[F.struct(F.lit(table).alias("tabela"), F.col(col).cast("string").alias("chave"))
-                                for table, _, col in DIMENSION_KEYS if col is not None]))
-    answers = (star.fact.select(pairs.alias("x")).select("x.*").where(F.col("chave").isNotNull())
-               .groupBy("tabela", "chave").agg(F.count(F.lit(1)).alias("respostas")))
-    return repeated.join(answers, ["tabela", "chave"], "left").select(
-        "tabela", "chave", F.col("linhas").cast("long"),
-        F.coalesce(F.col("respostas"), F.lit(0)).cast("long").alias("respostas"))
+    parts = []
+    for table, key, answer_col in DIMENSION_KEYS:
+        repeated = (star[table].where(F.col(key).isNotNull()).groupBy(key)
+                    .agg(F.count(F.lit(1)).alias("linhas")).where(F.col("linhas") >= 2))
+        if answer_col is None:
+            counted = repeated.withColumn("respostas", F.lit(0).cast("long"))
+        else:
+            answers = (star.fact.where(F.col(answer_col).isNotNull()).groupBy(F.col(answer_col).alias(key))
+                       .agg(F.count(F.lit(1)).alias("respostas")))
+            counted = repeated.join(answers, key, "left").fillna(0, subset=["respostas"])
+        parts.append(counted.select(F.lit(table).alias("tabela"), F.col(key).cast("string").alias("chave"),
+                                    F.col("linhas").cast("long"), F.col("respostas").cast("long")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def unmapped_answer_variants(star: Star) -> DataFrame:

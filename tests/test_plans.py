@@ -58,13 +58,13 @@ def test_answers_aggregate_before_any_join(spark):
 
 ONE_PASS = [unit_dashboard.unit_dashboard_refresh, hier_dashboard.hier_dashboard_refresh,
             batch.batch_overall_units, batch.batch_composition_units, batch.batch_unit_rankings,
-            batch.batch_histogram_units, batch.batch_axis_cube, batch.batch_axis_units_folded,
-            audit.orphan_counts, audit.orphan_samples, audit.dimension_key_repeats]
+            batch.batch_histogram_units, batch.batch_axis_cube, batch.batch_axis_units_folded]
 
 
 @pytest.mark.parametrize("query", ONE_PASS, ids=lambda q: q.__name__)
 def test_multi_result_jobs_scan_the_answers_once(spark, query):
-    # Branches that filter a shared aggregate differently would each rescan the answers.
+    # Branches that filter a shared aggregate differently would each rescan the answers,
+    # text column included.
     plan = plan_text(query(spark, data_root("sf0.001")))
     assert plan.count("f_avaliacao.parquet]") == 1
 
