@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from enquete.operators.ordering import min_before
+from enquete.operators.ordering import fixed, min_before
 from enquete.sources.contracts import (
     ANSWER_COLUMNS, ANSWER_SHEET, REQUIRED_SHEETS, STAR_SCHEMAS, ContractError,
 )
@@ -118,13 +118,18 @@ def late_workbooks(firsts: DataFrame) -> DataFrame:
 
 
 def late_upload_report(landing: DataFrame) -> DataFrame:
-    """Per workbook: number, first upload, lateness and answers loaded years after their survey."""
+    """Per workbook: number, first upload, lateness and answers loaded years after their survey.
+
+    The per-workbook table is fixed once (see :func:`enquete.operators.ordering.fixed`),
+    so the global sort of workbook numbers and the final join both read it instead
+    of scanning the uploads twice.
+    """
     lag = F.year("carregado_em") - F.col("ano")
     per_file = landing.groupBy("arquivo").agg(
         F.min("carregado_em").alias("primeiro"),
         F.max(F.when(F.col("ano").isNotNull(), lag)).cast("int").alias("anos_atraso_max"),
         F.count(F.when(lag >= 2, 1)).cast("long").alias("respostas_antigas"))
-    firsts = per_file.withColumn("numero", workbook_number())
+    firsts = fixed(per_file.withColumn("numero", workbook_number()))
     return late_workbooks(firsts).select("arquivo", "numero", "primeiro", "atrasado",
                                          "anos_atraso_max", "respostas_antigas")
 

@@ -25,21 +25,25 @@ _PART, _IDX, _ID = "__part", "__idx", "__id"
 _ROW_BITS = 33
 
 
+def fixed(df: DataFrame, checkpoint: bool | None = None) -> DataFrame:
+    """``df`` computed once for every later use: checkpointed to the shared folder when
+    one is configured (or ``checkpoint`` is true), else cached."""
+    spark = df.sparkSession
+    if checkpoint is None:
+        checkpoint = has_shared_dir(spark)
+    if checkpoint:
+        shared_dir(spark)
+        return df.checkpoint()
+    return df.persist()
+
+
 def _in_order(df: DataFrame, order: list[Column], checkpoint: bool | None = None) -> DataFrame:
     """``df`` globally sorted by ``order`` with (partition, index-in-partition) tags, fixed.
 
     The tags are fixed by a checkpoint to the shared folder when one is
     configured (or ``checkpoint`` is true), else by caching.
     """
-    spark = df.sparkSession
-    sorted_ids = df.orderBy(*order).withColumn(_ID, F.monotonically_increasing_id())
-    if checkpoint is None:
-        checkpoint = has_shared_dir(spark)
-    if checkpoint:
-        shared_dir(spark)
-        tagged = sorted_ids.checkpoint()
-    else:
-        tagged = sorted_ids.persist()
+    tagged = fixed(df.orderBy(*order).withColumn(_ID, F.monotonically_increasing_id()), checkpoint)
     return tagged.select(*[F.col(c) for c in df.columns],
                          F.shiftright(F.col(_ID), _ROW_BITS).alias(_PART),
                          F.col(_ID).bitwiseAND(F.lit((1 << _ROW_BITS) - 1)).alias(_IDX))
