@@ -72,7 +72,9 @@ def new_rows(landing: DataFrame, stored: DataFrame) -> DataFrame:
     null-safe anti join only shuffles distinct stored rows that could match.
     """
     batch = clean(landing).dropDuplicates(list(ANSWER_COLUMNS))
-    forms = batch.select("id_pesquisa").where(F.col("id_pesquisa").isNotNull()).distinct()
+    # A row with a form id is never blank, so the forms need only two narrow columns.
+    forms = (answer_sheet(landing).select("id_pesquisa").where(F.col("id_pesquisa").isNotNull())
+             .distinct())
     candidates = stored.select(*ANSWER_COLUMNS).join(forms, "id_pesquisa", "left_semi").dropDuplicates()
     cond = [batch[c].eqNullSafe(candidates[c]) for c in ANSWER_COLUMNS]
     return batch.join(candidates, cond, "left_anti")
