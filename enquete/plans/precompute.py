@@ -63,9 +63,12 @@ def enrich_answers(star: Star) -> DataFrame:
 
 
 def write_enriched(star: Star, path: str) -> DataFrame:
-    """Write the enriched answer table partitioned by survey year and read it back."""
+    """Write the enriched answer table partitioned by survey year and read it back.
+
+    Fails if ``path`` already holds a table: nothing existing is replaced.
+    """
     enriched = enrich_answers(star)
-    enriched.write.mode("overwrite").partitionBy("ano").parquet(path)
+    enriched.write.partitionBy("ano").parquet(path)
     return star.spark.read.parquet(path).select(*enriched.columns)
 
 
@@ -82,16 +85,18 @@ def precompute(star: Star, output: str) -> DataFrame:
     The answers are first reduced to a compact statistics table keyed by unit,
     survey type, question, course and discipline and written to the shared
     folder (which also cuts the lineage); every result table is computed from
-    it. Returns (tabela, linhas, caminho) per written table.
+    it. Returns (tabela, linhas, caminho) per written table. Fails if ``output``
+    already holds any of these tables: each run writes to a new folder, and
+    nothing existing is replaced.
     """
     spark = star.spark
     compact_path = f"{output.rstrip('/')}/_compact_answers"
-    compact_answers(star.fact, COMPACT_KEYS).write.mode("overwrite").parquet(compact_path)
+    compact_answers(star.fact, COMPACT_KEYS).write.parquet(compact_path)
     compact = Star(spark, {**star.tables, "f_avaliacao": spark.read.parquet(compact_path)})
     rows = []
     for name, job in PRECOMPUTED.items():
         path = f"{output.rstrip('/')}/{name}"
-        job(compact).write.mode("overwrite").parquet(path)
+        job(compact).write.parquet(path)
         rows.append((name, path))
     parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("linhas"))
              .select(F.lit(n).alias("tabela"), "linhas", F.lit(p).alias("caminho")) for n, p in rows]

@@ -5,7 +5,8 @@ landing folder in upload order. Every job keeps its progress and state in a
 checkpoint folder, so a stopped job restarts where it left off: the file source
 remembers the files it has read, the deduplication state remembers the rows it
 has appended, and the sinks are exactly-once (the file sink's commit log, or
-per-batch overwrites of complete results).
+complete results appended under their micro-batch number, of which readers take
+the latest).
 
 The upload stream is the only job that deduplicates. Its state is keyed by
 workbook plus a SHA-256 digest of the nine contract values (length-prefixed,
@@ -86,21 +87,40 @@ def read_answer_stream(spark: SparkSession, answers_dir: str,
     return reader.parquet(answers_dir)
 
 
+# Column numbering the complete results a running-aggregate table holds, one per micro-batch.
+RESULT_BATCH = "lote"
+
+
 def _complete_to_table(result: DataFrame, finish, table_dir: str, checkpoint_dir: str,
                        available_now: bool) -> StreamingQuery:
-    """Run a complete-mode aggregate, overwriting ``table_dir`` with ``finish(batch)`` each batch.
+    """Run a complete-mode aggregate, appending ``finish(batch)`` to ``table_dir`` each batch.
 
-    A replayed batch after a restart rewrites the same complete result, so the
-    table never counts a row twice.
+    Each micro-batch appends its complete result under its batch number
+    (partition column ``lote``); nothing written before is replaced. A batch
+    replayed after a failure appends the same complete result under the same
+    number, so :func:`read_running_result` (the latest number, rows distinct)
+    is exact.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(table_dir)
+        (finish(batch).withColumn(RESULT_BATCH, F.lit(batch_id).cast("long"))
+         .write.mode("append").partitionBy(RESULT_BATCH).parquet(table_dir))
 
     writer = (result.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint_dir))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def read_running_result(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The latest complete result a running-aggregate stream appended to ``table_dir``.
+
+    Only the newest batch number's partition is read (the number comes from a
+    column-free aggregate over the partition values).
+    """
+    table = spark.read.parquet(table_dir)
+    latest = table.agg(F.max(RESULT_BATCH)).first()[0]
+    return table.where(F.col(RESULT_BATCH) == F.lit(latest)).drop(RESULT_BATCH).distinct()
+
+
 def _flag(cond: Column) -> Column:
     return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
 

@@ -22,7 +22,7 @@ def landing_runs(spark):
     cutoff = rows.agg(F.percentile_approx("carregado_em", 0.5)).first()[0]
     halves = [rows.where(F.col("carregado_em") < cutoff), rows.where(F.col("carregado_em") >= cutoff)]
 
-    def run(start, on_answers=False):
+    def run(start, on_answers=False, read=uploads.read_running_result):
         """Run ``start(source, table, checkpoint)`` after each arrival; return the table.
 
         With ``on_answers`` the source is the answer table of an upload stream run
@@ -36,14 +36,15 @@ def landing_runs(spark):
             if on_answers:
                 uploads.ingest_stream(spark, land, answers, ck_in, max_files_per_trigger=1).awaitTermination()
             start(answers if on_answers else land, table, ck).awaitTermination()
-        return spark.read.parquet(table)
+        return read(spark, table)
 
     return root, run
 
 
 def test_ingest_stream_equals_batch_dedup(spark, landing_runs):
     root, run = landing_runs
-    out = run(lambda land, table, ck: uploads.ingest_stream(spark, land, table, ck, max_files_per_trigger=1))
+    out = run(lambda land, table, ck: uploads.ingest_stream(spark, land, table, ck, max_files_per_trigger=1),
+              read=lambda spark, table: spark.read.parquet(table))
     assert_same(out, root, uploads.INGEST_UPLOAD_STREAM_SQL)
 
 
@@ -66,3 +67,14 @@ def test_volume_by_day_stream(spark, landing_runs):
     root, run = landing_runs
     out = run(lambda land, table, ck: uploads.volume_by_day_stream(spark, land, table, ck, 1))
     assert_same(out, root, uploads.STREAM_UPLOAD_VOLUME_BY_DAY_SQL)
+
+
+def test_running_result_is_the_latest_batch_once(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="running-"), "t")
+    rows = [(0, "U1", 5), (0, "U2", 3),  # batch 0
+            (1, "U1", 7),  # batch 1, attempt that failed half-way
+            (1, "U1", 7), (1, "U2", 4)]  # batch 1 replayed in full
+    df = spark.createDataFrame(rows, f"{uploads.RESULT_BATCH} long, sigla_lotacao string, total long")
+    df.write.partitionBy(uploads.RESULT_BATCH).parquet(table)
+    got = sorted(tuple(r) for r in uploads.read_running_result(spark, table).collect())
+    assert got == [("U1", 7), ("U2", 4)]
