@@ -114,6 +114,7 @@ def test_ingest_sheets_contract(spark):
 
 def test_ingest_sheets_dedups_inside_each_workbook(spark):
     contracts = {"d_curso": ["cod_curso", "curso", "setor_curso"]}
+    # Course sheet rows of two workbooks, made up for the test.
     rows = [("a.xlsx", 1, "Medicina", "Saúde"), ("a.xlsx", 1, "Medicina", "Saúde"),
             ("b.xlsx", 1, "Medicina", "Saúde"), ("b.xlsx", None, None, None), ("b.xlsx", 2, None, None)]
     sheet = spark.createDataFrame(rows, "arquivo string, cod_curso int, curso string, setor_curso string")
