@@ -122,7 +122,7 @@ def test_modality_folding_keeps_unknown_values(spark):
     from enquete.operators.reports import folded_modality
 
     # Modality spellings made up for the test (one ends with a no-break space).
-    rows = [("Presencial",), ("presencial",), (" EAD ",), ("ead",), ("SemiPresencial",), ("Híbrido",),
+    rows = [("Presencial",), ("presencial",), (" EAD\u00a0",), ("ead",), ("SemiPresencial",), ("Híbrido",),
             ("e a d",), ("",), (None,)]
     df = spark.createDataFrame(rows, "modalidade string")
     got = [r[0] for r in df.select(folded_modality().alias("m")).collect()]
