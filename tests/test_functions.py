@@ -18,7 +18,7 @@ def one(spark, expr, value, schema="v string"):
 
 
 @pytest.mark.parametrize("text,expected", [
-    (" Sim ", "Sim"), (" Sim", "Sim"), ("Sim ", "Sim"), ("\tSim", "\tSim"),
+    (" Sim ", "Sim"), ("\u00a0Sim", "Sim"), ("Sim\u2003", "Sim"), ("\tSim", "\tSim"),
     ("Concordo  Totalmente", "Concordo  Totalmente"), ("", ""), (None, None)])
 def test_strip_spaces_removes_only_space_separators(spark, text, expected):
     assert one(spark, strip_spaces("v"), text) == expected
@@ -26,7 +26,7 @@ def test_strip_spaces_removes_only_space_separators(spark, text, expected):
 
 @pytest.mark.parametrize("text,wide,narrow,nota,klass", [
     ("Concordo", 100, 100, 100.0, "positivo"), (" Sim ", 100, 100, 100.0, "positivo"),
-    (" Sim", 100, 100, 100.0, "positivo"), ("Bom", 100, None, None, "positivo"),
+    ("\u00a0Sim", 100, 100, 100.0, "positivo"), ("Bom", 100, None, None, "positivo"),
     ("Ótimo", 100, None, None, "positivo"), ("Não", 0, 0, 0.0, "negativo"),
     ("Na\u0303o", None, None, None, None),  # decomposed (N, a, combining tilde, o)
     ("sim", None, None, None, None), ("Neutro", None, None, 50.0, "neutro"),
@@ -86,8 +86,8 @@ def test_bin_color(spark, centre, color):
 
 
 @pytest.mark.parametrize("text,form", [
-    ("CONCORDO", "concordo"), ("Nao", "nao"), ("Não", "nao"), ("Ótimo\t", "otimo"),
-    ("  Concordo   Totalmente ", "concordo totalmente"), ("Péssimo", "pessimo")])
+    ("CONCORDO", "concordo"), ("Nao", "nao"), ("Na\u0303o", "nao"), ("Ótimo\t", "otimo"),
+    ("  Concordo \u00a0 Totalmente ", "concordo totalmente"), ("Péssimo", "pessimo")])
 def test_answer_form(spark, text, form):
     assert one(spark, answer_form("v"), text) == form
 
