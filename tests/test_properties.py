@@ -130,3 +130,26 @@ def test_orphans_matched_and_null_keys_add_up_to_all_answers(spark, star):
         matched = star.fact.join(keys, column, "left_semi").count()
         nulls = star.fact.where(F.col(column).isNull()).count()
         assert orphans[column] + matched + nulls == total, column
+
+
+def py_share(part: int, total: int) -> float | None:
+    """100 * part / total to one decimal, exact halves to even, computed on fractions."""
+    from fractions import Fraction
+    if total == 0:
+        return None
+    tenths = Fraction(1000 * part, total)
+    whole, rest = divmod(tenths, 1)
+    if rest > Fraction(1, 2) or (rest == Fraction(1, 2) and whole % 2 == 1):
+        whole += 1
+    return int(whole) / 10
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.integers(0, 10**12).flatmap(lambda t: st.tuples(st.integers(0, t), st.just(t))),
+                min_size=1, max_size=200))
+def test_share_percent_equals_exact_rounding(spark, pairs):
+    from enquete.functions import share_percent
+    pairs += [(1, 8), (49, 400), (1, 2000), (0, 0)]  # exact halves (12.5, 12.25, 0.05) and an empty total
+    df = spark.createDataFrame(pairs, "part long, total long")
+    for row in df.select("part", "total", share_percent("part", "total").alias("p")).collect():
+        assert row["p"] == py_share(row["part"], row["total"]), (row["part"], row["total"])
