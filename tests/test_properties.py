@@ -153,3 +153,25 @@ def test_share_percent_equals_exact_rounding(spark, pairs):
     df = spark.createDataFrame(pairs, "part long, total long")
     for row in df.select("part", "total", share_percent("part", "total").alias("p")).collect():
         assert row["p"] == py_share(row["part"], row["total"]), (row["part"], row["total"])
+
+
+def py_round_half_even(value) -> int:
+    from fractions import Fraction
+    whole, rest = divmod(Fraction(value), 1)
+    if rest > Fraction(1, 2) or (rest == Fraction(1, 2) and whole % 2 == 1):
+        whole += 1
+    return int(whole)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.integers(1, 10**9).flatmap(lambda n: st.tuples(st.integers(0, n), st.just(n))),
+                min_size=1, max_size=200))
+def test_rounded_mean_equals_exact_rounding(spark, pairs):
+    from fractions import Fraction
+
+    from enquete.operators.stats import rounded_mean
+    pairs += [(1, 200), (3, 200), (119, 200), (1, 8)]  # means 0.5, 1.5, 59.5 and 12.5
+    df = spark.createDataFrame([(100 * k, n) for k, n in pairs], "wide_sum long, wide_n long")
+    for row in df.select("wide_sum", "wide_n", rounded_mean().alias("r")).collect():
+        want = py_round_half_even(Fraction(row["wide_sum"], row["wide_n"]))
+        assert row["r"] == want, (row["wide_sum"], row["wide_n"])
