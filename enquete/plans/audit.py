@@ -11,13 +11,14 @@ from enquete.plans.sql_terms import (
     NARROW, NEGATIVE, NEUTRAL_CLASS, POSITIVE, THREE_POINT, TRIMMED, WIDE, in_list,
 )
 from enquete.sources import load_star
-from enquete.sources.landing import conform_landing, landing_path, read_landing
+from enquete.sources.landing import landing_path, read_landing_tolerant
 
 ORPHAN_TABLES = ("f_avaliacao", "d_curso", "d_disciplina", "d_pergunta")
 
 
-def _landing(spark, root):
-    return conform_landing(read_landing(spark, landing_path(root)))
+def _landing_for_counts(spark, root):
+    """Upload rows for volume counts: damaged upload files are skipped, not fatal."""
+    return read_landing_tolerant(spark, landing_path(root))
 
 
 def answer_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -48,12 +49,12 @@ def orphan_samples(spark: SparkSession, root: str) -> DataFrame:
 def volume_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Answer-sheet rows of uploads versus stored answers, with a verdict."""
     fact = load_star(spark, root, ("f_avaliacao",)).fact
-    return audit.volume_reconciliation(_landing(spark, root), fact)
+    return audit.volume_reconciliation(_landing_for_counts(spark, root), fact)
 
 
 def data_quality_audit(spark: SparkSession, root: str) -> DataFrame:
     """Whole audit run: volume, orphans per relation and answer-text domain."""
-    return audit.data_quality_audit(load_star(spark, root, ORPHAN_TABLES), _landing(spark, root))
+    return audit.data_quality_audit(load_star(spark, root, ORPHAN_TABLES), _landing_for_counts(spark, root))
 
 
 def dimension_key_repeats(spark: SparkSession, root: str) -> DataFrame:

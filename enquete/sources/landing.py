@@ -26,6 +26,17 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
     return open_table(spark, path)
 
 
+def read_landing_tolerant(spark: SparkSession, path: str) -> DataFrame:
+    """Landing rows of every readable file at ``path``; damaged files are skipped.
+
+    For counts that must go on when an uploaded file cannot be read (the
+    volume audit). The declared landing schema is used, so no file is opened to
+    infer it, and columns a file lacks read as null. Ingestion uses
+    :func:`read_landing`, which fails on a damaged file instead of losing its rows.
+    """
+    return spark.read.schema(LANDING_SCHEMA).option("ignoreCorruptFiles", "true").parquet(path)
+
+
 def missing_contract_columns(df: DataFrame) -> list[str]:
     """Contract columns of the answer sheet absent from ``df`` (exact, case-sensitive names)."""
     present = set(df.columns)

@@ -170,3 +170,20 @@ def test_rerunnable_upload_appends_nothing_the_second_time(spark):
     assert first > 0 and spark.read.parquet(store).count() == before + first
     assert uploads.ingest_new_rows_only(spark, root, store).count() == 0
     assert spark.read.parquet(store).count() == before + first
+
+
+def test_volume_counts_skip_damaged_upload_files(spark):
+    from enquete.operators.audit import volume_counts
+    from enquete.sources.landing import read_landing, read_landing_tolerant
+
+    folder = os.path.join(tempfile.mkdtemp(prefix="landing-"), "carga")
+    rows = spark.read.parquet(os.path.join(data_root("sf0.001"), "carga_avaliacao.parquet"))
+    rows.coalesce(1).write.parquet(folder)
+    with open(os.path.join(folder, "part-99999-damaged.parquet"), "wb") as f:
+        f.write(b"PAR1 made up for the test: not a parquet file")
+    fact = spark.createDataFrame([], STAR_SCHEMAS["f_avaliacao"])
+    want = rows.where(F.lower("aba").contains("avalia") | F.lower("aba").contains("fato")).count()
+    got = volume_counts(read_landing_tolerant(spark, folder), fact).first()
+    assert (got["linhas_fonte"], got["linhas_banco"]) == (want, 0)
+    with pytest.raises(Exception):
+        read_landing(spark, folder).count()
