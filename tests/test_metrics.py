@@ -117,8 +117,6 @@ def test_composition_shares(spark):
 
 
 def test_modality_folding_keeps_unknown_values(spark):
-    from pyspark.sql import functions as F
-
     from enquete.operators.reports import folded_modality
 
     # Modality spellings made up for the test (one ends with a no-break space).
