@@ -20,6 +20,7 @@ from enquete.sources.contracts import (
     ANSWER_COLUMNS, ANSWER_SHEET, REQUIRED_SHEETS, STAR_SCHEMAS, ContractError,
 )
 from enquete.sources.landing import missing_contract_columns, require_contract
+from enquete.sources.star import bounded_broadcast
 
 
 def all_null(columns=ANSWER_COLUMNS) -> Column:
@@ -73,8 +74,8 @@ def new_rows(landing: DataFrame, stored: DataFrame) -> DataFrame:
     """
     batch = clean(landing).dropDuplicates(list(ANSWER_COLUMNS))
     # A row with a form id is never blank, so the forms need only two narrow columns.
-    forms = (answer_sheet(landing).select("id_pesquisa").where(F.col("id_pesquisa").isNotNull())
-             .distinct())
+    forms = bounded_broadcast(answer_sheet(landing).select("id_pesquisa")
+                              .where(F.col("id_pesquisa").isNotNull()).distinct())
     candidates = stored.select(*ANSWER_COLUMNS).join(forms, "id_pesquisa", "left_semi").dropDuplicates()
     cond = [batch[c].eqNullSafe(candidates[c]) for c in ANSWER_COLUMNS]
     return batch.join(candidates, cond, "left_anti")

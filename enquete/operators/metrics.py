@@ -21,7 +21,7 @@ from enquete.operators.stats import (
     answer_stats, histogram_counts, rounded_mean, sum_stats, three_point_mean, zero_filled,
 )
 from enquete.operators.topk import top_k
-from enquete.sources.star import Star
+from enquete.sources.star import Star, bounded_broadcast
 
 RANKING_SIZE = 8
 
@@ -50,17 +50,30 @@ def axis_scores(star: Star, p: str | None = None, u: str | None = None,
     return rows if with_counts else rows.drop("pontuadas")
 
 
+def selected_answers(star: Star, levels: Hierarchy) -> DataFrame:
+    """Answers with a discipline, narrowed to the selection's disciplines when a level is set.
+
+    The selection's discipline codes are a dimension-sized table; the semi join
+    (broadcast when small) drops other answers in the scan tasks, so a narrow
+    selection aggregates and shuffles only its own answers. Each kept answer
+    still meets every matching path later, so fan-out is unchanged.
+    """
+    answers = star.fact.where(F.col("cod_disciplina").isNotNull())
+    if not levels.conditions():
+        return answers
+    codes = bounded_broadcast(joins.discipline_paths(star, levels).select("cod_disciplina").distinct())
+    return answers.join(codes, "cod_disciplina", "left_semi")
+
+
 def hierarchy_answer_stats(star: Star, levels: Hierarchy, keys, *measures: str) -> DataFrame:
     """Statistics per discipline path of the selection, answers fanned out by path."""
-    stats = answer_stats(star.fact.where(F.col("cod_disciplina").isNotNull()),
-                         ["cod_disciplina", *keys], *measures)
+    stats = answer_stats(selected_answers(star, levels), ["cod_disciplina", *keys], *measures)
     return stats.join(joins.discipline_paths(star, levels), "cod_disciplina")
 
 
 def axis_scores_hier(star: Star, levels: Hierarchy) -> DataFrame:
     """Axis scores of a hierarchy selection (no survey-type filter)."""
-    scored = star.fact.where(F.col("cod_disciplina").isNotNull())
-    stats = axis_stats(star, scored, by_discipline=True)
+    stats = axis_stats(star, selected_answers(star, levels), by_discipline=True)
     paths = joins.discipline_paths(star, levels).select("cod_disciplina")
     return _axis_rows(stats.join(paths, "cod_disciplina")).drop("pontuadas")
 
@@ -145,7 +158,7 @@ def hier_headline(star: Star, levels: Hierarchy) -> DataFrame:
     Statistics per (discipline, question) are joined to the selection's paths
     (an answer counts once per matching path) and folded as in :func:`headline`.
     """
-    stats = answer_stats(star.fact.where(F.col("cod_disciplina").isNotNull()),
+    stats = answer_stats(selected_answers(star, levels),
                          ["cod_disciplina", "id_pergunta"], "wide", "rows", "classes", "three_point")
     joined = stats.join(joins.discipline_paths(star, levels).select("cod_disciplina"), "cod_disciplina")
     return headline(star, joined)
@@ -237,7 +250,7 @@ def ranking_discipline(star: Star, p: str | None = "Disciplinas", u: str | None
 
 def ranking_hier(star: Star, levels: Hierarchy, k: int = RANKING_SIZE) -> DataFrame:
     """Top discipline names of a hierarchy selection (no survey-type filter)."""
-    stats = _narrow_by(star.fact, "cod_disciplina")
+    stats = _narrow_by(selected_answers(star, levels), "cod_disciplina")
     paths = joins.discipline_paths(star, levels).select("cod_disciplina", "nome_disciplina")
     return _ranking(stats, paths, "cod_disciplina", "nome_disciplina", k)
 
@@ -278,7 +291,7 @@ def score_rows_hier(star: Star, levels: Hierarchy) -> DataFrame:
     path rows), so the answer table joins a table with one row per code and
     each answer is repeated by that multiplicity.
     """
-    codes = joins.key_multiplicity(joins.discipline_paths(star, levels), "cod_disciplina")
+    codes = bounded_broadcast(joins.key_multiplicity(joins.discipline_paths(star, levels), "cod_disciplina"))
     nota = three_point_score(strip_spaces("resposta"), trimmed=True)
     scored = (star.fact.select("cod_disciplina", nota.alias("nota"))
               .where(F.col("nota").isNotNull() & F.col("cod_disciplina").isNotNull()))

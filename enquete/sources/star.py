@@ -39,6 +39,18 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` hinted for broadcast when it has at most ``max_rows`` rows, else as it is.
+
+    For key sets derived from dimensions (a selection's discipline codes, an
+    upload's forms): without table statistics Spark estimates a join's output as
+    the product of its inputs, so such sets are never broadcast by plan and the
+    answers they filter would be shuffled first. The check reads at most
+    ``max_rows + 1`` rows.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 # Outcome of each broadcast size check, per application and table location, so a
 # session running many queries checks each fixed dimension once.
 _SIZE_CHECKS: dict[tuple[str, str, int], bool] = {}
