@@ -8,36 +8,42 @@ from pyspark.sql import functions as F
 from enquete.llm.common import whole
 from enquete.sources.star import bounded_broadcast
 
-UNITS = ("km", "kilometers?", "metres?", "meters?", "cm", "mm", "miles?", "feet", "inches", "kg", "kilograms?",
-         "grams?", "pounds?", "lbs?", "litres?", "liters?", "ml", "gallons?", "hours?", "minutes?", "seconds?",
-         "days?", "weeks?", "months?", "years?", "dollars?", "euros?", "cents?", "percent")
-# A slot keeps its value behind its type: \u0001n3.5 is a number, \u0001u a unit, \u0001p a name.
+UNITS = ("km", "kilometer", "kilometers", "kilometre", "kilometres", "m", "meter", "meters", "metre", "metres", "cm",
+         "mm", "mile", "miles", "foot", "feet", "inch", "inches", "yard", "yards", "g", "gram", "grams", "kg",
+         "kilogram", "kilograms", "pound", "pounds", "lb", "lbs", "ounce", "ounces", "liter", "liters", "litre",
+         "litres", "ml", "gallon", "gallons", "second", "seconds", "minute", "minutes", "hour", "hours", "day",
+         "days", "week", "weeks", "month", "months", "year", "years", "dollar", "dollars", "euro", "euros",
+         "cent", "cents", "percent")
+# Numbers and names (capitalised words inside a sentence) get a mark in front.
 MARK = "\u0001"
-NUMBER = r"(?<![\p{L}\p{Nd}])\p{Nd}+(?:[.,]\p{Nd}+)*"
-UNIT = rf"({MARK}n\S+\s+)((?i:{'|'.join(UNITS)}))(?![\p{{L}}\p{{Nd}}])"
-NAME = r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}+"
-# Everything but letters, digits and slots; points and commas only outside numbers.
-BETWEEN_WORDS = rf"[^\p{{L}}\p{{M}}\p{{Nd}}{MARK}.,]+|[.,](?!\p{{Nd}})|(?<!\p{{Nd}})[.,]"
+NUMBER_OR_NAME = r"[\p{Lu}0-9](?:(?<=[\p{Ll},;] .)(?<!\d)\p{Ll}+|(?<=\d)(?<![\p{L}\d]\d)\d*)"
+# Control characters, ASCII and Latin-1 punctuation, and general punctuation separate words.
+BETWEEN_WORDS = r"[\x02-\x2F\x3A-\x40\x5B-\x60\x7B-\xA9\xAB-\xB4\xB6-\xB9\xBB-\xBF\u2000-\u206F]+"
 
 
 def template_words(text: Column) -> Column:
-    """Lower-case words of a text, with numbers, units after numbers and names inside
-    sentences as typed slots that still hold their value."""
-    text = F.regexp_replace(F.regexp_replace(text, MARK, " "), NAME, f"{MARK}p$0")
-    text = F.regexp_replace(text, NUMBER, f"{MARK}n$0")
-    text = F.regexp_replace(text, UNIT, f"$1{MARK}u$2")
-    return F.array_remove(F.split(F.lower(text), BETWEEN_WORDS), "")
+    """Words of a text; numbers and names carry a mark."""
+    return F.split(F.regexp_replace(text, NUMBER_OR_NAME, f"{MARK}$0"), BETWEEN_WORDS)
 
 
-def _windows(texts: DataFrame, id_col: str, n: int) -> DataFrame:
-    """Hash of every ``n`` consecutive template words, with its place and slot values."""
-    is_slot = lambda w: F.substring(w, 1, 1) == MARK
-    cut = texts.select(id_col, "words", F.transform(
-        "words", lambda w: F.when(is_slot(w), F.substring(w, 1, 2)).otherwise(w)).alias("forms"))
-    hashes = F.transform(F.sequence(F.lit(1), F.size("forms") - n + 1), lambda i: F.struct(
-        F.xxhash64(F.slice("forms", i, n)).alias("window"), i.alias("at"),
-        F.filter(F.slice("words", i, n), is_slot).alias("slots")))
-    return cut.where(F.size("forms") >= n).select(id_col, F.explode(hashes).alias("w")).select(id_col, "w.*")
+def _form(word: Column) -> Column:
+    """The word in lower case, or the type of the slot it fills."""
+    folded = F.lower(word)
+    return (F.when(word.startswith(MARK), F.when(F.substring(word, 2, 1).between("0", "9"), "<number>")
+                   .otherwise("<name>"))
+            .when(folded.isin(*UNITS), "<unit>").otherwise(folded))
+
+
+def _windows(texts: DataFrame, id_col: str, n: int, step: int, around: int) -> DataFrame:
+    """Every ``step``-th run of ``n`` template words: its hash, its place, and its words
+    and forms with ``around`` more on either side."""
+    forms = texts.select(id_col, "words", F.transform("words", _form).alias("forms"))
+    starts = F.when(F.size("forms") >= n, F.sequence(F.lit(1), F.size("forms") - n + 1, F.lit(step)))
+    first = lambda i: F.greatest(i - around, F.lit(1))
+    part = lambda c, i: F.slice(c, first(i), i + n + around - first(i))
+    return forms.select(id_col, F.explode(F.transform(starts, lambda i: F.struct(
+        F.xxhash64(F.slice("forms", i, n)).alias("window"), i.alias("at"), part("words", i).alias("words")
+    ))).alias("w")).select(id_col, "w.*")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -45,39 +51,52 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                min_words: int = 13) -> DataFrame:
     """Pairs of a document and a benchmark item that stands in it.
 
-    Texts become templates; every window of ``window`` template words of a document
-    is looked up among the items' windows by hash. Windows of one pair that lie on one
-    alignment are put together. A pair is reported when they cover ``min_words`` words,
-    or the whole item if it is shorter, and the slots are consistent: each value of the
-    item stands for one value in the document throughout. Changed values show up as
-    ``changed_slots``. Items of fewer than ``window`` words can't be told from chance
-    and are never reported, nor are null texts.
+    Texts become templates. Windows of ``window`` template words are looked up by hash
+    among those of the items. Documents look up every (``min_words`` - ``window``)-th
+    window and items hold all of theirs, so every shared run of ``min_words`` words is
+    met. The words around a hit are then compared with the item's. A pair is reported
+    when ``min_words`` words in a row agree and its slots are consistent: each value of
+    the item stands for one value in the document throughout.
 
-    Returns doc_id, item_id, n_words covered, share of the item and changed_slots.
+    Items of fewer than ``min_words`` words are never reported, as they may stand in
+    any text by chance. Null texts hold nothing. Repeated rows give one pair.
+
+    Returns doc_id, item_id, n_words of the item found, their share of the item and
+    changed_slots, the number of values that differ.
     """
-    items = benchmark.select(F.col(item_col).alias("item_id"), template_words(whole(item_text_col)).alias("words"))
-    item_windows = _windows(items, "item_id", window).select(
-        "item_id", "window", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
+    step = min_words - window
+    items = benchmark.select(F.col(item_col).alias("item_id"),
+                             F.array_remove(template_words(whole(item_text_col)), "").alias("words"))
+    item_windows = (_windows(items, "item_id", window, 1, 0)
+                    .select("item_id", "window", F.col("at").alias("item_at"))
+                    .join(items.withColumnRenamed("words", "item_words"), "item_id"))
     texts = docs.select(F.col(id_col).alias("doc_id"), template_words(whole(text_col)).alias("words"))
-    hits = _windows(texts, "doc_id", window).join(bounded_broadcast(item_windows, 1_000_000), "window")
-    pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))
-    found = (hits.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("offset"))
-             .agg(F.sort_array(F.collect_set("item_at")).alias("places"), pairs.alias("slots")))
-    # Each window adds the words that the one before it did not cover.
-    covered = F.aggregate("places", F.struct(F.lit(0).alias("n"), F.lit(-window).alias("last")), lambda a, p: F.struct(
-        (a["n"] + F.least(F.lit(window), p - a["last"])).alias("n"), p.alias("last")))["n"]
-    consistent = F.size("slots") == F.size(F.array_distinct(F.col("slots.item_slots")))
-    changed = F.size(F.filter("slots", lambda s: s["item_slots"] != s["slots"]))
-    sizes = items.select("item_id", F.size("words").alias("item_words")).groupBy("item_id").agg(
-        F.max("item_words").alias("item_words"))
-    return (found.select("doc_id", "item_id", covered.alias("n_words"), changed.alias("changed_slots"),
-                         consistent.alias("consistent"))
-            .where("consistent").join(bounded_broadcast(sizes, 1_000_000), "item_id")
-            # Whether an item's first word reads as a name depends on the text before it.
-            .where(F.col("n_words") >= F.least(F.lit(min_words), F.col("item_words") - 1))
-            .groupBy("doc_id", "item_id")
-            .agg(F.max(F.struct("n_words", (F.col("n_words") / F.col("item_words")).alias("share"),
-                                "changed_slots")).alias("best"))
+    hits = _windows(texts, "doc_id", window, step, step).join(bounded_broadcast(item_windows, 1_000_000), "window")
+
+    # Each word of the document beside the item's word at the same place.
+    first = F.col("item_at") - F.least(F.col("at") - 1, F.lit(step))
+    sides = F.transform("words", lambda w, k: F.struct(
+        w.alias("doc"), F.get("item_words", first + k - 1).alias("item"), (first + k).alias("place")))
+    bare = lambda w: F.lower(F.ltrim(w, F.lit(MARK)))
+    agree = lambda s: F.coalesce((_form(s["doc"]) == _form(s["item"])) | (bare(s["doc"]) == bare(s["item"])),
+                                 F.lit(False))
+    longest = F.aggregate("sides", F.struct(F.lit(0).alias("run"), F.lit(0).alias("best")), lambda a, s: F.struct(
+        F.when(agree(s), a["run"] + 1).otherwise(0).alias("run"),
+        F.greatest(a["best"], F.when(agree(s), a["run"] + 1).otherwise(0)).alias("best")))["best"]
+    offset = (F.col("at") - F.col("item_at")).alias("offset")
+    placed = (hits.select("doc_id", "item_id", offset, F.size("item_words").alias("size"), sides.alias("sides"))
+              .where(longest >= min_words)
+              .select("doc_id", "item_id", "offset", "size", F.explode(F.filter("sides", agree)).alias("s"))
+              .select("doc_id", "item_id", "offset", "size", "s.*"))
+    is_slot = _form(F.col("item")).startswith("<")
+    values = F.collect_set(F.when(is_slot, F.struct(bare(F.col("item")).alias("item"), bare(F.col("doc")).alias("doc"))))
+    found = placed.groupBy("doc_id", "item_id", "offset", "size").agg(
+        F.count_distinct("place").alias("n_words"), values.alias("slots"))
+    consistent = F.size("slots") == F.size(F.array_distinct("slots.item"))
+    changed = F.size(F.filter("slots", lambda s: s["item"] != s["doc"]))
+    return (found.where(consistent).groupBy("doc_id", "item_id")
+            .agg(F.max(F.struct("n_words", (F.col("n_words") / F.col("size")).alias("share"),
+                                changed.alias("changed_slots"))).alias("best"))
             .select("doc_id", "item_id", "best.*"))
 
 
