@@ -5,10 +5,15 @@ Each takes a session and a dataset root and reads whole tables.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enquete.llm import credentials, exact_copies, leaks, licences
+from enquete.llm import (
+    credentials, exact_copies, language, leaks, licences, pieces, quality, repeated_passages, simhash,
+)
 from enquete.sources.star import table_path
 
 
@@ -54,3 +59,39 @@ def licence_notices(spark: SparkSession, root: str) -> DataFrame:
         F.array_max("places.start").cast("long").alias("last_word"),
         F.array_join(F.sort_array(labels), ",").alias("base_labels"),
         F.array_join(F.sort_array(F.array_union(labels, F.col("notices"))), ",").alias("labels"), "score")
+
+
+def text_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document by a scorer that needs no labels, and whether it is kept."""
+    docs = _table(spark, root, "documents")
+    return quality.rate(docs, quality.fit(docs))
+
+
+def without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document, those repeated from earlier documents, and the rest's digest."""
+    return repeated_passages.remove_repeats(_table(spark, root, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """SimHash fingerprint of every document and the smallest id of its group of near copies."""
+    return simhash.near_copies(_table(spark, root, "documents")).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def piece_model(path: str | None = None) -> bytes:
+    """Content of a SentencePiece model file, by default the one in $TOKENIZER_DIR."""
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).read_bytes()
+
+
+def text_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as vocabulary ids, and whether they give the text back."""
+    return pieces.encode_texts(_table(spark, root, "documents"), piece_model())
+
+
+def text_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document. A quarter of the documents, told by id, is never learnt from."""
+    docs = _table(spark, root, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    model = language.fit(docs.where(~held_out))
+    return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
