@@ -39,8 +39,8 @@ def _windows(texts: DataFrame, id_col: str, n: int, step: int, around: int) -> D
     and forms with ``around`` more on either side."""
     forms = texts.select(id_col, "words", F.transform("words", _form).alias("forms"))
     starts = F.when(F.size("forms") >= n, F.sequence(F.lit(1), F.size("forms") - n + 1, F.lit(step)))
-    first = lambda i: F.greatest(i - around, F.lit(1))
-    part = lambda c, i: F.slice(c, first(i), i + n + around - first(i))
+    first = lambda i: F.greatest(i - around, F.lit(1))
+    part = lambda c, i: F.slice(c, first(i), i + n + around - first(i))
     return forms.select(id_col, F.explode(F.transform(starts, lambda i: F.struct(
         F.xxhash64(F.slice("forms", i, n)).alias("window"), i.alias("at"), part("words", i).alias("words")
     ))).alias("w")).select(id_col, "w.*")
@@ -77,8 +77,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     first = F.col("item_at") - F.least(F.col("at") - 1, F.lit(step))
     sides = F.transform("words", lambda w, k: F.struct(
         w.alias("doc"), F.get("item_words", first + k - 1).alias("item"), (first + k).alias("place")))
-    bare = lambda w: F.lower(F.ltrim(w, F.lit(MARK)))
-    agree = lambda s: F.coalesce((_form(s["doc"]) == _form(s["item"])) | (bare(s["doc"]) == bare(s["item"])),
+    bare = lambda w: F.lower(F.ltrim(w, F.lit(MARK)))
+    agree = lambda s: F.coalesce((_form(s["doc"]) == _form(s["item"])) | (bare(s["doc"]) == bare(s["item"])),
                                  F.lit(False))
     longest = F.aggregate("sides", F.struct(F.lit(0).alias("run"), F.lit(0).alias("best")), lambda a, s: F.struct(
         F.when(agree(s), a["run"] + 1).otherwise(0).alias("run"),
