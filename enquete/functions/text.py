@@ -20,8 +20,9 @@ UNICODE_SPACE_SEPARATORS = "".join(
 WHITE_SPACE_CLASS = r"[\t\n\x{0B}\f\r\x{85}\p{Z}]"
 
 # Letter blocks whose precomposed letters are folded to their base letter:
-# Latin-1 Supplement, Latin Extended-A and -B, Latin Extended Additional, Greek.
-_FOLDED_BLOCKS = ((0x00C0, 0x0250), (0x0370, 0x0400), (0x1E00, 0x1F00))
+# Latin-1 Supplement, Latin Extended-A and -B, Latin Extended Additional, Greek, and
+# the angstrom sign.
+_FOLDED_BLOCKS = ((0x212B, 0x212C), (0x00C0, 0x0250), (0x0370, 0x0400), (0x1E00, 0x1F00))
 
 
 def _accent_folding_table() -> tuple[str, str]:

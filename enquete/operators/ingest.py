@@ -10,11 +10,13 @@ rows whose nine values are all null, and drops exact repeats inside a workbook
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from enquete.functions.times import utc_date
 from enquete.operators.ordering import fixed, min_before
 from enquete.sources.contracts import (
     ANSWER_COLUMNS, ANSWER_SHEET, REQUIRED_SHEETS, STAR_SCHEMAS, ContractError,
@@ -22,6 +24,8 @@ from enquete.sources.contracts import (
 from enquete.sources.landing import missing_contract_columns, require_contract
 from enquete.sources.star import bounded_broadcast
 
+LOG = logging.getLogger(__name__)
+
 
 def all_null(columns=ANSWER_COLUMNS) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNull() for c in columns])
@@ -43,17 +47,20 @@ def dedup_per_workbook(landing: DataFrame) -> DataFrame:
     return clean(landing, keep=("arquivo",)).dropDuplicates(["arquivo", *ANSWER_COLUMNS])
 
 
-def upload_report(landing: DataFrame) -> DataFrame:
+def distinct_upload_rows(landing: DataFrame) -> DataFrame:
+    """Distinct answer-sheet rows per workbook, blank ones included, with how often each stands there."""
+    require_contract(landing)
+    return (answer_sheet(landing).groupBy("arquivo", *ANSWER_COLUMNS)
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def upload_report(tuples: DataFrame) -> DataFrame:
     """Per workbook with answer-sheet rows: read, blank, repeated and inserted rows.
 
-    One aggregation counts distinct tuples per workbook; a second folds them
-    into workbook totals. Both aggregate map-side, so a workbook holding a
-    third of all rows is not gathered into one task.
+    ``tuples`` comes from :func:`distinct_upload_rows`. Both aggregations combine
+    map-side, so a workbook holding a third of all rows is not gathered into one task.
     """
-    require_contract(landing)
-    rows = answer_sheet(landing).select("arquivo", *ANSWER_COLUMNS)
     blank = all_null()
-    tuples = rows.groupBy("arquivo", *ANSWER_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     per_file = tuples.groupBy("arquivo").agg(
         F.sum("n").cast("long").alias("linhas_lidas"),
         F.coalesce(F.sum(F.when(blank, F.col("n"))), F.lit(0)).cast("long").alias("linhas_vazias"),
@@ -127,7 +134,7 @@ def late_upload_report(landing: DataFrame) -> DataFrame:
     so the global sort of workbook numbers and the final join both read it instead
     of scanning the uploads twice.
     """
-    lag = F.year("carregado_em") - F.col("ano")
+    lag = F.year(utc_date("carregado_em")) - F.col("ano")
     per_file = landing.groupBy("arquivo").agg(
         F.min("carregado_em").alias("primeiro"),
         F.max(F.when(F.col("ano").isNotNull(), lag)).cast("int").alias("anos_atraso_max"),
@@ -143,18 +150,24 @@ def append_answers(answers: DataFrame, store_path: str) -> None:
 
 
 def ingest_upload(landing: DataFrame, store_path: str) -> DataFrame:
-    """The whole upload job; returns the per-workbook report.
+    """The whole upload job; returns the per-workbook report and logs the total.
 
     Fails naming every missing contract column before anything is written,
     skips the write when no row survives cleaning, and appends the cleaned,
-    per-workbook deduplicated rows to the answer table. The write commits
-    through Spark's output committer, so a lost executor re-runs its tasks
-    without leaving partial files behind.
+    per-workbook deduplicated rows to the answer table. The uploads are read and
+    shuffled once; what is appended and what is reported both come from that
+    result. The write commits through Spark's output committer, so a lost executor
+    re-runs its tasks without leaving partial files behind.
     """
-    require_contract(landing)
-    if not clean(landing).isEmpty():
-        append_answers(dedup_per_workbook(landing), store_path)
-    return upload_report(landing)
+    tuples = fixed(distinct_upload_rows(landing))
+    rows = tuples.where(~all_null())
+    total = 0
+    if not rows.isEmpty():
+        written = Observation("appended_answers")
+        append_answers(rows.observe(written, F.count(F.lit(1)).alias("n")), store_path)
+        total = written.get["n"]
+    LOG.info("%d answer rows appended to %s", total, store_path)
+    return upload_report(tuples)
 
 
 def ingest_sheets(sheets: dict[str, DataFrame], root: str, contracts: dict, dedup: bool = True,

@@ -16,27 +16,40 @@ from enquete.functions import (
 )
 from enquete.functions.bands import HISTOGRAM_WIDTH
 from enquete.operators import joins
-from enquete.operators.scope import Hierarchy, select_answers
+from enquete.operators.scope import Hierarchy, select_answers, type_matches
 from enquete.operators.stats import (
     answer_stats, histogram_counts, rounded_mean, sum_stats, three_point_mean, zero_filled,
 )
 from enquete.operators.topk import top_k
-from enquete.sources.star import Star, bounded_broadcast
+from enquete.sources.star import Star, bounded_broadcast, fits_broadcast
 
 RANKING_SIZE = 8
 
 
 # ---------------------------------------------------------------- axis scores
 
-def axis_stats(star: Star, answers: DataFrame, keys=(), by_discipline: bool = False) -> DataFrame:
+def axis_stats(star: Star, answers: DataFrame, keys=()) -> DataFrame:
     """Wide-score sums per (keys, grupo_pergunta), reached through question and category."""
-    keys = list(keys)
-    extra = ["cod_disciplina"] if by_discipline else []
     scored = answers.where(F.col("id_pergunta").isNotNull())
-    stats = answer_stats(scored, [*keys, *extra, "id_pergunta"], "wide").where(F.col("wide_n") > 0)
+    stats = answer_stats(scored, [*keys, "id_pergunta"], "wide").where(F.col("wide_n") > 0)
     return stats.join(joins.question_axis(star), "id_pergunta")
 
 
+def discipline_axis_stats(star: Star, answers: DataFrame) -> DataFrame:
+    """Wide-score sums per (cod_disciplina, grupo_pergunta).
+
+    Disciplines times questions are about as many as answers, so each answer gets its
+    axis first, in the scan tasks, and only disciplines times axes are shuffled. A
+    question table too large to broadcast is joined after grouping by question.
+    """
+    answers = answers.where(F.col("id_pergunta").isNotNull() & F.col("cod_disciplina").isNotNull())
+    axis, keys = joins.question_axis(star), ["cod_disciplina", "grupo_pergunta"]
+    if fits_broadcast(axis):
+        return answer_stats(answers.join(F.broadcast(axis), "id_pergunta"), keys, "wide").where(F.col("wide_n") > 0)
+    by_question = answer_stats(answers, ["cod_disciplina", "id_pergunta"], "wide").where(F.col("wide_n") > 0)
+    return by_question.join(axis, "id_pergunta").groupBy(*keys).agg(*sum_stats("wide"))
+
+
 def _axis_rows(stats: DataFrame, keys=()) -> DataFrame:
     return (stats.groupBy(*keys, "grupo_pergunta").agg(*sum_stats("wide"))
             .select(*keys, F.col("grupo_pergunta").alias("eixo"), rounded_mean().alias("score"),
@@ -73,7 +86,7 @@ def hierarchy_answer_stats(star: Star, levels: Hierarchy, keys, *measures: str)
 
 def axis_scores_hier(star: Star, levels: Hierarchy) -> DataFrame:
     """Axis scores of a hierarchy selection (no survey-type filter)."""
-    stats = axis_stats(star, selected_answers(star, levels), by_discipline=True)
+    stats = discipline_axis_stats(star, selected_answers(star, levels))
     paths = joins.discipline_paths(star, levels).select("cod_disciplina")
     return _axis_rows(stats.join(paths, "cod_disciplina")).drop("pontuadas")
 
@@ -119,13 +132,18 @@ def headline(star: Star, stats: DataFrame, in_totals: Column | None = None) -> D
     (all rows when None), while axis scores use every row. The plan is one
     linear pipeline: questions are left-joined to their axis, folded per axis,
     then folded into one row by conditional aggregates. No branch filters the
-    shared aggregate, so the answers are scanned and shuffled once. The left
-    join keeps every statistics row once because question ids and category
-    names are unique in their tables.
+    shared aggregate, so the answers are scanned and shuffled once. A question
+    stored several times scores each of its axes as often, but only its first
+    match enters the totals.
     """
     counted = F.lit(True) if in_totals is None else in_totals
-    axis = joins.question_axis(star).withColumn("__k", F.lit(True))
-    per_axis = (stats.join(axis, "id_pergunta", "left")
+    axes = joins.question_axis(star).groupBy("id_pergunta").agg(
+        F.collect_list(F.struct("grupo_pergunta", F.lit(True).alias("k"))).alias("__axes"))
+    matched = stats.join(axes, "id_pergunta", "left")
+    matched = matched.select(*stats.columns, F.posexplode_outer("__axes").alias("__match", "__axis")).select(
+        *stats.columns, "__match", F.col("__axis.grupo_pergunta").alias("grupo_pergunta"), F.col("__axis.k").alias("__k"))
+    counted &= F.coalesce(F.col("__match"), F.lit(0)) == 0
+    per_axis = (matched
                 .groupBy("grupo_pergunta", "__k")
                 .agg(F.sum("wide_sum").alias("wide_sum"), F.sum("wide_n").alias("wide_n"),
                      *[F.sum(F.when(counted, F.col(c))).alias(c) for c in _TOTALS]))
@@ -145,7 +163,7 @@ def unit_headline(star: Star, p: str | None, u: str | None) -> DataFrame:
     ``p``): axes use every row (they ignore the survey type), counts only the
     matching ones.
     """
-    matches = F.col("tipo_pergunta").like(f"%{p}%") if p is not None else F.lit(True)
+    matches = type_matches(p) if p is not None else F.lit(True)
     stats = answer_stats(select_answers(star.fact, None, u),
                          ["id_pergunta", F.coalesce(matches, F.lit(False)).alias("__p")],
                          "wide", "rows", "classes", "three_point")

@@ -25,10 +25,11 @@ SURVEY_TABS = (INSTITUTIONAL, COURSES, DISCIPLINES)
 
 
 def type_matches(p: str | None, col: str = "tipo_pergunta") -> Column | None:
-    """Case-sensitive contains-match of the survey type; '%' and '_' in p stay wildcards."""
+    """Case-sensitive contains-match of the survey type; only '%' and '_' in p are wildcards."""
     if p is None:
         return None
-    return F.col(col).like(f"%{p}%")
+    escaped = p.replace("\\", "\\\\")
+    return F.col(col).like(f"%{escaped}%")
 
 
 def unit_matches(u: str | None, col: str = "sigla_lotacao") -> Column | None:

@@ -11,14 +11,14 @@ from enquete.plans.sql_terms import (
     NARROW, NEGATIVE, NEUTRAL_CLASS, POSITIVE, THREE_POINT, TRIMMED, WIDE, in_list,
 )
 from enquete.sources import load_star
-from enquete.sources.landing import landing_path, read_landing_tolerant
+from enquete.sources.landing import landing_path, read_landing
 
 ORPHAN_TABLES = ("f_avaliacao", "d_curso", "d_disciplina", "d_pergunta")
 
 
 def _landing_for_counts(spark, root):
     """Upload rows for volume counts: damaged upload files are skipped, not fatal."""
-    return read_landing_tolerant(spark, landing_path(root))
+    return read_landing(spark, landing_path(root))
 
 
 def answer_scores(spark: SparkSession, root: str) -> DataFrame:

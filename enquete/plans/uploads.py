@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 from enquete.operators import ingest
 from enquete.operators.audit import answer_sheet_rows
 from enquete.sources import STAR_SCHEMAS, load_star
+from enquete.sources.contracts import ANSWER_COLUMNS, REQUIRED_SHEETS
 from enquete.sources.landing import conform_landing, landing_path, read_landing
 from enquete.sources.shared import fresh_path, shared_dir
-from enquete.sources.star import open_table, table_path
+from enquete.sources.star import table_path
 
 # Dimension tables a workbook carries as sheets besides its answer sheet.
 DIMENSION_TABLES = ("d_curso", "d_disciplina", "d_pergunta", "d_tipo_pergunta", "d_unidade")
 
-_CONTRACT = ", ".join(["id_pesquisa", "id_pergunta", "resposta", "cod_disciplina", "cod_curso",
-                       "tipo_pergunta", "pergunta", "sigla_lotacao", "ano"])
+_CONTRACT = ", ".join(ANSWER_COLUMNS)
 
 
 def _landing(spark, root):
@@ -59,20 +59,19 @@ def ingest_upload_batch(spark: SparkSession, root: str, store: str | None = None
 
 
 def ingest_new_rows_only(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Cleaned upload rows not yet stored; appended to ``store`` when one is given.
+    """Append the cleaned upload rows that are not stored yet, and return them.
 
-    Without ``store`` the rows are compared with the answer table under ``root``
-    and returned without writing. With it, the rows to append are checkpointed
-    to the shared folder first (the job reads the table it appends to).
+    With ``store`` the rows are compared with that answer table and appended to it.
+    Without, they are compared with the answer table under ``root``, which is left as
+    it is, and appended to a new table under the shared folder. The rows are
+    checkpointed first, since the job may read the table it appends to.
     """
     landing = _landing(spark, root)
-    if store is None:
-        return ingest.new_rows(landing, load_star(spark, root, ("f_avaliacao",)).fact)
     shared_dir(spark)
-    stored = spark.read.parquet(store)
+    stored = spark.read.parquet(store) if store else load_star(spark, root, ("f_avaliacao",)).fact
     rows = ingest.new_rows(landing, stored).checkpoint()
     if not rows.isEmpty():
-        ingest.append_answers(rows, store)
+        ingest.append_answers(rows, store or fresh_path(spark, "f_avaliacao"))
     return rows
 
 
@@ -90,7 +89,7 @@ def ingest_dimension_sheets(spark: SparkSession, sheets_root: str, target_root:
     sheets = {}
     for t in DIMENSION_TABLES:
         try:
-            sheets[t] = open_table(spark, table_path(sheets_root, t))
+            sheets[t] = spark.read.parquet(table_path(sheets_root, t))
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" not in str(exc):
                 raise
@@ -142,11 +141,9 @@ EXCEPT
 SELECT {_CONTRACT} FROM f_avaliacao
 """
 
-_REQUIRED = ["dCurso", "dDisciplina", "dPergunta", "dTipoPergunta", "dUnidade", "fAvaliacao"]
-
 REQUIRED_SHEET_CHECK_SQL = f"""
 SELECT arquivo, faltando, len(faltando) = 0 AS valido FROM (
-  SELECT arquivo, list_filter([{', '.join(f"CASE WHEN bool_or(aba = '{s}') THEN NULL ELSE '{s}' END" for s in _REQUIRED)}],
+  SELECT arquivo, list_filter([{', '.join(f"CASE WHEN bool_or(aba = '{s}') THEN NULL ELSE '{s}' END" for s in REQUIRED_SHEETS)}],
                               lambda x: x IS NOT NULL) AS faltando
   FROM carga_avaliacao GROUP BY arquivo)
 """

@@ -8,33 +8,57 @@ never inferred.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enquete.sources.contracts import ANSWER_COLUMNS, LANDING_SCHEMA, ContractError
-from enquete.sources.star import open_table, table_path
+from enquete.sources.star import table_path
 
 LANDING_TABLE = "carga_avaliacao"
 
+# What Spark says about a file without a Parquet footer.
+UNREADABLE = ("CANNOT_READ_FILE_FOOTER", "FAILED_READ_FILE", "is not a Parquet file", "Could not read footer")
+
 
 def landing_path(root: str) -> str:
     return table_path(root, LANDING_TABLE)
 
 
-def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    """Landing rows at ``path`` with their own columns (checked later against the contract)."""
-    return open_table(spark, path)
+def file_columns(spark: SparkSession, path: str) -> dict[str, set[str] | None]:
+    """Column names of every landing file at ``path``, None for a file that can't be opened.
+
+    Reads one file footer each. A folder's own schema comes from one of its files
+    and says nothing about the others.
+    """
+    files = spark.read.schema(LANDING_SCHEMA).option("recursiveFileLookup", "true").parquet(path).inputFiles()
 
+    def columns(file: str) -> set[str] | None:
+        try:
+            return set(spark.read.parquet(file).columns)
+        except Exception as exc:
+            if not any(sign in str(exc) for sign in UNREADABLE):
+                raise
+            return None
 
-def read_landing_tolerant(spark: SparkSession, path: str) -> DataFrame:
-    """Landing rows of every readable file at ``path``; damaged files are skipped.
+    with ThreadPoolExecutor(8) as pool:
+        return dict(zip(files, pool.map(columns, files), strict=True))
 
-    For counts that must go on when an uploaded file cannot be read (the
-    volume audit). The declared landing schema is used, so no file is opened to
-    infer it, and columns a file lacks read as null. Ingestion uses
-    :func:`read_landing`, which fails on a damaged file instead of losing its rows.
+
+def read_landing(spark: SparkSession, path: str) -> DataFrame:
+    """Landing rows at ``path`` with the columns that all of its files have.
+
+    A column that one file lacks is left out, so that contract checks name it
+    instead of reading nulls. Fails naming every file that can't be opened.
     """
-    return spark.read.schema(LANDING_SCHEMA).option("ignoreCorruptFiles", "true").parquet(path)
+    found = file_columns(spark, path)
+    damaged = sorted(f for f, columns in found.items() if columns is None)
+    if damaged:
+        raise ContractError(f"unreadable upload files: {', '.join(damaged)}")
+    rows = spark.read.parquet(path)
+    shared = set.intersection(*found.values()) if found else set(rows.columns)
+    return rows.select(*[c for c in rows.columns if c in shared])
 
 
 def missing_contract_columns(df: DataFrame) -> list[str]:
@@ -50,6 +74,14 @@ def require_contract(df: DataFrame) -> None:
         raise ContractError(f"answer sheet lacks contract columns: {', '.join(missing)}")
 
 
+def require_contract_of_files(spark: SparkSession, path: str) -> None:
+    """Fail naming every contract column that a file at ``path`` lacks."""
+    lacking = {c for columns in file_columns(spark, path).values() if columns is not None
+               for c in ANSWER_COLUMNS if c not in columns}
+    if lacking:
+        raise ContractError(f"upload files lack contract columns: {', '.join(c for c in ANSWER_COLUMNS if c in lacking)}")
+
+
 def conform_landing(df: DataFrame) -> DataFrame:
     """Landing rows with the declared types; columns outside the schema are kept as they are."""
     declared = {f.name: f.dataType for f in LANDING_SCHEMA.fields}

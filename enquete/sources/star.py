@@ -11,8 +11,8 @@ from pyspark.errors import AnalysisException
 
 from enquete.sources.contracts import STAR_SCHEMAS, ContractError
 
-# Largest row count a fixed dimension may have to be broadcast.
-BROADCAST_MAX_ROWS = 200_000
+# Largest estimated size of a table that is broadcast.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def table_path(root: str, name: str) -> str:
@@ -22,7 +22,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored table, checking its columns against the contract."""
-    return conform(open_table(spark, table_path(root, name)), name)
+    return conform(spark.read.parquet(table_path(root, name)), name)
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -39,21 +39,28 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` hinted for broadcast when it has at most ``max_rows`` rows, else as it is.
+def _row_bytes(df: DataFrame) -> int:
+    """Estimated bytes of one row: 16 per fixed-size value, 64 per other value."""
+    return sum(16 if isinstance(f.dataType, (T.NumericType, T.BooleanType, T.DatetimeType)) else 64
+               for f in df.schema.fields)
+
+
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether ``df`` is small enough to broadcast, counting no more rows than that takes."""
+    most = max_rows or BROADCAST_MAX_BYTES // max(_row_bytes(df), 1)
+    return df.limit(most + 1).count() <= most
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``df`` hinted for broadcast when it is small enough, else as it is.
 
     For key sets derived from dimensions (a selection's discipline codes, an
     upload's forms): without table statistics Spark estimates a join's output as
     the product of its inputs, so such sets are never broadcast by plan and the
-    answers they filter would be shuffled first. The check reads at most
-    ``max_rows + 1`` rows.
+    answers they filter would be shuffled first. The bound is in bytes unless
+    ``max_rows`` is given. The check runs a job that reads no more rows than the bound.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
-# Outcome of each broadcast size check, per application and table location, so a
-# session running many queries checks each fixed dimension once.
-_SIZE_CHECKS: dict[tuple[str, str, int], bool] = {}
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 @dataclass
@@ -62,8 +69,7 @@ class Star:
 
     spark: SparkSession
     tables: dict[str, DataFrame]
-    paths: dict[str, str] = field(default_factory=dict)
-    _bounded: dict[str, bool] = field(default_factory=dict)
+    _small: dict[str, bool] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -72,41 +78,16 @@ class Star:
     def fact(self) -> DataFrame:
         return self.tables["f_avaliacao"]
 
-    def small(self, name: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-        """A dimension hinted for broadcast when it has at most ``max_rows`` rows.
+    def small(self, name: str) -> DataFrame:
+        """A dimension hinted for broadcast when it is small enough.
 
-        The check reads at most ``max_rows + 1`` rows, so it is cheap and bounded;
-        a larger table is returned without a hint and the planner (with adaptive
-        execution) picks the join strategy from runtime sizes.
+        Each opened schema checks a table once, so a table that has grown since is
+        checked anew. A larger one comes without a hint and the planner (with
+        adaptive execution) picks the join strategy from runtime sizes.
         """
-        df = self.tables[name]
-        if name not in self._bounded:
-            path = self.paths.get(name)
-            key = (self.spark.sparkContext.applicationId, path, max_rows)
-            if path is None or key not in _SIZE_CHECKS:
-                bounded = df.limit(max_rows + 1).count() <= max_rows
-                if path is None:
-                    self._bounded[name] = bounded
-                    return F.broadcast(df) if bounded else df
-                _SIZE_CHECKS[key] = bounded
-            self._bounded[name] = _SIZE_CHECKS[key]
-        return F.broadcast(df) if self._bounded[name] else df
-
-
-# File schema of each table already opened and checked, per application and
-# location: later opens skip the footer-reading schema inference job. (A table
-# rewritten with another schema during the same application keeps the first one.)
-_FILE_SCHEMAS: dict[tuple[str, str], T.StructType] = {}
-
-
-def open_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a parquet table, inferring its file schema once per application."""
-    key = (spark.sparkContext.applicationId, path)
-    if key in _FILE_SCHEMAS:
-        return spark.read.schema(_FILE_SCHEMAS[key]).parquet(path)
-    df = spark.read.parquet(path)
-    _FILE_SCHEMAS[key] = df.schema
-    return df
+        if name not in self._small:
+            self._small[name] = fits_broadcast(self.tables[name])
+        return F.broadcast(self.tables[name]) if self._small[name] else self.tables[name]
 
 
 def load_star(spark: SparkSession, root: str, names=None) -> Star:
@@ -118,13 +99,11 @@ def load_star(spark: SparkSession, root: str, names=None) -> Star:
     raw, absent = {}, []
     for n in names:
         try:
-            raw[n] = open_table(spark, table_path(root, n))
+            raw[n] = spark.read.parquet(table_path(root, n))
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" not in str(exc):
                 raise
             absent.append(n)
     if absent:
         raise ContractError(f"missing tables: {', '.join(absent)}")
-    return Star(spark, {n: conform(df, n) for n, df in raw.items()},
-                {n: table_path(root, n) for n in raw})
-
+    return Star(spark, {n: conform(df, n) for n, df in raw.items()})

@@ -29,18 +29,24 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from enquete.functions import round_half_even, strip_spaces, wide_score
+from enquete.functions.times import utc_date
 from enquete.functions.vocab import NEUTRAL, WIDE_NEGATIVE, WIDE_POSITIVE
 from enquete.operators import joins
 from enquete.operators.audit import is_answer_sheet
 from enquete.plans import sql_terms
 from enquete.operators.ingest import all_null, answer_sheet, late_workbooks, workbook_number
 from enquete.sources.contracts import ANSWER_COLUMNS, ANSWER_SCHEMA, LANDING_SCHEMA
+from enquete.sources.landing import require_contract_of_files
 from enquete.sources.star import Star
 
 
 def read_upload_stream(spark: SparkSession, landing_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landing rows of every file under ``landing_dir`` as a stream, declared schema."""
+    """Landing rows of every file under ``landing_dir`` as a stream, declared schema.
+
+    Fails before it starts when a file already there lacks contract columns.
+    """
+    require_contract_of_files(spark, landing_dir)
     reader = spark.readStream.schema(LANDING_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -167,7 +173,7 @@ def volume_by_day_stream(spark: SparkSession, landing_dir: str, table_dir: str,
     """
     stream = read_upload_stream(spark, landing_dir, max_files_per_trigger)
     state = (stream.withColumn("__answer", F.coalesce(is_answer_sheet(), F.lit(False)))
-             .groupBy("arquivo", F.to_date("carregado_em").alias("dia"), "__answer")
+             .groupBy("arquivo", utc_date("carregado_em").alias("dia"), "__answer")
              .agg(F.count(F.lit(1)).alias("n"), F.min("carregado_em").alias("primeiro")))
 
     def finish(batch: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from enquete.operators import ingest
+from enquete.plans import uploads
 from enquete.sources.contracts import ANSWER_COLUMNS, LANDING_SCHEMA, STAR_SCHEMAS, ContractError
 from enquete.sources.star import load_star
 from tests.conftest import data_root
@@ -38,7 +39,7 @@ def test_clean_dedup_and_report(spark):
     df = landing(spark, rows)
     assert ingest.clean(df).count() == 3
     assert ingest.dedup_per_workbook(df).count() == 2
-    report = sorted(tuple(r) for r in ingest.upload_report(df).collect())
+    report = sorted(tuple(r) for r in ingest.upload_report(ingest.distinct_upload_rows(df)).collect())
     assert report == [("w1", 3, 1, 1, 1), ("w2", 1, 0, 0, 1)]
 
 
@@ -146,7 +147,6 @@ def test_snapshot_counts(spark):
 def test_upload_job_appends_the_per_workbook_distinct_rows(spark):
     from collections import Counter
 
-    from enquete.plans import uploads
     from tests.conftest import duck
 
     root = data_root("sf0.001")
@@ -160,8 +160,6 @@ def test_upload_job_appends_the_per_workbook_distinct_rows(spark):
 
 
 def test_rerunnable_upload_appends_nothing_the_second_time(spark):
-    from enquete.plans import uploads
-
     root = data_root("sf0.001")
     store = os.path.join(tempfile.mkdtemp(prefix="store-"), "f_avaliacao")
     spark.read.parquet(os.path.join(root, "f_avaliacao.parquet")).write.parquet(store)
@@ -172,18 +170,55 @@ def test_rerunnable_upload_appends_nothing_the_second_time(spark):
     assert spark.read.parquet(store).count() == before + first
 
 
-def test_volume_counts_skip_damaged_upload_files(spark):
-    from enquete.operators.audit import volume_counts
-    from enquete.sources.landing import read_landing, read_landing_tolerant
-
-    folder = os.path.join(tempfile.mkdtemp(prefix="landing-"), "carga")
+def _landing_folder(spark):
+    """A new dataset root whose uploads are one file of real landing rows."""
+    root = tempfile.mkdtemp(prefix="landing-")
     rows = spark.read.parquet(os.path.join(data_root("sf0.001"), "carga_avaliacao.parquet"))
-    rows.coalesce(1).write.parquet(folder)
-    with open(os.path.join(folder, "part-99999-damaged.parquet"), "wb") as f:
-        f.write(b"PAR1 made up for the test: not a parquet file")
-    fact = spark.createDataFrame([], STAR_SCHEMAS["f_avaliacao"])
-    want = rows.where(F.lower("aba").contains("avalia") | F.lower("aba").contains("fato")).count()
-    got = volume_counts(read_landing_tolerant(spark, folder), fact).first()
-    assert (got["linhas_fonte"], got["linhas_banco"]) == (want, 0)
-    with pytest.raises(Exception):
-        read_landing(spark, folder).count()
+    rows.coalesce(1).write.parquet(os.path.join(root, "carga_avaliacao.parquet"))
+    return root, rows
+
+
+def test_damaged_upload_files_are_named(spark):
+    from enquete.sources.landing import landing_path, read_landing
+
+    root, _ = _landing_folder(spark)
+    with open(os.path.join(landing_path(root), "part-99999-damaged.parquet"), "wb") as f:
+        f.write(b"made up for the test: not a parquet file")
+    with pytest.raises(ContractError, match="part-99999-damaged"):
+        read_landing(spark, landing_path(root))
+
+
+def test_a_file_without_a_contract_column_stops_the_upload(spark):
+    from enquete.sources.landing import landing_path
+    from enquete.streaming.uploads import read_upload_stream
+
+    root, rows = _landing_folder(spark)
+    store = os.path.join(root, "store")
+    assert all(r["presente"] for r in uploads.required_column_check(spark, root).collect())
+    rows.drop("resposta").coalesce(1).write.mode("append").parquet(landing_path(root))
+    with pytest.raises(ContractError, match="resposta"):
+        uploads.ingest_upload_batch(spark, root, store)
+    assert not os.path.exists(store)
+    assert [r["coluna"] for r in uploads.required_column_check(spark, root).collect() if not r["presente"]] == ["resposta"]
+    with pytest.raises(ContractError, match="resposta"):
+        read_upload_stream(spark, landing_path(root))
+
+
+def test_reported_rows_are_the_stored_rows(spark):
+    root, _ = _landing_folder(spark)
+    store = os.path.join(root, "store")
+    report = uploads.ingest_upload_batch(spark, root, store)
+    assert report.agg(F.sum("linhas_inseridas")).first()[0] == spark.read.parquet(store).count()
+
+
+def test_upload_years_are_utc_years(spark):
+    rows = spark.createDataFrame([("respostas_1.xlsx", 1767229200, 2025)], "arquivo string, s long, ano int")
+    landing = rows.select("arquivo", F.timestamp_seconds("s").alias("carregado_em"), "ano")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/Sao_Paulo"):  # 1 January 2026, 01:00 UTC
+            spark.conf.set("spark.sql.session.timeZone", name)
+            assert ingest.late_upload_report(landing).first()["anos_atraso_max"] == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+

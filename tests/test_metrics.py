@@ -125,3 +125,16 @@ def test_modality_folding_keeps_unknown_values(spark):
     df = spark.createDataFrame(rows, "modalidade string")
     got = [r[0] for r in df.select(folded_modality().alias("m")).collect()]
     assert got == ["Presencial", "Presencial", "EaD", "EaD", "Semipresencial", "Híbrido", "e a d", "", None]
+
+
+def test_dashboard_totals_count_answers_to_a_repeated_question_once(spark):
+    questions = [(1, 1, "Infra", "Salas?"), (1, 1, "Infra", "Salas?"), (2, 2, "Did", "Aulas?")]
+    s = star(spark, [answer("Sim"), answer("Não", 2), answer("Sim", 1)], questions=questions)
+    head = metrics.unit_headline(s, None, None).first()
+    assert head["total"] == 3
+    assert metrics.hier_headline(s, metrics.Hierarchy()).first()["total"] == 3
+
+
+def test_a_backslash_in_the_survey_type_is_an_ordinary_character(spark):
+    s = star(spark, [answer("Sim", tipo="a\\b"), answer("Sim", tipo="ab")])
+    assert metrics.select_answers(s.fact, "a\\b").count() == 1
