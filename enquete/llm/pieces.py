@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from enquete.llm.common import whole
 
 BLANK = "▁"
+LEAST = float("-inf")
 
 
 class PieceCodec:
@@ -33,16 +34,17 @@ class PieceCodec:
 
     def __init__(self, pieces: list[str], scores: list[float], kinds: list[str]) -> None:
         """``kinds``: 'piece', 'byte' or 'special' for each id."""
-        self.pieces, self.kinds = pieces, kinds
         self.ids = {p: i for i, (p, kind) in enumerate(zip(pieces, kinds, strict=True)) if kind == "piece"}
-        self.scores = scores
+        self.piece_scores = {p: scores[i] for p, i in self.ids.items()}
         self.bytes = {int(p[3:5], 16): i for i, (p, kind) in enumerate(zip(pieces, kinds, strict=True)) if kind == "byte"}
-        self.values = {i: b for b, i in self.bytes.items()}
+        values = {i: bytes([b]) for b, i in self.bytes.items()}
+        self.written = [p.replace(BLANK, " ").encode() if kind == "piece" else values.get(i, b"")
+                        for i, (p, kind) in enumerate(zip(pieces, kinds, strict=True))]
         self.longest = max(map(len, self.ids), default=1)
         # Without pieces that hold a blank after another character, words are independent.
         self.by_word = not any(BLANK in p.lstrip(BLANK) for p in self.ids)
         self.stable = lru_cache(1 << 18)(self._stable)
-        self.word = lru_cache(1 << 17)(lambda word: np.array(list(self.stream(word)), dtype=np.int32))
+        self.word = lru_cache(1 << 18)(lambda word: np.array(list(self.stream(word)), dtype=np.int32))
 
     @classmethod
     def load(cls, model: bytes) -> PieceCodec:
@@ -56,16 +58,17 @@ class PieceCodec:
 
     def _stable(self, left: str, right: str) -> bool:
         """Whether merging the characters of both, best score first, ends in these two."""
-        parts = list(left + right)
-        while len(parts) > 1:
-            best = max(range(len(parts) - 1), key=lambda i: (self._score(parts[i] + parts[i + 1]), -i))
-            if self._score(parts[best] + parts[best + 1]) == -np.inf:
-                break
-            parts[best:best + 2] = [parts[best] + parts[best + 1]]
-        return parts == [left, right]
-
-    def _score(self, piece: str) -> float:
-        return self.scores[self.ids[piece]] if piece in self.ids else -np.inf
+        parts, seam, scores = list(left + right), len(left), self.piece_scores
+        while True:
+            pairs = [scores.get(a + b, LEAST) for a, b in zip(parts, parts[1:])]
+            best = max(pairs, default=LEAST)
+            if best == LEAST:
+                return parts == [left, right]
+            at = pairs.index(best)
+            if at == seam - 1:  # a merge across the seam
+                return False
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            seam -= at < seam
 
     def _emit(self, piece: str) -> list[int]:
         if piece in self.ids:
@@ -74,23 +77,20 @@ class PieceCodec:
 
     def stream(self, text: str) -> Iterator[int]:
         """Ids of a text whose blanks are blank signs, in memory bounded by the longest piece."""
-        start_of = {0: None}   # path end -> start of its last piece
+        ids, stable, longest = self.ids, self.stable, self.longest
+        start_of = {0: 0}   # path end -> start of its last piece; every end has one path
         done = 0
         for end in range(1, len(text) + 1):
-            for start in range(max(end - self.longest, done), end):
+            for start in range(max(end - longest, done), end):
                 piece = text[start:end]
-                if start not in start_of or (piece not in self.ids and end - start > 1):
-                    continue
-                before = start_of[start]
-                if start == 0 or before is None or self.stable(text[before:start], piece):
+                if (piece in ids or start == end - 1) and (
+                        start == 0 or stable(text[start_of[start]:start], piece)):
                     start_of[end] = start
                     break
-            if end - done >= 2 * self.longest or end == len(text):
+            if end - done >= 2 * longest or end == len(text):
                 # All later pieces start at one of these ends; follow their paths back
                 # until they meet.
-                ends = {e for e in range(max(end - self.longest + 1, done), end + 1) if e in start_of}
-                if end == len(text):
-                    ends = {end}
+                ends = {end} if end == len(text) else set(range(max(end - longest + 1, done), end + 1))
                 while len(ends) > 1:
                     last = max(ends)
                     ends.remove(last)
@@ -127,14 +127,7 @@ class PieceCodec:
 
     def decode(self, ids) -> str:
         """The text whose ids these are; special ids stand for nothing."""
-        parts = []
-        for i in ids:
-            kind = self.kinds[i]
-            if kind == "byte":
-                parts.append(bytes([self.values[i]]))
-            elif kind == "piece":
-                parts.append(self.pieces[i].replace(BLANK, " ").encode("utf-8", "surrogatepass"))
-        return b"".join(parts).decode("utf-8", "surrogatepass")[1:]
+        return b"".join(map(self.written.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
 
 
 _WORDS = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
