@@ -41,10 +41,14 @@ class PieceCodec:
         self.written = [p.replace(BLANK, " ").encode() if kind == "piece" else values.get(i, b"")
                         for i, (p, kind) in enumerate(zip(pieces, kinds, strict=True))]
         self.longest = max(map(len, self.ids), default=1)
+        # Longest piece that ends in these two characters.
+        self.reach: dict[str, int] = {}
+        for piece in self.ids:
+            self.reach[piece[-2:]] = max(len(piece), self.reach.get(piece[-2:], 1))
         # Without pieces that hold a blank after another character, words are independent.
         self.by_word = not any(BLANK in p.lstrip(BLANK) for p in self.ids)
         self.stable = lru_cache(1 << 18)(self._stable)
-        self.word = lru_cache(1 << 18)(lambda word: np.array(list(self.stream(word)), dtype=np.int32))
+        self.word = lru_cache(1 << 19)(lambda word: np.array(list(self.stream(word)), dtype=np.int32))
 
     @classmethod
     def load(cls, model: bytes) -> PieceCodec:
@@ -77,11 +81,11 @@ class PieceCodec:
 
     def stream(self, text: str) -> Iterator[int]:
         """Ids of a text whose blanks are blank signs, in memory bounded by the longest piece."""
-        ids, stable, longest = self.ids, self.stable, self.longest
+        ids, stable, longest, reach = self.ids, self.stable, self.longest, self.reach
         start_of = {0: 0}   # path end -> start of its last piece; every end has one path
         done = 0
         for end in range(1, len(text) + 1):
-            for start in range(max(end - longest, done), end):
+            for start in range(max(end - reach.get(text[max(end - 2, 0):end], 1), done), end):
                 piece = text[start:end]
                 if (piece in ids or start == end - 1) and (
                         start == 0 or stable(text[start_of[start]:start], piece)):
