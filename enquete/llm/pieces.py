@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -17,13 +19,29 @@ BLANK = "▁"
 LEAST = float("-inf")
 
 
+class _Words(dict):
+    """Ids of words; short words are remembered, and all forgotten once there are ``most``."""
+
+    def __init__(self, encode: Callable[[str], list[int]], most: int = 1 << 19) -> None:
+        super().__init__()
+        self.encode, self.most = encode, most
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = tuple(self.encode(word))
+        if len(word) <= 64:
+            if len(self) >= self.most:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class PieceCodec:
     """Encodes and decodes with the pieces and scores of a byte-pair model.
 
     The model's segmentation is the one in which any two neighbours, merged from
     characters by score, come out as the same two pieces. So the best path needs no
     global search: a piece may follow another only if the two are stable together, and
-    at most one piece ending at a place continues a path. ``encode`` walks the text,
+    exactly one piece ending at a place continues a path. ``stream`` walks the text,
     keeps the path ends of the last ``longest`` characters (no piece reaches further
     back) and commits ids as soon as all of them lead through one boundary.
 
@@ -33,22 +51,25 @@ class PieceCodec:
     """
 
     def __init__(self, pieces: list[str], scores: list[float], kinds: list[str]) -> None:
-        """``kinds``: 'piece', 'byte' or 'special' for each id."""
-        self.ids = {p: i for i, (p, kind) in enumerate(zip(pieces, kinds, strict=True)) if kind == "piece"}
-        self.piece_scores = {p: scores[i] for p, i in self.ids.items()}
+        """``kinds``: 'piece', 'byte' or 'special' for each id. Every character of a piece is a piece."""
+        self.pieces = pieces
+        ids = {p: i for i, (p, kind) in enumerate(zip(pieces, kinds, strict=True)) if kind == "piece"}
+        self.piece_scores = {p: scores[i] for p, i in ids.items()}
         self.bytes = {int(p[3:5], 16): i for i, (p, kind) in enumerate(zip(pieces, kinds, strict=True)) if kind == "byte"}
         values = {i: bytes([b]) for b, i in self.bytes.items()}
         self.written = [p.replace(BLANK, " ").encode() if kind == "piece" else values.get(i, b"")
                         for i, (p, kind) in enumerate(zip(pieces, kinds, strict=True))]
-        self.longest = max(map(len, self.ids), default=1)
-        # Longest piece that ends in these two characters.
-        self.reach: dict[str, int] = {}
-        for piece in self.ids:
-            self.reach[piece[-2:]] = max(len(piece), self.reach.get(piece[-2:], 1))
+        self.longest = max(map(len, ids), default=1)
+        # Finds all pieces that end at each place of a text.
+        self.endings = ahocorasick.Automaton()
+        for piece, i in ids.items():
+            self.endings.add_word(piece, (len(piece), i))
+        self.endings.make_automaton()
+        self.pieceless = re.compile("([^" + "".join(re.escape(p) for p in ids if len(p) == 1) + "])")
         # Without pieces that hold a blank after another character, words are independent.
-        self.by_word = not any(BLANK in p.lstrip(BLANK) for p in self.ids)
-        self.stable = lru_cache(1 << 18)(self._stable)
-        self.word = lru_cache(1 << 19)(lambda word: np.array(list(self.stream(word)), dtype=np.int32))
+        self.by_word = not any(BLANK in p.lstrip(BLANK) for p in ids)
+        self.stable = lru_cache(1 << 20)(self._stable)
+        self.words = _Words(self._part)
 
     @classmethod
     def load(cls, model: bytes) -> PieceCodec:
@@ -60,80 +81,89 @@ class PieceCodec:
                  or source.is_unused(i) else "piece" for i in ids]
         return cls([source.id_to_piece(i) for i in ids], [source.get_score(i) for i in ids], kinds)
 
-    def _stable(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both, best score first, ends in these two."""
-        parts, seam, scores = list(left + right), len(left), self.piece_scores
+    def _stable(self, left: int, right: int) -> bool:
+        """Whether merging the characters of both pieces, best score first, ends in these two."""
+        pair = [self.pieces[left], self.pieces[right]]
+        parts, seam, scores = list("".join(pair)), len(pair[0]), self.piece_scores
         while True:
             pairs = [scores.get(a + b, LEAST) for a, b in zip(parts, parts[1:])]
             best = max(pairs, default=LEAST)
             if best == LEAST:
-                return parts == [left, right]
+                return parts == pair
             at = pairs.index(best)
             if at == seam - 1:  # a merge across the seam
                 return False
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
             seam -= at < seam
 
-    def _emit(self, piece: str) -> list[int]:
-        if piece in self.ids:
-            return [self.ids[piece]]
-        return [self.bytes[b] for b in (BLANK if piece == "\0" + BLANK else piece).encode("utf-8", "surrogatepass")]
-
     def stream(self, text: str) -> Iterator[int]:
-        """Ids of a text whose blanks are blank signs, in memory bounded by the longest piece."""
-        ids, stable, longest, reach = self.ids, self.stable, self.longest, self.reach
-        start_of = {0: 0}   # path end -> start of its last piece; every end has one path
-        done = 0
-        for end in range(1, len(text) + 1):
-            for start in range(max(end - reach.get(text[max(end - 2, 0):end], 1), done), end):
-                piece = text[start:end]
-                if (piece in ids or start == end - 1) and (
-                        start == 0 or stable(text[start_of[start]:start], piece)):
-                    start_of[end] = start
-                    break
-            if end - done >= 2 * longest or end == len(text):
-                # All later pieces start at one of these ends; follow their paths back
-                # until they meet.
-                ends = {end} if end == len(text) else set(range(max(end - longest + 1, done), end + 1))
-                while len(ends) > 1:
-                    last = max(ends)
-                    ends.remove(last)
-                    ends.add(start_of[last] if last > done else done)
-                meet, bounds = ends.pop(), []
-                at = meet
-                while at > done:
-                    bounds.append((start_of[at], at))
-                    at = start_of[at]
-                for start, stop in reversed(bounds):
-                    yield from self._emit(text[start:stop])
-                if bounds:
-                    kept_start = bounds[0][0]
-                    start_of = {e: s for e, s in start_of.items() if e >= meet}
-                    start_of[meet] = kept_start
-                    done = meet
+        """Ids of a text made of known characters, in memory bounded by the longest piece."""
+        stable, window = self.stable, 2 * self.longest
+        # By path end since the last commit: the piece that ends there and its length.
+        last, sizes, done = [-1], [0], 0
+        for at, (size, piece) in self.endings.iter(text):
+            end = at + 1 - done
+            if end < len(last):  # its piece is known
+                continue
+            left = last[end - size]
+            if left >= 0 and not stable(left, piece):
+                continue
+            last.append(piece)
+            sizes.append(size)
+            if end >= window:
+                meet = self._meeting(sizes)
+                yield from _path(last, sizes, meet)
+                del last[:meet], sizes[:meet]
+                done += meet
+
+        yield from _path(last, sizes, len(last) - 1)
+
+    def _meeting(self, sizes: list[int]) -> int:
+        """The last boundary that the paths to all ends in reach of a later piece share."""
+        ends = set(range(len(sizes) - self.longest, len(sizes)))
+        while len(ends) > 1:
+            last = max(ends)
+            ends.remove(last)
+            ends.add(last - sizes[last])
+        return ends.pop()
+
+    def _part(self, text: str) -> list[int]:
+        """Ids of a text whose blanks are blank signs."""
+        ids: list[int] = []
+        # Every second part is a character without a piece; nothing merges across it.
+        for i, part in enumerate(self.pieceless.split(text)):
+            ids += self._as_bytes(part) if i % 2 else self.stream(part)
+        return ids
+
+    def _as_bytes(self, char: str) -> list[int]:
+        return [self.bytes[b] for b in char.encode("utf-8", "surrogatepass")]
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text; an empty text has none."""
-        if not text:
-            return np.empty(0, dtype=np.int32)
+        ids: list[int] = []
         # Blank signs of the text itself are cut out and written as bytes.
-        out = []
-        for i, part in enumerate((" " + text).split(BLANK)):
+        for i, part in enumerate((" " + text).split(BLANK) if text else ()):
             if i:
-                out.append(np.array([self.bytes[b] for b in BLANK.encode()], dtype=np.int32))
+                ids += self._as_bytes(BLANK)
             part = part.replace(" ", BLANK)
-            if self.by_word:
-                out += [self.word(w) if len(w) <= 64 else np.fromiter(self.stream(w), dtype=np.int32)
-                        for w in _WORDS.findall(part)]
-            else:
-                out.append(np.fromiter(self.stream(part), dtype=np.int32))
-        return np.concatenate(out)
+            ids.extend(chain.from_iterable(map(self.words.__getitem__, _WORDS.findall(part)))
+                       if self.by_word else self._part(part))
+        return np.array(ids, dtype=np.int32)
 
     def decode(self, ids) -> str:
         """The text whose ids these are; special ids stand for nothing."""
         return b"".join(map(self.written.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
 
 
+def _path(last: list[int], sizes: list[int], end: int) -> list[int]:
+    """The pieces that lead to ``end``."""
+    ids = []
+    while end > 0:
+        ids.append(last[end])
+        end -= sizes[end]
+    return ids[::-1]
+
+
 _WORDS = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 _CODECS: dict[bytes, PieceCodec] = {}
 
