@@ -58,8 +58,11 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the copies ``exact_copies`` drops; a row stored twice stays once."""
-    dropped = (exact_copies(docs, id_col, text_col).where("not kept")
-               .select(F.col("doc_id").alias("_dropped")))
+    """``docs`` without the copies ``exact_copies`` drops; a row stored twice stays once.
+
+    Where rows of different texts share an id, all stay if one of them does.
+    """
+    dropped = (exact_copies(docs, id_col, text_col).groupBy(F.col("doc_id").alias("_dropped"))
+               .agg(F.bool_or("kept").alias("kept")).where("not kept"))
     kept = docs.join(dropped, docs[id_col].eqNullSafe(dropped["_dropped"]), "left_anti")
     return kept.dropDuplicates([id_col, text_col])

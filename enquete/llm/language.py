@@ -117,9 +117,11 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
             yield pd.DataFrame({"lang": rows["lang"], "counts": [
                 np.minimum(_counts(t), 65535).astype(np.uint16).tobytes() for t in rows["text"]]})
 
-    # At most per_language rows of each language.
-    sample = (known.join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen"), "left_semi")
-              .select("lang", "text").mapInPandas(count, "lang string, counts binary").toPandas()
+    # An id may stand for many rows, so the rows are limited as well.
+    fewest = F.row_number().over(Window.partitionBy("lang").orderBy("counts"))
+    sample = (known.join(F.broadcast(chosen), F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi")
+              .select("lang", "text").mapInPandas(count, "lang string, counts binary")
+              .withColumn("place", fewest).where(F.col("place") <= per_language).toPandas()
               .sort_values(["lang", "counts"], ignore_index=True))
     languages = sorted(sample["lang"].unique())
     labels = sample["lang"].map({name: i for i, name in enumerate(languages)}).to_numpy()

@@ -151,11 +151,12 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_
             yield pd.DataFrame({"doc_id": rows["doc_id"], "votes": [votes(v) for v, _ in both],
                                 "features": [f.astype(np.float32).tobytes() for _, f in both]})
 
-    order = F.xxhash64("doc_id")
-    chosen = texts.select("doc_id").distinct().orderBy(order, "doc_id").limit(sample_rows)
-    sample = (texts.join(F.broadcast(chosen), "doc_id", "left_semi")
+    order = F.xxhash64("chosen")
+    chosen = texts.select(F.col("doc_id").alias("chosen")).distinct().orderBy(order, "chosen").limit(sample_rows)
+    # An id may stand for many rows, so the rows are limited as well.
+    sample = (texts.join(F.broadcast(chosen), F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi")
               .mapInPandas(describe, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, votes string, features binary")
-              .toPandas().sort_values(["doc_id", "features"]))
+              .orderBy("doc_id", "features").limit(sample_rows).toPandas())
     rows = np.stack([np.frombuffer(f, dtype=np.float32) for f in sample["features"]])
     return _train(rows, sample["votes"].map(chances).to_numpy())
 

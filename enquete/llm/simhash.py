@@ -131,7 +131,11 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with the document of smallest id of each group of near copies."""
+    """``docs`` with the document of smallest id of each group of near copies.
+
+    Where rows of different texts share an id, all stay if one of them does.
+    """
     found = near_copies(docs, id_col, text_col, **options)
-    dropped = found.where("doc_id != component_id").select(F.col("doc_id").alias("_dropped"))
+    dropped = (found.groupBy(F.col("doc_id").alias("_dropped"))
+               .agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("copy")).where("copy"))
     return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")

@@ -47,6 +47,14 @@ def test_exact_copies(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(i for i, w in want.items() if w[2])
 
 
+def test_a_text_stays_when_its_id_also_stands_for_a_copy(spark):
+    rows = [(1, "oak elm fir"), (2, "oak elm fir"), (2, "a text of its own"), (3, "oak  elm fir x"), (None, "yew")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    own = {(2, "a text of its own"), (None, "yew")}
+    assert own <= {tuple(r) for r in drop_exact_copies(docs).collect()}
+    assert own <= {tuple(r) for r in drop_near_copies(docs).collect()}
+
+
 def test_repeated_passages(spark):
     texts = some_texts()
     seen, want = {}, {}

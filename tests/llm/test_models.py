@@ -46,6 +46,13 @@ def test_quality_agrees_with_labels_it_never_saw(spark, docs):
     assert quality.fit(docs.where("false")).bias == 0
 
 
+def test_models_are_fitted_to_rows_without_id_and_with_one_id(spark, docs):
+    for doc_id in ("null", "7"):
+        same = docs.limit(300).withColumn("doc_id", F.expr(f"cast({doc_id} as long)"))
+        assert quality.fit(same, sample_rows=50).weights.any()
+        assert language.fit(same, per_language=20).languages
+
+
 def test_votes_are_weighed_by_how_often_labellers_agree():
     chances = quality.weigh_votes({"222": 80, "000": 15, "220": 5, "002": 5})
     assert chances["222"] > 0.9 and chances["000"] < 0.1 and chances["220"] > chances["002"]
