@@ -80,36 +80,21 @@ def discipline_options(paths: DataFrame, setor: str | None, departamento: str |
 def all_options(paths: DataFrame) -> DataFrame:
     """Every option list: (nivel, parent setor, departamento, curso, opcao).
 
-    A parent level is 'Todos' or a non-null value occurring in some path. Each
-    level's parents come from grouping sets over the levels above it, so one
-    aggregation per level produces every parent selection at once.
+    A parent level is 'Todos' or a non-null value occurring in some path. One cube over
+    the path gives all lists: the deepest column a grouping holds is the option, those
+    above it are its parents, and a parent left out is 'Todos'.
     """
-    t = F.lit(ALL_OPTIONS)
-    null = F.lit(None).cast("string")
-    levels = [("setor", []), ("departamento", ["setor"]), ("curso", ["setor", "departamento"]),
-              ("disciplina", ["setor", "departamento", "curso"])]
-    source = {"setor": "setor", "departamento": "departamento", "curso": "curso",
-              "disciplina": "nome_disciplina"}
-    parts = []
-    for nivel, parents in levels:
-        opt = source[nivel]
-        rows = paths.where(F.col(opt).isNotNull())
-        if parents:
-            sets = [[*[p for i, p in enumerate(parents) if mask >> i & 1], opt]
-                    for mask in range(2 ** len(parents))]
-            grouped = rows.groupingSets(sets, *parents, opt).agg(
-                *[F.grouping(p).alias(f"__g_{p}") for p in parents])
-            keep = reduce(lambda a, b: a & b,
-                          [(F.col(f"__g_{p}") == 1) | F.col(p).isNotNull() for p in parents])
-            grouped = grouped.where(keep)
-            cols = {p: F.when(F.col(f"__g_{p}") == 1, t).otherwise(F.col(p)) for p in parents}
-        else:
-            grouped, cols = rows.select(opt).distinct(), {}
-        parts.append(grouped.select(
-            F.lit(nivel).alias("nivel"),
-            *[cols.get(p, null).alias(p) for p in ("setor", "departamento", "curso")],
-            F.col(opt).alias("opcao")))
-    return reduce(DataFrame.unionByName, parts)
+    names = dict(zip(PATH_COLUMNS, ("setor", "departamento", "curso", "disciplina"), strict=True))
+    grouped = paths.cube(*PATH_COLUMNS).agg(*[(F.grouping(c) == 0).alias(f"__has_{c}") for c in PATH_COLUMNS])
+    has = [F.col(f"__has_{c}") for c in PATH_COLUMNS]
+    named = reduce(lambda a, b: a & b, [~h | F.col(c).isNotNull() for h, c in zip(has, PATH_COLUMNS, strict=True)])
+    any_of = lambda flags: reduce(lambda a, b: a | b, flags)
+    deepest_first = list(zip(has, PATH_COLUMNS, strict=True))[::-1]
+    parents = [F.when(any_of(has[i + 1:]), F.when(has[i], F.col(c)).otherwise(ALL_OPTIONS)).alias(c)
+               for i, c in enumerate(PATH_COLUMNS[:-1])]
+    return grouped.where(named & any_of(has)).select(
+        F.coalesce(*[F.when(h, F.lit(names[c])) for h, c in deepest_first]).alias("nivel"), *parents,
+        F.coalesce(*[F.when(h, F.col(c)) for h, c in deepest_first]).alias("opcao"))
 
 
 def question_types_presence(star: Star) -> DataFrame:
