@@ -66,8 +66,11 @@ class PieceCodec:
             self.endings.add_word(piece, (len(piece), i))
         self.endings.make_automaton()
         self.pieceless = re.compile("([^" + "".join(re.escape(p) for p in ids if len(p) == 1) + "])")
-        # Without pieces that hold a blank after another character, words are independent.
-        self.by_word = not any(BLANK in p.lstrip(BLANK) for p in ids)
+        # Nothing merges between a letter and another character, or before a blank, if no
+        # piece holds such a pair. The parts of a text cut there are independent.
+        letters = "".join(p for p in ids if len(p) == 1 and p.isalpha()) or "a"
+        self.words_of = re.compile(f"{BLANK}*[{letters}]+|{BLANK}*[^{letters}{BLANK}]+|{BLANK}+")
+        self.by_word = all(map(self.words_of.fullmatch, ids))
         self.stable = lru_cache(1 << 20)(self._stable)
         self.words = _Words(self._part)
 
@@ -100,17 +103,17 @@ class PieceCodec:
         """Ids of a text made of known characters, in memory bounded by the longest piece."""
         stable, window = self.stable, 2 * self.longest
         # By path end since the last commit: the piece that ends there and its length.
-        last, sizes, done = [-1], [0], 0
+        last, sizes, done, found = [-1], [0], 0, -1
         for at, (size, piece) in self.endings.iter(text):
-            end = at + 1 - done
-            if end < len(last):  # its piece is known
+            if at == found:  # the piece that ends here is known
                 continue
-            left = last[end - size]
+            left = last[-size]
             if left >= 0 and not stable(left, piece):
                 continue
+            found = at
             last.append(piece)
             sizes.append(size)
-            if end >= window:
+            if at - done >= window:
                 meet = self._meeting(sizes)
                 yield from _path(last, sizes, meet)
                 del last[:meet], sizes[:meet]
@@ -146,7 +149,7 @@ class PieceCodec:
             if i:
                 ids += self._as_bytes(BLANK)
             part = part.replace(" ", BLANK)
-            ids.extend(chain.from_iterable(map(self.words.__getitem__, _WORDS.findall(part)))
+            ids.extend(chain.from_iterable(map(self.words.__getitem__, self.words_of.findall(part)))
                        if self.by_word else self._part(part))
         return np.array(ids, dtype=np.int32)
 
@@ -164,7 +167,6 @@ def _path(last: list[int], sizes: list[int], end: int) -> list[int]:
     return ids[::-1]
 
 
-_WORDS = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 _CODECS: dict[bytes, PieceCodec] = {}
 
 
