@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enquete.sources.star import Star
+from enquete.sources.star import Star, fits_broadcast
 
 
 def question_axis(star: Star) -> DataFrame:
@@ -51,6 +51,18 @@ def discipline_names(star: Star) -> DataFrame:
     return star["d_disciplina"].select("cod_disciplina", "nome_disciplina")
 
 
+def with_labels(answers: DataFrame, labels: DataFrame, key: str) -> DataFrame:
+    """Left join of ``labels`` to answers by ``key``.
+
+    Labels are broadcast when small enough, so that answers stay where they are. Else
+    answers without a key are left out of the join: they would all meet in one task.
+    """
+    if fits_broadcast(labels):
+        return answers.join(F.broadcast(labels), key, "left")
+    keyed = answers.where(F.col(key).isNotNull()).join(labels, key, "left")
+    return keyed.unionByName(answers.where(F.col(key).isNull()), allowMissingColumns=True)
+
+
 def key_multiplicity(dim: DataFrame, key: str) -> DataFrame:
     """(key, __m): how many dimension rows carry each key, for row-level fan-out."""
     return dim.groupBy(key).agg(F.count(F.lit(1)).alias("__m"))

@@ -8,16 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enquete.functions import narrow_score, strip_spaces, three_point_score, wide_score
-from enquete.operators import selections
+from enquete.operators import joins, selections
 from enquete.operators.stats import compact_answers
 from enquete.plans.sql_terms import NARROW, THREE_POINT, WIDE
 from enquete.sources import load_star
 from enquete.sources.shared import fresh_path
 from enquete.sources.star import Star
 
-# Keys of the compact answer table: every key a batch job groups or joins by.
-COMPACT_KEYS = ("sigla_lotacao", "tipo_pergunta", "id_pergunta", "cod_curso", "cod_disciplina")
-
 # Result tables of the precompute job and the batch operator producing each.
 PRECOMPUTED = {
     "axis_units": selections.axis_units,
@@ -31,14 +28,23 @@ PRECOMPUTED = {
     "score_mean_cube": selections.score_mean_cube,
 }
 
+# Reduced answer tables: their keys, and the jobs that read them. Questions are kept
+# apart from courses and disciplines, since all keys together are about as many as
+# the answers. The axis cube is alone in needing (discipline, axis), which it reduces
+# the answers to by itself.
+REDUCED = {
+    "_by_question": (("sigla_lotacao", "id_pergunta"), ("axis_units", "overall_units")),
+    "_by_place": (("sigla_lotacao", "tipo_pergunta", "cod_curso", "cod_disciplina"),
+                  ("composition_units", "unit_rankings", "histogram_units", "composition_cube",
+                   "ranking_cube", "score_mean_cube")),
+}
+
 
 def enrich_answers(star: Star) -> DataFrame:
     """Every answer with its axis, discipline, hierarchy and all answer scales.
 
     Left joins keep answers without a match (nulls); several matches give one
-    row each. Dimension joins are left to the planner: the fixed category and
-    course tables broadcast after a size check, growing ones shuffle, and
-    adaptive execution splits a hot discipline's partition.
+    row each. Answer text is shuffled only for dimensions too large to broadcast.
     """
     axis = (star["d_pergunta"].select("id_pergunta", F.col("tipo_pergunta").alias("__cat"))
             .join(star.small("d_tipo_pergunta").select(F.col("tipo_pergunta").alias("__cat"),
@@ -52,8 +58,8 @@ def enrich_answers(star: Star) -> DataFrame:
     t = strip_spaces("resposta")
     answers = star.fact.select("id_pesquisa", "id_pergunta", "resposta", "tipo_pergunta", "sigla_lotacao",
                                "cod_curso", "ano", "cod_disciplina", t.alias("__t"))
-    joined = (answers.join(axis, "id_pergunta", "left")
-              .join(disciplines.join(courses, "__curso", "left").drop("__curso"), "cod_disciplina", "left"))
+    paths = disciplines.join(courses, "__curso", "left").drop("__curso")
+    joined = joins.with_labels(joins.with_labels(answers, axis, "id_pergunta"), paths, "cod_disciplina")
     return joined.select(
         "id_pesquisa", "id_pergunta", "resposta", "tipo_pergunta", "sigla_lotacao", "cod_curso", "ano",
         "eixo", "nome_disciplina", "departamento", "modalidade", "curso_disciplina", "setor",
@@ -79,24 +85,32 @@ def answers_enriched(spark: SparkSession, root: str, output: str | None = None)
     return write_enriched(star, output or fresh_path(spark, "answers_enriched"))
 
 
+def reduce_answers(star: Star, output: str) -> dict[str, Star]:
+    """Write the ``REDUCED`` tables under ``output``; returns the star each of their jobs reads."""
+    stars = {}
+    for name, (keys, jobs) in REDUCED.items():
+        path = f"{output}/{name}"
+        compact_answers(star.fact, keys).write.parquet(path)
+        reduced = Star(star.spark, {**star.tables, "f_avaliacao": star.spark.read.parquet(path)})
+        stars |= dict.fromkeys(jobs, reduced)
+    return stars
+
+
 def precompute(star: Star, output: str) -> DataFrame:
-    """Write every batch result under ``output`` from one scan of the answers.
+    """Write every batch result under ``output`` from three scans of the answers.
 
-    The answers are first reduced to a compact statistics table keyed by unit,
-    survey type, question, course and discipline and written to the shared
-    folder (which also cuts the lineage); every result table is computed from
-    it. Returns (tabela, linhas, caminho) per written table. Fails if ``output``
+    The answers are first reduced to statistics tables (``REDUCED``), each keyed only
+    by what its jobs group by. Returns (tabela, linhas, caminho) per written table. Fails if ``output``
     already holds any of these tables: each run writes to a new folder, and
     nothing existing is replaced.
     """
     spark = star.spark
-    compact_path = f"{output.rstrip('/')}/_compact_answers"
-    compact_answers(star.fact, COMPACT_KEYS).write.parquet(compact_path)
-    compact = Star(spark, {**star.tables, "f_avaliacao": spark.read.parquet(compact_path)})
+    output = output.rstrip("/")
+    reduced = reduce_answers(star, output)
     rows = []
     for name, job in PRECOMPUTED.items():
-        path = f"{output.rstrip('/')}/{name}"
-        job(compact).write.parquet(path)
+        path = f"{output}/{name}"
+        job(reduced.get(name, star)).write.parquet(path)
         rows.append((name, path))
     parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("linhas"))
              .select(F.lit(n).alias("tabela"), "linhas", F.lit(p).alias("caminho")) for n, p in rows]

@@ -5,8 +5,7 @@ landing folder in upload order. Every job keeps its progress and state in a
 checkpoint folder, so a stopped job restarts where it left off: the file source
 remembers the files it has read, the deduplication state remembers the rows it
 has appended, and the sinks are exactly-once (the file sink's commit log, or
-complete results appended under their micro-batch number, of which readers take
-the latest).
+results appended under their micro-batch number, of which readers take the latest).
 
 The upload stream is the only job that deduplicates. Its state is keyed by
 workbook plus a SHA-256 digest of the nine contract values (length-prefixed,
@@ -97,21 +96,21 @@ def read_answer_stream(spark: SparkSession, answers_dir: str,
 RESULT_BATCH = "lote"
 
 
-def _complete_to_table(result: DataFrame, finish, table_dir: str, checkpoint_dir: str,
-                       available_now: bool) -> StreamingQuery:
-    """Run a complete-mode aggregate, appending ``finish(batch)`` to ``table_dir`` each batch.
+def _to_table(result: DataFrame, finish, table_dir: str, checkpoint_dir: str, available_now: bool,
+              mode: str = "complete") -> StreamingQuery:
+    """Run an aggregate, appending ``finish(batch)`` to ``table_dir`` each batch.
 
-    Each micro-batch appends its complete result under its batch number
-    (partition column ``lote``); nothing written before is replaced. A batch
-    replayed after a failure appends the same complete result under the same
-    number, so :func:`read_running_result` (the latest number, rows distinct)
-    is exact.
+    Each micro-batch appends its result under its batch number (partition column
+    ``lote``): all groups in mode ``complete``, changed ones in mode ``update``.
+    Nothing written before is replaced. A batch replayed after a failure appends the
+    same result under the same number, so :func:`read_running_result` (the latest
+    number, rows distinct) is exact for complete results.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         (finish(batch).withColumn(RESULT_BATCH, F.lit(batch_id).cast("long"))
          .write.mode("append").partitionBy(RESULT_BATCH).parquet(table_dir))
 
-    writer = (result.writeStream.outputMode("complete").foreachBatch(write)
+    writer = (result.writeStream.outputMode(mode).foreachBatch(write)
               .option("checkpointLocation", checkpoint_dir))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
@@ -140,7 +139,7 @@ def composition_by_unit_stream(spark: SparkSession, answers_dir: str, table_dir:
     agg = rows.groupBy("sigla_lotacao").agg(
         F.count(F.lit(1)).alias("total"), _flag(t.isin(*WIDE_POSITIVE)).alias("concordo"),
         _flag(t.isin(*NEUTRAL)).alias("neutro"), _flag(t.isin(*WIDE_NEGATIVE)).alias("discordo"))
-    return _complete_to_table(agg, lambda b: b, table_dir, checkpoint_dir, available_now)
+    return _to_table(agg, lambda b: b, table_dir, checkpoint_dir, available_now)
 
 
 def axis_scores_stream(spark: SparkSession, star: Star, answers_dir: str, table_dir: str,
@@ -158,35 +157,39 @@ def axis_scores_stream(spark: SparkSession, star: Star, answers_dir: str, table_
         return batch.select(F.col("grupo_pergunta").alias("eixo"), "soma", "pontuadas",
                             round_half_even(F.col("soma") / F.col("pontuadas")).alias("score"))
 
-    return _complete_to_table(agg, finish, table_dir, checkpoint_dir, available_now)
+    return _to_table(agg, finish, table_dir, checkpoint_dir, available_now)
 
 
 def volume_by_day_stream(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                          max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
-    """Running answer-sheet rows per UTC upload day with distinct workbooks and late rows.
+    """Running upload volume per workbook, UTC day and kind of sheet; see :func:`read_volume_by_day`.
 
-    State is one row per (workbook, day, answer-sheet flag): counts and the
-    earliest upload time. Each batch folds the complete state into days;
-    lateness is decided on per-workbook rows, so a late-arriving workbook
-    updates its own day and every day it makes late.
+    Each batch appends only the counts and earliest upload times that it changed, so
+    its work grows with the batch and not with the stream's past.
     """
     stream = read_upload_stream(spark, landing_dir, max_files_per_trigger)
-    state = (stream.withColumn("__answer", F.coalesce(is_answer_sheet(), F.lit(False)))
-             .groupBy("arquivo", utc_date("carregado_em").alias("dia"), "__answer")
+    state = (stream.groupBy("arquivo", utc_date("carregado_em").alias("dia"),
+                            F.coalesce(is_answer_sheet(), F.lit(False)).alias("de_respostas"))
              .agg(F.count(F.lit(1)).alias("n"), F.min("carregado_em").alias("primeiro")))
+    return _to_table(state, lambda b: b, table_dir, checkpoint_dir, available_now, mode="update")
 
-    def finish(batch: DataFrame) -> DataFrame:
-        firsts = (batch.groupBy("arquivo").agg(F.min("primeiro").alias("primeiro"))
-                  .withColumn("numero", workbook_number()))
-        late = late_workbooks(firsts).select("arquivo", "atrasado")
-        days = batch.where(F.col("__answer")).join(late, "arquivo")
-        return days.groupBy("dia").agg(
-            F.sum("n").cast("long").alias("linhas"), F.countDistinct("arquivo").alias("arquivos"),
-            F.coalesce(F.sum(F.when(F.col("atrasado"), F.col("n"))), F.lit(0)).cast("long")
-            .alias("atrasadas"))
-
-    return _complete_to_table(state, finish, table_dir, checkpoint_dir, available_now)
+
+def read_volume_by_day(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Answer-sheet rows per UTC upload day with distinct workbooks and late rows.
+
+    Counts only grow and earliest times only fall, so a group's latest state is its
+    largest count and smallest time. Lateness is decided here, as a workbook that
+    arrives late can make days long past late.
+    """
+    state = (spark.read.parquet(table_dir).groupBy("arquivo", "dia", "de_respostas")
+             .agg(F.max("n").alias("n"), F.min("primeiro").alias("primeiro")))
+    firsts = (state.groupBy("arquivo").agg(F.min("primeiro").alias("primeiro"))
+              .withColumn("numero", workbook_number()))
+    late = late_workbooks(firsts).select("arquivo", "atrasado")
+    return state.where("de_respostas").join(late, "arquivo").groupBy("dia").agg(
+        F.sum("n").cast("long").alias("linhas"), F.countDistinct("arquivo").alias("arquivos"),
+        F.coalesce(F.sum(F.when(F.col("atrasado"), F.col("n"))), F.lit(0)).cast("long").alias("atrasadas"))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -65,8 +66,26 @@ def test_axis_stream(spark, landing_runs):
 
 def test_volume_by_day_stream(spark, landing_runs):
     root, run = landing_runs
-    out = run(lambda land, table, ck: uploads.volume_by_day_stream(spark, land, table, ck, 1))
-    assert_same(out, root, uploads.STREAM_UPLOAD_VOLUME_BY_DAY_SQL)
+    leftovers = []
+
+    def start(land, table, ck):
+        leftovers.append(_checkpoints(spark))
+        return uploads.volume_by_day_stream(spark, land, table, ck, 1)
+
+    def read(spark, table):
+        assert _checkpoints(spark) == leftovers[0]
+        written = spark.read.parquet(table)
+        last = written.agg(F.max(uploads.RESULT_BATCH)).first()[0]
+        # Each micro-batch writes only the groups it changed.
+        groups = written.select("arquivo", "dia", "de_respostas").distinct().count()
+        assert written.where(F.col(uploads.RESULT_BATCH) == last).count() < groups
+        return uploads.read_volume_by_day(spark, table)
+
+    assert_same(run(start, read=read), root, uploads.STREAM_UPLOAD_VOLUME_BY_DAY_SQL)
+
+
+def _checkpoints(spark) -> list[str]:
+    return sorted(glob.glob(os.path.join(spark.conf.get("spark.checkpoint.dir"), "*", "*")))
 
 
 def test_running_result_is_the_latest_batch_once(spark):
