@@ -5,7 +5,7 @@ import re
 
 from enquete.llm.credentials import PARTS, find_credentials
 from enquete.llm.leaks import drop_leaked, find_leaks
-from enquete.llm.licences import find_licences
+from enquete.llm.licences import NOTICES, find_licences
 from enquete.llm.url_lists import judge_captures
 
 ITEM = "If Alice has 12 apples and walks 5 km to the old market with Alice and 12 friends, how many apples are left?"
@@ -57,6 +57,14 @@ def test_licence_phrases_and_notices(spark):
     assert all(not found[i]["places"] and not found[i]["notices"] for i in (1, 4, 5, 6, 7))
 
 
+def test_every_notice_of_a_text_with_many_is_found(spark):
+    wording = {label: text for label, _, text in NOTICES}
+    several = ["mit", "bsd", "mpl-2.0", "apache-2.0"]
+    texts = ["\n\n".join(wording[label] for label in several)] + [wording["mit"]] * 5
+    found = {r["doc_id"]: r["notices"] for r in find_licences(docs_of(spark, texts)).collect()}
+    assert found[0] == sorted(several) and found[5] == ["mit"]
+
+
 def test_the_entry_of_the_fetch_time_decides(spark):
     day = lambda n: datetime.datetime(2025, 1, n)
     entries = spark.createDataFrame([
