@@ -73,19 +73,22 @@ def credential_parts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def link_parts(found: DataFrame, parts: tuple[Part, ...] = PARTS, scope_chars: int = 400) -> DataFrame:
     """The sure parts, and the weak ones whose complements lie within ``scope_chars``.
 
-    An interval join: each weak part meets the parts of its own stretch of text and
-    the two beside it. A stretch is ``scope_chars`` long, which bounds the parts in it.
+    An interval join: the text is cut into stretches of ``scope_chars``. Parts are filed
+    under every stretch they reach into, and each weak part meets those of all stretches
+    from ``scope_chars`` before its start to ``scope_chars`` after its end.
     """
     def looked_up(values) -> Column:
         return F.element_at(F.array(*[F.lit(v) for v in values]), F.col("rank") + 1)
 
-    stretch = F.floor(F.col("start") / scope_chars)
+    def stretches(first: Column, last: Column) -> Column:
+        return F.explode(F.sequence(F.floor(first / scope_chars), F.floor(last / scope_chars)))
+
     sure = found.where(~looked_up([bool(p.needs) for p in parts]))
     weak = found.where(looked_up([bool(p.needs) for p in parts]))
-    near = found.select(F.col("doc_id").alias("near_doc"), stretch.alias("near_stretch"),
+    near = found.select(F.col("doc_id").alias("near_doc"), stretches(F.col("start"), F.col("end")).alias("near_stretch"),
                         F.col("start").alias("near_start"), F.col("end").alias("near_end"),
                         looked_up([p.role for p in parts]).alias("near_role"))
-    probes = weak.withColumn("stretch", F.explode(F.array(stretch - 1, stretch, stretch + 1)))
+    probes = weak.withColumn("stretch", stretches(F.col("start") - scope_chars, F.col("end") + scope_chars))
     met = probes.join(near, (F.col("doc_id") == F.col("near_doc")) & (F.col("stretch") == F.col("near_stretch"))
                       & (F.col("near_start") - F.col("end") <= scope_chars)
                       & (F.col("start") - F.col("near_end") <= scope_chars))

@@ -46,6 +46,18 @@ def test_sure_credentials_stand_alone_and_weak_ones_need_company(spark):
     assert (found[8], found[9], found[10]) == ([("hex", 0, 30)], [], [])
 
 
+def test_company_is_measured_from_the_ends_of_long_parts(spark):
+    """All keys are made up."""
+    endpoint, secret, user = "https://" + "h" * 52, "secret: abc123", "user: maria"
+    signed = "https://db.example.org/" + "s" * 1500
+    texts = [" " * before + f"{endpoint} {user} {'.' * 346} {secret}" for before in (10, 390)]
+    texts += [f"{user} {signed} {secret}", f"{'d' * 1300} {user}", f"{user} {'d' * 1300}", f"{'d' * 1300} {'.' * 400} {user}"]
+    found = {i: [k for k, *_ in parts] for i, parts in spans(spark, texts).items()}
+    assert found[0] == found[1] == ["endpoint", "user", "assign"]
+    assert found[2] == ["endpoint", "assign"]
+    assert (found[3], found[4], found[5]) == (["hex", "user"], ["user", "hex"], ["hex"])
+
+
 def test_licence_phrases_and_notices(spark):
     texts = ["Licensed under the Apache License, Version 2.0.", "license. apache", "GENERAL public-license; cc-by and CC BY",
              "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "rights reserved",
