@@ -58,8 +58,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     when ``min_words`` words in a row agree and its slots are consistent: each value of
     the item stands for one value in the document throughout.
 
-    Items of fewer than ``min_words`` words are never reported, as they may stand in
-    any text by chance. Null texts hold nothing. Repeated rows give one pair.
+    Items of ``window`` to ``min_words`` - 1 words are reported when all their words
+    agree. They may share a single window with a document, so if there are any, documents
+    look all their windows up. Shorter items are never reported, as they may stand in any
+    text by chance. Null texts hold nothing. Repeated rows give one pair.
 
     Returns doc_id, item_id, n_words of the item found, their share of the item and
     changed_slots, the number of values that differ.
@@ -71,7 +73,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                     .select("item_id", "window", F.col("at").alias("item_at"))
                     .join(items.withColumnRenamed("words", "item_words"), "item_id"))
     texts = docs.select(F.col(id_col).alias("doc_id"), template_words(whole(text_col)).alias("words"))
-    hits = _windows(texts, "doc_id", window, step, step).join(bounded_broadcast(item_windows, 1_000_000), "window")
+    some_short = not items.where(F.size("words").between(window, min_words - 1)).isEmpty()
+    hits = (_windows(texts, "doc_id", window, 1 if some_short else step, step)
+            .join(bounded_broadcast(item_windows, 1_000_000), "window")
+            .where((F.size("item_words") < min_words) | ((F.col("at") - 1) % step == 0)))
 
     # Each word of the document beside the item's word at the same place.
     first = F.col("item_at") - F.least(F.col("at") - 1, F.lit(step))
@@ -85,7 +90,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         F.greatest(a["best"], F.when(agree(s), a["run"] + 1).otherwise(0)).alias("best")))["best"]
     offset = (F.col("at") - F.col("item_at")).alias("offset")
     placed = (hits.select("doc_id", "item_id", offset, F.size("item_words").alias("size"), sides.alias("sides"))
-              .where(longest >= min_words)
+              .where(longest >= F.least(F.lit(min_words), "size"))
               .select("doc_id", "item_id", "offset", "size", F.explode(F.filter("sides", agree)).alias("s"))
               .select("doc_id", "item_id", "offset", "size", "s.*"))
     is_slot = _form(F.col("item")).startswith("<")

@@ -26,6 +26,17 @@ def test_leaks_with_changed_values(spark):
     assert find_leaks(docs.where("false"), items).count() == find_leaks(docs, items.where("false")).count() == 0
 
 
+def leaked(spark, item, texts):
+    items = spark.createDataFrame([(9, item)], "item_id long, text string")
+    return {r["doc_id"]: (r["n_words"], r["changed_slots"]) for r in find_leaks(docs_of(spark, texts), items).collect()}
+
+
+def test_short_items_are_found_whole(spark):
+    item = "which river flows through the capital of france"
+    texts = ["word " * before + item + " then more" for before in range(6)] + [item.replace("river", "road"), item]
+    assert leaked(spark, item, texts) == {i: (8, 0) for i in (0, 1, 2, 3, 4, 5, 7)}
+
+
 def spans(spark, texts):
     kinds = [p.kind for p in PARTS]
     return {r["doc_id"]: [(kinds[s["rank"]], s["start"], s["end"]) for s in r["spans"]]
