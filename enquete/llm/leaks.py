@@ -14,11 +14,13 @@ UNITS = ("km", "kilometer", "kilometers", "kilometre", "kilometres", "m", "meter
          "litres", "ml", "gallon", "gallons", "second", "seconds", "minute", "minutes", "hour", "hours", "day",
          "days", "week", "weeks", "month", "months", "year", "years", "dollar", "dollars", "euro", "euros",
          "cent", "cents", "percent")
-# Numbers and names (capitalised words inside a sentence) get a mark in front.
+# Numbers and names (capitalised words inside a sentence) get a mark in front. So do the
+# later parts of numbers with points or commas, which then don't separate words.
 MARK = "\u0001"
-NUMBER_OR_NAME = r"[\p{Lu}0-9](?:(?<=[\p{Ll},;] .)(?<!\d)\p{Ll}+|(?<=\d)(?<![\p{L}\d]\d)\d*)"
+NUMBER_OR_NAME = (r"[\p{Lu}0-9.,](?:(?<=[\p{Ll},;] \p{Lu})\p{Ll}+|(?<=\d)(?<![\p{L}\d]\d)\d*"
+                  r"|(?<=\d[.,])(?<!\p{L}\d{1,30}[.,])\d+)")
 # Control characters, ASCII and Latin-1 punctuation, and general punctuation separate words.
-BETWEEN_WORDS = r"[\x02-\x2F\x3A-\x40\x5B-\x60\x7B-\xA9\xAB-\xB4\xB6-\xB9\xBB-\xBF\u2000-\u206F]+"
+BETWEEN_WORDS = r"(?<!\x01)[\x02-\x2F\x3A-\x40\x5B-\x60\x7B-\xA9\xAB-\xB4\xB6-\xB9\xBB-\xBF\u2000-\u206F]+"
 
 
 def template_words(text: Column) -> Column:
@@ -26,9 +28,14 @@ def template_words(text: Column) -> Column:
     return F.split(F.regexp_replace(text, NUMBER_OR_NAME, f"{MARK}$0"), BETWEEN_WORDS)
 
 
+def _bare(word: Column) -> Column:
+    """The word in lower case, without marks."""
+    return F.lower(F.translate(word, MARK, ""))
+
+
 def _form(word: Column) -> Column:
     """The word in lower case, or the type of the slot it fills."""
-    folded = F.lower(word)
+    folded = _bare(word)
     return (F.when(word.startswith(MARK), F.when(F.substring(word, 2, 1).between("0", "9"), "<number>")
                    .otherwise("<name>"))
             .when(folded.isin(*UNITS), "<unit>").otherwise(folded))
@@ -82,8 +89,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     first = F.col("item_at") - F.least(F.col("at") - 1, F.lit(step))
     sides = F.transform("words", lambda w, k: F.struct(
         w.alias("doc"), F.get("item_words", first + k - 1).alias("item"), (first + k).alias("place")))
-    bare = lambda w: F.lower(F.ltrim(w, F.lit(MARK)))
-    agree = lambda s: F.coalesce((_form(s["doc"]) == _form(s["item"])) | (bare(s["doc"]) == bare(s["item"])),
+    agree = lambda s: F.coalesce((_form(s["doc"]) == _form(s["item"])) | (_bare(s["doc"]) == _bare(s["item"])),
                                  F.lit(False))
     longest = F.aggregate("sides", F.struct(F.lit(0).alias("run"), F.lit(0).alias("best")), lambda a, s: F.struct(
         F.when(agree(s), a["run"] + 1).otherwise(0).alias("run"),
@@ -94,7 +100,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
               .select("doc_id", "item_id", "offset", "size", F.explode(F.filter("sides", agree)).alias("s"))
               .select("doc_id", "item_id", "offset", "size", "s.*"))
     is_slot = _form(F.col("item")).startswith("<")
-    values = F.collect_set(F.when(is_slot, F.struct(bare(F.col("item")).alias("item"), bare(F.col("doc")).alias("doc"))))
+    values = F.collect_set(F.when(is_slot, F.struct(_bare(F.col("item")).alias("item"), _bare(F.col("doc")).alias("doc"))))
     found = placed.groupBy("doc_id", "item_id", "offset", "size").agg(
         F.count_distinct("place").alias("n_words"), values.alias("slots"))
     consistent = F.size("slots") == F.size(F.array_distinct("slots.item"))

@@ -37,6 +37,12 @@ def test_short_items_are_found_whole(spark):
     assert leaked(spark, item, texts) == {i: (8, 0) for i in (0, 1, 2, 3, 4, 5, 7)}
 
 
+def test_a_number_with_points_or_commas_is_one_value(spark):
+    item = "the farmer sells about 900 boxes of fresh fruit and then buys 3 more old carts"
+    texts = [item.replace("900", n) for n in ("1,200", "3.5", "1,250,000.75", "17")]
+    assert leaked(spark, item, texts) == {i: (len(item.split()), 1) for i in range(4)}
+
+
 def spans(spark, texts):
     kinds = [p.kind for p in PARTS]
     return {r["doc_id"]: [(kinds[s["rank"]], s["start"], s["end"]) for s in r["spans"]]
