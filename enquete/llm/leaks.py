@@ -62,8 +62,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     among those of the items. Documents look up every (``min_words`` - ``window``)-th
     window and items hold all of theirs, so every shared run of ``min_words`` words is
     met. The words around a hit are then compared with the item's. A pair is reported
-    when ``min_words`` words in a row agree and its slots are consistent: each value of
-    the item stands for one value in the document throughout.
+    when ``min_words`` words in a row agree and either are the same but for case, or its
+    slots are consistent: each value of the item stands for one value in the document
+    throughout.
 
     Items of ``window`` to ``min_words`` - 1 words are reported when all their words
     agree. They may share a single window with a document, so if there are any, documents
@@ -89,23 +90,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     first = F.col("item_at") - F.least(F.col("at") - 1, F.lit(step))
     sides = F.transform("words", lambda w, k: F.struct(
         w.alias("doc"), F.get("item_words", first + k - 1).alias("item"), (first + k).alias("place")))
-    agree = lambda s: F.coalesce((_form(s["doc"]) == _form(s["item"])) | (_bare(s["doc"]) == _bare(s["item"])),
-                                 F.lit(False))
-    longest = F.aggregate("sides", F.struct(F.lit(0).alias("run"), F.lit(0).alias("best")), lambda a, s: F.struct(
-        F.when(agree(s), a["run"] + 1).otherwise(0).alias("run"),
-        F.greatest(a["best"], F.when(agree(s), a["run"] + 1).otherwise(0)).alias("best")))["best"]
+    same = lambda s: F.coalesce(_bare(s["doc"]) == _bare(s["item"]), F.lit(False))
+    agree = lambda s: same(s) | F.coalesce(_form(s["doc"]) == _form(s["item"]), F.lit(False))
+    longest = lambda test: F.aggregate(
+        "sides", F.struct(F.lit(0).alias("run"), F.lit(0).alias("best")), lambda a, s: F.struct(
+            F.when(test(s), a["run"] + 1).otherwise(0).alias("run"),
+            F.greatest(a["best"], F.when(test(s), a["run"] + 1).otherwise(0)).alias("best")))["best"]
+    enough = F.least(F.lit(min_words), "size")
     offset = (F.col("at") - F.col("item_at")).alias("offset")
     placed = (hits.select("doc_id", "item_id", offset, F.size("item_words").alias("size"), sides.alias("sides"))
-              .where(longest >= F.least(F.lit(min_words), "size"))
-              .select("doc_id", "item_id", "offset", "size", F.explode(F.filter("sides", agree)).alias("s"))
-              .select("doc_id", "item_id", "offset", "size", "s.*"))
+              .where(longest(agree) >= enough)
+              .select("doc_id", "item_id", "offset", "size", (longest(same) >= enough).alias("literal"),
+                      F.explode(F.filter("sides", agree)).alias("s"))
+              .select("doc_id", "item_id", "offset", "size", "literal", "s.*"))
     is_slot = _form(F.col("item")).startswith("<")
     values = F.collect_set(F.when(is_slot, F.struct(_bare(F.col("item")).alias("item"), _bare(F.col("doc")).alias("doc"))))
     found = placed.groupBy("doc_id", "item_id", "offset", "size").agg(
-        F.count_distinct("place").alias("n_words"), values.alias("slots"))
+        F.count_distinct("place").alias("n_words"), values.alias("slots"), F.max("literal").alias("literal"))
     consistent = F.size("slots") == F.size(F.array_distinct("slots.item"))
     changed = F.size(F.filter("slots", lambda s: s["item"] != s["doc"]))
-    return (found.where(consistent).groupBy("doc_id", "item_id")
+    return (found.where(consistent | F.col("literal")).groupBy("doc_id", "item_id")
             .agg(F.max(F.struct("n_words", (F.col("n_words") / F.col("size")).alias("share"),
                                 changed.alias("changed_slots"))).alias("best"))
             .select("doc_id", "item_id", "best.*"))

@@ -43,6 +43,12 @@ def test_a_number_with_points_or_commas_is_one_value(spark):
     assert leaked(spark, item, texts) == {i: (len(item.split()), 1) for i in range(4)}
 
 
+def test_a_literal_run_counts_beside_inconsistent_values(spark):
+    item = ("there are 3 boats near the long wooden pier and every one of them carries fresh fish to the town "
+            "where 3 cooks wait")
+    assert leaked(spark, item, [item.replace("3 cooks", "4 cooks")]) == {0: (len(item.split()), 1)}
+
+
 def spans(spark, texts):
     kinds = [p.kind for p in PARTS]
     return {r["doc_id"]: [(kinds[s["rank"]], s["start"], s["end"]) for s in r["spans"]]
