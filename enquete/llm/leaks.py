@@ -23,9 +23,14 @@ NUMBER_OR_NAME = (r"[\p{Lu}0-9.,](?:(?<=[\p{Ll},;] \p{Lu})\p{Ll}+|(?<=\d)(?<![\p
 BETWEEN_WORDS = r"(?<!\x01)[\x02-\x2F\x3A-\x40\x5B-\x60\x7B-\xA9\xAB-\xB4\xB6-\xB9\xBB-\xBF\u2000-\u206F]+"
 
 
+# White space other than one blank, as in texts with other line breaks.
+_SPACE = r"\s\x85\xA0\u2000-\u200B\u2028\u2029\u202F\u205F"
+WIDE_SPACE = rf"(?:[{_SPACE}&&[^\x20]]|\x20(?=[{_SPACE}]))[{_SPACE}]*"
+
+
 def template_words(text: Column) -> Column:
     """Words of a text; numbers and names carry a mark."""
-    return F.split(F.regexp_replace(text, NUMBER_OR_NAME, f"{MARK}$0"), BETWEEN_WORDS)
+    return F.split(F.regexp_replace(F.regexp_replace(text, WIDE_SPACE, " "), NUMBER_OR_NAME, f"{MARK}$0"), BETWEEN_WORDS)
 
 
 def _bare(word: Column) -> Column:
@@ -33,24 +38,32 @@ def _bare(word: Column) -> Column:
     return F.lower(F.translate(word, MARK, ""))
 
 
-def _form(word: Column) -> Column:
-    """The word in lower case, or the type of the slot it fills."""
+def _caseless_form(word: Column) -> Column:
+    """The word in lower case, or the type of the slot it fills if that shows without capitals."""
     folded = _bare(word)
-    return (F.when(word.startswith(MARK), F.when(F.substring(word, 2, 1).between("0", "9"), "<number>")
-                   .otherwise("<name>"))
+    return (F.when(word.startswith(MARK) & F.substring(word, 2, 1).between("0", "9"), "<number>")
             .when(folded.isin(*UNITS), "<unit>").otherwise(folded))
 
 
+def _form(word: Column, caseless: Column | None = None) -> Column:
+    """The word in lower case, or the type of the slot it fills."""
+    name = word.startswith(MARK) & ~F.substring(word, 2, 1).between("0", "9")
+    return F.when(name, "<name>").otherwise(_caseless_form(word) if caseless is None else caseless)
+
+
 def _windows(texts: DataFrame, id_col: str, n: int, step: int, around: int) -> DataFrame:
     """Every ``step``-th run of ``n`` template words: its hash, its place, and its words
-    and forms with ``around`` more on either side."""
-    forms = texts.select(id_col, "words", F.transform("words", _form).alias("forms"))
+    with ``around`` more on either side. Runs with names have a second row, with the hash
+    that they have when names are read as plain words."""
+    forms = (texts.select(id_col, "words", F.transform("words", _caseless_form).alias("caseless"))
+             .select("*", F.zip_with("words", "caseless", _form).alias("forms")))
     starts = F.when(F.size("forms") >= n, F.sequence(F.lit(1), F.size("forms") - n + 1, F.lit(step)))
     first = lambda i: F.greatest(i - around, F.lit(1))
     part = lambda c, i: F.slice(c, first(i), i + n + around - first(i))
     return forms.select(id_col, F.explode(F.transform(starts, lambda i: F.struct(
-        F.xxhash64(F.slice("forms", i, n)).alias("window"), i.alias("at"), part("words", i).alias("words")
-    ))).alias("w")).select(id_col, "w.*")
+        F.array_distinct(F.array(F.xxhash64(F.slice("forms", i, n)), F.xxhash64(F.slice("caseless", i, n)))).alias("hashes"),
+        i.alias("at"), part("words", i).alias("words")
+    ))).alias("w")).select(id_col, F.explode("w.hashes").alias("window"), "w.at", "w.words")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -60,8 +73,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     Texts become templates. Windows of ``window`` template words are looked up by hash
     among those of the items. Documents look up every (``min_words`` - ``window``)-th
-    window and items hold all of theirs, so every shared run of ``min_words`` words is
-    met. The words around a hit are then compared with the item's. A pair is reported
+    window and items hold all of theirs, both with names as slots and with names as plain
+    words. So every run of ``min_words`` words is met that is shared in one of these
+    readings, and with it every literal copy, whatever its case and line breaks. The
+    words around a hit are then compared with the item's. A pair is reported
     when ``min_words`` words in a row agree and either are the same but for case, or its
     slots are consistent: each value of the item stands for one value in the document
     throughout.

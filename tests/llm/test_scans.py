@@ -49,6 +49,14 @@ def test_a_literal_run_counts_beside_inconsistent_values(spark):
     assert leaked(spark, item, [item.replace("3 cooks", "4 cooks")]) == {0: (len(item.split()), 1)}
 
 
+def test_copies_in_other_case_and_with_other_line_breaks_are_found(spark):
+    item = "when Ana met Boris and Clara near Delft they gave Emil and Frida some bread"
+    texts = ["x " * before + copy for before in range(5) for copy in (item.lower(), item.upper(), item.title())]
+    texts += ["x " * before + item.replace(" ", "\n  ").replace("Ana", "Olga").replace("Emil", "Hugo") for before in range(5)]
+    found = leaked(spark, item, texts)
+    assert [found.get(i, (0, 0))[1] for i in range(20)] == [0] * 15 + [2] * 5 and len(found) == 20
+
+
 def spans(spark, texts):
     kinds = [p.kind for p in PARTS]
     return {r["doc_id"]: [(kinds[s["rank"]], s["start"], s["end"]) for s in r["spans"]]
