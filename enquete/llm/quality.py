@@ -39,11 +39,18 @@ LABELLERS = (
     ("repeats", 0.2, 0.05),         # words equal to the one before
     ("capitals", 0.5, 0.2),         # upper-case letters, of ASCII letters
     ("lone signs", 0.08, 0.02),     # words without letter or digit
-    ("few words", 0.8, 0.6),        # words of the first 200 that came before
+    ("few words", 0.8, 0.6),        # words that came before in their block, in the worst block
     ("controls", 0.01, 0.001),      # control characters
 )
 # Added to every total, so that a few characters or words can't look bad.
 CHARS, WORDS = 40, 10
+# Words in a block. Long texts repeat more words than short ones, blocks don't.
+BLOCK = 200
+# Steps of a sixteenth that a measure is told by; the last one is open. They reach past all bounds above.
+STEPS = 14
+# A bad vote makes a text at least e ** SURE times less likely to be good, as good texts hardly
+# ever reach the bad bounds. Else a fault that only one labeller sees would pass for good.
+SURE = 7
 
 
 def measures(text: str, patterns: bool = True) -> tuple[np.ndarray, np.ndarray | None]:
@@ -59,17 +66,18 @@ def measures(text: str, patterns: bool = True) -> tuple[np.ndarray, np.ndarray |
     runs = kinds[np.flatnonzero(np.diff(kinds, prepend=255))]
     spaced = np.concatenate([[1], runs, [1]])
     alone = (spaced[1:-1] >= 6) & (spaced[:-2] <= 2) & (spaced[2:] <= 2)
-    head = words[:200]
+    blocks = (words[i:i + BLOCK] for i in range(0, len(words), BLOCK))
+    few_words = max(((len(b) - len(set(b))) / (len(b) + WORDS) for b in blocks), default=0.0)
     values = np.array([
         many[7] / n_chars, len(np.unique(word_no[kinds == 7])) / n_words, many[5:].sum() / (many[3:].sum() + CHARS),
         many[6] / n_chars, repeats / n_words, many[4] / (many[3] + many[4] + CHARS), alone.sum() / n_words,
-        (len(head) - len(set(head))) / (len(head) + WORDS), many[0] / n_chars])
+        few_words, many[0] / n_chars])
     if not patterns:
         return values, None
     seen = hashed_ngrams(runs, (1, 2, 3, 4), BUCKETS - 128).astype(np.float32) / (len(runs) + WORDS)
-    # The measures themselves, each in one of eight steps.
+    # The measures themselves, each in one of its steps.
     steps = np.zeros(128, dtype=np.float32)
-    steps[np.arange(len(values)) * 8 + np.minimum(values * 16, 7).astype(int)] = 1
+    steps[np.arange(len(values)) * STEPS + np.minimum(values * 16, STEPS - 1).astype(int)] = 1
     return values, np.append(seen, steps)
 
 
@@ -96,7 +104,8 @@ def weigh_votes(patterns: dict[str, int], rounds: int = 50) -> dict[str, float]:
                 on = labeller == vote
                 in_good = ((n * good)[on].sum() + 1) / ((n * good).sum() + 3)
                 in_bad = ((n * (1 - good))[on].sum() + 1) / ((n * (1 - good)).sum() + 3)
-                odds[on] += np.log(in_good / in_bad)
+                evidence = np.log(in_good / in_bad)
+                odds[on] += min(evidence, -SURE) if vote == BAD else evidence
         good = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return dict(zip(patterns, good.tolist(), strict=True))
 

@@ -46,6 +46,21 @@ def test_quality_agrees_with_labels_it_never_saw(spark, docs):
     assert quality.fit(docs.where("false")).bias == 0
 
 
+def test_texts_that_start_well_and_then_loop_are_poor(spark, docs):
+    """The looping texts are made up from good ones."""
+    labels = spark.read.parquet(os.path.join(data_root("sf0.01"), "labels.parquet"))
+    good = docs.join(labels.where("quality = 1"), "doc_id").where("size(split(text, ' ')) > 250").orderBy("doc_id").limit(20)
+    starts = [r["text"] for r in good.collect()]
+    loops = [t + " " + " ".join(t.split()[:12] * 100) for t in starts]
+    few_words = [name for name, *_ in quality.LABELLERS].index("few words")
+    vote = lambda text: int(quality.votes(quality.measures(text)[0])[few_words])
+    assert {vote(t) for t in starts} == {quality.GOOD} and {vote(t) for t in loops} == {quality.BAD}
+    looping = spark.createDataFrame([(10**9 + i, t) for i, t in enumerate(loops)], "doc_id long, text string")
+    model = quality.fit(docs.select("doc_id", "text").union(looping))
+    assert quality.rate(looping, model).where("kept").count() == 0
+    assert quality.rate(good, model).where("kept").count() == len(starts) == 20
+
+
 def test_models_are_fitted_to_rows_without_id_and_with_one_id(spark, docs):
     for doc_id in ("null", "7"):
         same = docs.limit(300).withColumn("doc_id", F.expr(f"cast({doc_id} as long)"))
