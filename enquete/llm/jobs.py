@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enquete.llm import (
-    credentials, exact_copies, language, leaks, licences, pieces, quality, repeated_passages, simhash,
+    credentials, exact_copies, id_files, language, leaks, licences, pieces, quality, repeated_passages, simhash,
 )
+from enquete.sources.shared import fresh_path
 from enquete.sources.star import table_path
 
 
@@ -79,9 +80,28 @@ def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def _vocabulary(name: str, path: str | None) -> bytes:
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], name)).read_bytes()
+
+
 def piece_model(path: str | None = None) -> bytes:
     """Content of a SentencePiece model file, by default the one in $TOKENIZER_DIR."""
-    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).read_bytes()
+    return _vocabulary("piece_bpe_32k.model", path)
+
+
+def byte_tokenizer(path: str | None = None) -> bytes:
+    """Content of a byte-level tokenizer file, by default the one in $TOKENIZER_DIR."""
+    return _vocabulary("byte_bpe_50k.json", path)
+
+
+def training_id_files(spark: SparkSession, root: str, output: str | None = None, end_id: int = 2) -> DataFrame:
+    """Write the ids of every document to binary files at ``output``; what the files hold for each.
+
+    Without ``output`` they go to a new folder under the shared folder.
+    """
+    output = output or fresh_path(spark, "ids")
+    id_files.write_ids(_table(spark, root, "documents"), output, byte_tokenizer(), end_id)
+    return id_files.checksums(spark, output)
 
 
 def text_pieces(spark: SparkSession, root: str) -> DataFrame:
