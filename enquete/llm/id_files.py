@@ -12,6 +12,7 @@ import re
 import sys
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain, filterfalse
 from types import ModuleType
 
 import numpy as np
@@ -42,35 +43,50 @@ def once_per_worker(name: str, make: Callable[[], object]) -> object:
     return kept[name]
 
 
-class WordEncoder(dict):
+class WordEncoder:
     """Ids of texts by a byte-level tokenizer, as little-endian 32-bit numbers.
 
-    Such a tokenizer never joins a blank to what stands before it. So a text is cut
-    before blanks that follow other characters, every part is encoded by itself, and
-    parts seen before are looked up. At ``most`` parts all are forgotten.
+    Such a tokenizer never joins a blank to what stands before it. So texts are cut
+    before blanks that follow other characters. Parts not met before are encoded
+    together, each by itself, and looked up from then on. At ``most`` parts all are
+    forgotten; long ones are forgotten at once.
     """
 
     def __init__(self, tokenizer: bytes, most: int = 1 << 20) -> None:
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer, self.most = Tokenizer.from_buffer(tokenizer), most
         self.tokenizer.encode_special_tokens = True  # their names in a text are text
-
-    def __missing__(self, part: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(part) <= 64:
-            if len(self) >= self.most:
-                self.clear()
-            self[part] = ids
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, parts: list[str]) -> None:
+        found = self.tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found.ids, dtype="<u4").tobytes()
+        sizes = np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(parts))
+        ends = (4 * np.cumsum(sizes)).tolist()
+        self.known.update((part, ids[a:b]) for part, a, b in zip(parts, [0, *ends], ends))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        cut = [CUTS.split(t) if CUT in t or UNCUT.search(t) else t.replace(" ", CUT + " ").split(CUT) for t in texts]
+        if len(self.known) >= self.most:
+            self.known.clear()
+        if new := list(dict.fromkeys(filterfalse(self.known.__contains__, chain.from_iterable(cut)))):
+            self._learn(new)
+        ids = [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
+        for part in new:
+            if len(part) > 64:
+                del self.known[part]
         return ids
 
-    def encode(self, text: str) -> bytes:
-        parts = (CUTS.split(text) if CUT in text or UNCUT.search(text) else text.replace(" ", CUT + " ").split(CUT))
-        return b"".join(map(self.__getitem__, parts))
+
+def _encoded(batches: Iterator[pd.DataFrame], words: WordEncoder, most: int = 200) -> Iterator[tuple[object, bytes]]:
+    for rows in batches:
+        for at in range(0, len(rows), most):
+            part = rows.iloc[at:at + most]
+            yield from zip(part["doc_id"].array, words.encode(part["text"].tolist()), strict=True)
 
 
-def _frames(batches: Iterator[pd.DataFrame], encode: Callable[[str], bytes], end: bytes) -> Iterator[pd.DataFrame]:
+def _frames(texts: Iterator[tuple[object, bytes]], end: bytes) -> Iterator[pd.DataFrame]:
     """Frames of a task's texts in the order they come."""
     part, frame, start = TaskContext.get().partitionId(), 0, 0
     held: list[bytes] = []
@@ -84,22 +100,21 @@ def _frames(batches: Iterator[pd.DataFrame], encode: Callable[[str], bytes], end
                              "starts": [list(starts)], "sizes": [list(sizes)], "after": [list(after)],
                              "data": [encode_frame(data)]})
 
-    for rows in batches:
-        for doc, text in zip(rows["doc_id"].array, rows["text"], strict=True):
-            ids = encode(text) + end
-            at = 0
-            while at < len(ids):
-                piece = ids[at:at + room]
-                at += len(piece)
-                held.append(piece)
-                docs.append((None if pd.isna(doc) else doc, start, len(piece) // 4, (len(ids) - at) // 4))
-                room -= len(piece)
-                if not room or len(docs) == FRAME_DOCS:
-                    yield packed()
-                    held.clear()
-                    docs.clear()
-                    frame, room = frame + 1, 4 * FRAME_IDS
-            start += len(ids) // 4
+    for doc, ids in texts:
+        ids += end
+        at = 0
+        while at < len(ids):
+            piece = ids[at:at + room]
+            at += len(piece)
+            held.append(piece)
+            docs.append((None if pd.isna(doc) else doc, start, len(piece) // 4, (len(ids) - at) // 4))
+            room -= len(piece)
+            if not room or len(docs) == FRAME_DOCS:
+                yield packed()
+                held.clear()
+                docs.clear()
+                frame, room = frame + 1, 4 * FRAME_IDS
+        start += len(ids) // 4
     if docs:
         yield packed()
 
@@ -119,7 +134,7 @@ def write_ids(docs: DataFrame, path: str, tokenizer: bytes, end_id: int, id_col:
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = once_per_worker(f"words {zlib.crc32(tokenizer)}", lambda: WordEncoder(tokenizer))
-        return _frames(batches, words.encode, end)
+        return _frames(_encoded(batches, words), end)
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     frames = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(

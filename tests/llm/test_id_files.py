@@ -59,8 +59,9 @@ def test_parts_encode_as_the_whole_text(spark):
     whole = Tokenizer.from_buffer(jobs.byte_tokenizer())
     whole.encode_special_tokens = True
     given = [r["text"] for r in spark.read.parquet(os.path.join(data_root("odd"), "documents.parquet")).collect() if r["text"]]
-    for text in texts() + given:
-        assert np.frombuffer(words.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+    for some in (texts(), given, texts()[:30]):
+        for text, ids in zip(some, words.encode(some), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
 
 
 def test_checksum_of_parts():
