@@ -11,16 +11,11 @@ from enquete.plans.sql_terms import (
     NARROW, NEGATIVE, NEUTRAL_CLASS, POSITIVE, THREE_POINT, TRIMMED, WIDE, in_list,
 )
 from enquete.sources import load_star
-from enquete.sources.landing import landing_path, read_landing
+from enquete.sources.landing import landing_path, read_landing, readable_volume
 
 ORPHAN_TABLES = ("f_avaliacao", "d_curso", "d_disciplina", "d_pergunta")
 
 
-def _landing_for_counts(spark, root):
-    """Upload rows for volume counts: damaged upload files are skipped, not fatal."""
-    return read_landing(spark, landing_path(root))
-
-
 def answer_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct answer text with its score or class on each answer scale."""
     return audit.answer_scales(load_star(spark, root, ("f_avaliacao",)).fact)
@@ -49,12 +44,20 @@ def orphan_samples(spark: SparkSession, root: str) -> DataFrame:
 def volume_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Answer-sheet rows of uploads versus stored answers, with a verdict."""
     fact = load_star(spark, root, ("f_avaliacao",)).fact
-    return audit.volume_reconciliation(_landing_for_counts(spark, root), fact)
+    return audit.volume_reconciliation(read_landing(spark, landing_path(root)), fact)
+
+
+def unreadable_upload_report(spark: SparkSession, landing: str) -> DataFrame:
+    """Every upload file under the folder ``landing``: whether it can be read, and its answer-sheet rows.
+
+    Goes on past damaged files and names each one; their row count is null.
+    """
+    return readable_volume(spark, landing, audit.is_answer_sheet())
 
 
 def data_quality_audit(spark: SparkSession, root: str) -> DataFrame:
     """Whole audit run: volume, orphans per relation and answer-text domain."""
-    return audit.data_quality_audit(load_star(spark, root, ORPHAN_TABLES), _landing_for_counts(spark, root))
+    return audit.data_quality_audit(load_star(spark, root, ORPHAN_TABLES), read_landing(spark, landing_path(root)))
 
 
 def dimension_key_repeats(spark: SparkSession, root: str) -> DataFrame:

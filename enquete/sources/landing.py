@@ -8,9 +8,13 @@ never inferred.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+import pyarrow as pa
+from pyarrow import fs
+from pyarrow import parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enquete.sources.contracts import ANSWER_COLUMNS, LANDING_SCHEMA, ContractError
@@ -18,49 +22,117 @@ from enquete.sources.star import table_path
 
 LANDING_TABLE = "carga_avaliacao"
 
-# What Spark says about a file without a Parquet footer.
-UNREADABLE = ("CANNOT_READ_FILE_FOOTER", "FAILED_READ_FILE", "is not a Parquet file", "Could not read footer")
+# Where pyarrow can't open a store, Spark hands over this much of each file's end.
+TAIL_BYTES = 4 << 20
 
 
 def landing_path(root: str) -> str:
     return table_path(root, LANDING_TABLE)
 
 
-def file_columns(spark: SparkSession, path: str) -> dict[str, set[str] | None]:
-    """Column names of every landing file at ``path``, None for a file that can't be opened.
+def _footer(size: int, read) -> pq.FileMetaData | None:
+    """A Parquet file's footer, None if it is damaged. ``read(n, at)`` gives ``n`` bytes from ``at``.
 
-    Reads one file footer each. A folder's own schema comes from one of its files
-    and says nothing about the others.
+    Errors of the store itself are raised, so that Spark tries the task again.
     """
-    files = spark.read.schema(LANDING_SCHEMA).option("recursiveFileLookup", "true").parquet(path).inputFiles()
+    end = read(8, size - 8) if size >= 12 else b""
+    length = int.from_bytes(end[:4], "little")
+    if end[4:] != b"PAR1" or length > size - 12:
+        return None
+    footer = read(length, size - 8 - length)
+    try:
+        return pq.read_metadata(pa.BufferReader(b"PAR1" + footer + end))
+    except (pa.ArrowException, OSError):
+        return None
 
-    def columns(file: str) -> set[str] | None:
-        try:
-            return set(spark.read.parquet(file).columns)
-        except Exception as exc:
-            if not any(sign in str(exc) for sign in UNREADABLE):
-                raise
-            return None
 
-    with ThreadPoolExecutor(8) as pool:
-        return dict(zip(files, pool.map(columns, files), strict=True))
+def _open_footer(uri: str) -> pq.FileMetaData | None:
+    store, path = fs.FileSystem.from_uri(uri)
+    with store.open_input_file(path) as f:
+        return _footer(f.size(), lambda n, at: f.read_at(n, at))
+
+
+def _opens(uri: str) -> bool:
+    try:
+        fs.FileSystem.from_uri(uri)
+    except (pa.ArrowException, OSError, ValueError):
+        return False
+    return True
+
+
+def upload_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file at ``path``: file, columns and n_rows, both null if its footer is damaged.
+
+    Tasks read the footers; the folder's own schema comes from one file and says nothing
+    about the others.
+    """
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    file = F.col("_metadata.file_path").alias("file")
+    direct = _opens(path if "://" in path or path.startswith("file:") else f"file://{path}")
+    listed = found.select(file) if direct else found.select(
+        file, "length", F.substring("content", -TAIL_BYTES, TAIL_BYTES).alias("tail"))
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if "tail" in rows:
+                footers = [_footer(len(t), lambda n, at, t=t: t[at:at + n]) for t in rows["tail"]]
+            else:
+                footers = [_open_footer(f) for f in rows["file"]]
+            yield pd.DataFrame({"file": rows["file"], "columns": [f and f.schema.to_arrow_schema().names for f in footers],
+                                "n_rows": pd.array([f and f.num_rows for f in footers], dtype="Int64")})
+
+    return listed.mapInPandas(read, "file string, columns array<string>, n_rows bigint")
+
+
+def _layouts(spark: SparkSession, path: str) -> list[set[str]]:
+    """The different sets of columns that files at ``path`` have. Fails naming every damaged file."""
+    layouts = upload_files(spark, path).groupBy("columns").agg(F.sort_array(F.collect_list(
+        F.when(F.col("columns").isNull(), F.col("file")))).alias("damaged")).collect()
+    damaged = [f for r in layouts for f in r["damaged"]]
+    if damaged:
+        raise ContractError(f"unreadable upload files: {', '.join(damaged)}")
+    return [set(r["columns"]) for r in layouts]
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """Landing rows at ``path`` with the columns that all of its files have.
 
     A column that one file lacks is left out, so that contract checks name it
-    instead of reading nulls. Fails naming every file that can't be opened.
+    instead of reading nulls. Fails naming every file whose footer is damaged.
+    :func:`readable_volume` goes on past damaged files.
     """
-    found = file_columns(spark, path)
-    damaged = sorted(f for f, columns in found.items() if columns is None)
-    if damaged:
-        raise ContractError(f"unreadable upload files: {', '.join(damaged)}")
+    declared = spark.read.schema(LANDING_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
+    if len(declared.inputFiles()) == 1:  # the folder's schema is the file's
+        try:
+            return spark.read.parquet(path)
+        except Exception:
+            _layouts(spark, path)
+            raise
+    layouts = _layouts(spark, path)
     rows = spark.read.parquet(path)
-    shared = set.intersection(*found.values()) if found else set(rows.columns)
+    shared = set.intersection(*layouts) if layouts else set(rows.columns)
     return rows.select(*[c for c in rows.columns if c in shared])
 
 
+def readable_volume(spark: SparkSession, path: str, counted: Column) -> DataFrame:
+    """Every upload file at ``path`` with whether all of it can be read: file, legivel and linhas.
+
+    ``linhas`` counts the rows for which ``counted`` holds, null for a damaged file. Files
+    with a damaged footer, or a part that doesn't fit its checksum or can't be unpacked,
+    are named and don't stop the others. Spark gives the rows before the damage too; so a
+    file is sound only if as many rows come as its footer says.
+    """
+    rows = (spark.read.schema(LANDING_SCHEMA).option("recursiveFileLookup", "true").option("ignoreCorruptFiles", "true")
+            .option("parquet.page.verify-checksum.enabled", "true").parquet(path))
+    # Any digest will do; it makes Spark read every column, not only those that ``counted`` needs.
+    complete = F.xxhash64(*rows.columns) >= -(1 << 63)
+    read = rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        F.count_if(complete).alias("n_read"), F.count_if(counted).alias("n_counted"))
+    sound = F.coalesce(F.col("n_rows") == F.coalesce("n_read", F.lit(0)), F.lit(False))
+    return upload_files(spark, path).join(read, "file", "left").select(
+        "file", sound.alias("legivel"), F.when(sound, F.coalesce("n_counted", F.lit(0))).alias("linhas"))
+
+
 def missing_contract_columns(df: DataFrame) -> list[str]:
     """Contract columns of the answer sheet absent from ``df`` (exact, case-sensitive names)."""
     present = set(df.columns)
@@ -76,10 +148,10 @@ def require_contract(df: DataFrame) -> None:
 
 def require_contract_of_files(spark: SparkSession, path: str) -> None:
     """Fail naming every contract column that a file at ``path`` lacks."""
-    lacking = {c for columns in file_columns(spark, path).values() if columns is not None
-               for c in ANSWER_COLUMNS if c not in columns}
+    layouts = _layouts(spark, path)
+    lacking = [c for c in ANSWER_COLUMNS if any(c not in columns for columns in layouts)]
     if lacking:
-        raise ContractError(f"upload files lack contract columns: {', '.join(c for c in ANSWER_COLUMNS if c in lacking)}")
+        raise ContractError(f"upload files lack contract columns: {', '.join(lacking)}")
 
 
 def conform_landing(df: DataFrame) -> DataFrame:

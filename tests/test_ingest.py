@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -222,3 +223,23 @@ def test_upload_years_are_utc_years(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
 
+
+
+def test_volume_of_sound_files_beside_damaged_ones(spark):
+    """One file is damaged at its end, one in its data, one is no Parquet file; one has no rows."""
+    from enquete.plans.audit import unreadable_upload_report
+
+    root, rows = _landing_folder(spark)
+    folder = os.path.join(root, "days")
+    for name, part in (("sound", rows), ("footer", rows), ("page", rows), ("empty", rows.where("false"))):
+        part.coalesce(1).write.parquet(os.path.join(folder, name))
+    for name, at in (("footer", lambda n: n - 30), ("page", lambda n: n // 2)):
+        file = next(Path(folder, name).glob("*.parquet"))
+        content = bytearray(file.read_bytes())
+        content[at(len(content))] ^= 255
+        file.write_bytes(content)
+    Path(folder, "text.parquet").write_text("made up for the test: not a parquet file")
+    got = {r["file"].split("/days/")[1].split("/")[0]: (r["legivel"], r["linhas"])
+           for r in unreadable_upload_report(spark, folder).collect()}
+    n = rows.where("lower(aba) like '%avalia%' or lower(aba) like '%fato%'").count()
+    assert got == {"sound": (True, n), "footer": (False, None), "page": (False, None), "empty": (True, 0), "text.parquet": (False, None)}
