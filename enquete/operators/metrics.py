@@ -8,6 +8,8 @@ discipline and that discipline's course. Every function returns a lazy DataFrame
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,11 +44,16 @@ def discipline_axis_stats(star: Star, answers: DataFrame) -> DataFrame:
     axis first, in the scan tasks, and only disciplines times axes are shuffled. A
     question table too large to broadcast is joined after grouping by question.
     """
-    answers = answers.where(F.col("id_pergunta").isNotNull() & F.col("cod_disciplina").isNotNull())
-    axis, keys = joins.question_axis(star), ["cod_disciplina", "grupo_pergunta"]
+    return axis_stats_by(star, answers, "cod_disciplina")
+
+
+def axis_stats_by(star: Star, answers: DataFrame, *by: str) -> DataFrame:
+    """Wide-score statistics per non-null ``by`` and axis, groups without a scored answer left out."""
+    answers = answers.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ("id_pergunta", *by)]))
+    axis, keys = joins.question_axis(star), [*by, "grupo_pergunta"]
     if fits_broadcast(axis):
         return answer_stats(answers.join(F.broadcast(axis), "id_pergunta"), keys, "wide").where(F.col("wide_n") > 0)
-    by_question = answer_stats(answers, ["cod_disciplina", "id_pergunta"], "wide").where(F.col("wide_n") > 0)
+    by_question = answer_stats(answers, [*by, "id_pergunta"], "wide").where(F.col("wide_n") > 0)
     return by_question.join(axis, "id_pergunta").groupBy(*keys).agg(*sum_stats("wide"))
 
 

@@ -12,6 +12,7 @@ from enquete.plans.sql_terms import NARROW, THREE_POINT, TRIMMED, WIDE, rounded,
 from enquete.sources import load_star
 
 HIER = ("f_avaliacao", "d_disciplina")
+AXIS = ("f_avaliacao", "d_pergunta", "d_tipo_pergunta")
 
 
 def scores_by_course(spark: SparkSession, root: str) -> DataFrame:
@@ -44,6 +45,16 @@ def scores_by_teacher(spark: SparkSession, root: str) -> DataFrame:
     return reports.scores_by_teacher(load_star(spark, root, HIER))
 
 
+def axis_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """How closely every two axes move together over survey forms."""
+    return reports.axis_correlations(load_star(spark, root, AXIS))
+
+
+def teacher_department_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each teacher's score per axis beside the department's, and the teacher's place in it."""
+    return reports.teacher_department_report(load_star(spark, root, AXIS + ("d_disciplina",)))
+
+
 def axis_trend_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Axis scores per survey year."""
     return reports.axis_trend_by_year(load_star(spark, root, ("f_avaliacao", "d_pergunta", "d_tipo_pergunta")))
@@ -187,3 +198,23 @@ SELECT cod_curso, MAX(n)::BIGINT AS formularios,
        MAX(s) FILTER (WHERE k = GREATEST(CEIL(0.75 * n), 1)) AS q3
 FROM r GROUP BY cod_curso
 """
+
+_SCORED = f"""SELECT a.id_pesquisa, a.cod_curso, a.cod_disciplina, c.grupo_pergunta AS eixo, {WIDE.replace('resposta', 'a.resposta')} AS s
+FROM f_avaliacao a JOIN d_pergunta q ON a.id_pergunta = q.id_pergunta JOIN d_tipo_pergunta c ON q.tipo_pergunta = c.tipo_pergunta"""
+
+AXIS_CORRELATIONS_SQL = f"""
+WITH f AS (SELECT id_pesquisa, eixo, AVG(s) AS m FROM ({_SCORED}) WHERE s IS NOT NULL AND eixo IS NOT NULL GROUP BY 1, 2)
+SELECT a.eixo AS eixo_a, b.eixo AS eixo_b, COUNT(*)::BIGINT AS formularios,
+       CASE WHEN MIN(a.m) < MAX(a.m) AND MIN(b.m) < MAX(b.m) THEN corr(a.m, b.m) END AS correlacao
+FROM f a JOIN f b ON a.id_pesquisa = b.id_pesquisa AND a.eixo < b.eixo GROUP BY 1, 2
+"""
+
+TEACHER_DEPARTMENT_REPORT_SQL = f"""
+WITH r AS (SELECT d.cod_prof, d.departamento, x.eixo, x.s FROM ({_SCORED}) x JOIN d_disciplina d ON x.cod_disciplina = d.cod_disciplina
+           WHERE s IS NOT NULL AND cod_prof IS NOT NULL AND departamento IS NOT NULL AND eixo IS NOT NULL),
+t AS (SELECT cod_prof, departamento, eixo, COUNT(*)::BIGINT AS respostas, AVG(s) AS media FROM r GROUP BY 1, 2, 3),
+d AS (SELECT departamento, eixo, AVG(s) AS m, COUNT(DISTINCT cod_prof)::BIGINT AS n FROM r GROUP BY 1, 2)
+SELECT t.cod_prof, t.departamento, t.eixo, t.respostas, t.media, d.m AS media_departamento, d.n AS professores,
+       1 + (SELECT COUNT(*) FROM t o WHERE o.departamento = t.departamento AND o.eixo = t.eixo AND o.media > t.media) AS posicao
+FROM t JOIN d ON t.departamento = d.departamento AND t.eixo = d.eixo
+"""

@@ -16,8 +16,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-STAR_TABLES = ("f_avaliacao", "carga_avaliacao", "d_curso", "d_disciplina", "d_pergunta",
-               "d_tipo_pergunta", "d_unidade")
+STAR_TABLES = ("f_avaliacao", "carga_avaliacao", "d_curso", "d_disciplina", "d_pergunta", "d_tipo_pergunta", "d_unidade",
+               "carga_curso", "carga_disciplina", "carga_pergunta", "carga_tipo_pergunta", "carga_unidade")
 
 
 def data_root(name: str) -> str:
