@@ -100,6 +100,28 @@ def test_licence_phrases_and_notices(spark):
     assert all(not found[i]["places"] and not found[i]["notices"] for i in (1, 4, 5, 6, 7))
 
 
+def test_a_mere_mention_is_no_notice(spark):
+    texts = ["This project is not under the Apache License.", "see the GNU General Public License for details", "an MIT license",
+             "This work is licensed under the GNU General Public License."]
+    for alone in (texts, texts[:1], texts[1:2]):
+        found = {r["doc_id"]: r for r in find_licences(docs_of(spark, alone)).collect()}
+        assert [found[i]["notices"] for i in range(len(alone))] == [["gpl-notice"] if t == texts[3] else [] for t in alone]
+    assert [p["label"] for p in find_licences(docs_of(spark, texts[1:2])).first()["places"]] == ["gpl"]
+
+
+def test_a_phrase_of_common_words_is_found(spark):
+    found = find_licences(docs_of(spark, ["Use for any work.", "any"]), phrases=(("free", "for any work"),)).orderBy("doc_id").collect()
+    assert [[p["start"] for p in r["places"]] for r in found] == [[1], []]
+
+
+def test_licences_of_repeated_rows_long_texts_and_no_rows(spark):
+    long = "filler words " * 100_000 + NOTICES[0][2]
+    docs = docs_of(spark, [long, "x"]).union(docs_of(spark, [long]))
+    assert sorted((r["doc_id"], r["n_words"], r["notices"]) for r in find_licences(docs).collect()) == [
+        (0, 200_008, ["apache-2.0"]), (0, 200_008, ["apache-2.0"]), (1, 1, [])]
+    assert find_licences(docs.where("false")).count() == 0
+
+
 def test_every_notice_of_a_text_with_many_is_found(spark):
     wording = {label: text for label, _, text in NOTICES}
     several = ["mit", "bsd", "mpl-2.0", "apache-2.0"]
