@@ -94,21 +94,29 @@ def _words(text: str) -> list[bytes]:
 
 
 def _per_text(batches: Iterator[pd.DataFrame], rows_of, most: int = 100_000) -> Iterator[pd.DataFrame]:
-    """The rows that ``rows_of`` makes of each text (columns by name), with its doc_id,
-    put together to frames of about ``most`` rows."""
+    """The rows that ``rows_of`` makes of each text (columns by name), with its doc_id and
+    digest, put together to frames of about ``most`` rows."""
+    def frame(of: list[int], made: list[dict]) -> pd.DataFrame:
+        own = texts[["doc_id", "digest"]].iloc[of].reset_index(drop=True)
+        return own.assign(**{c: np.concatenate([m[c] for m in made]) for c in made[0]})
+
     for texts in batches:
-        ids, made, size = [], [], 0
-        for doc_id, text in zip(texts["doc_id"], texts["text"], strict=True):
+        of, made = [], []
+        for row, text in enumerate(texts["text"]):
             for columns in rows_of(text):
-                n = len(next(iter(columns.values())))
-                ids += [doc_id] * n
+                of += [row] * len(next(iter(columns.values())))
                 made.append(columns)
-                size += n
-                if size >= most:
-                    yield pd.DataFrame({c: np.concatenate([m[c] for m in made]) for c in columns} | {"doc_id": ids})
-                    ids, made, size = [], [], 0
+                if len(of) >= most:
+                    yield frame(of, made)
+                    of, made = [], []
         if made:
-            yield pd.DataFrame({c: np.concatenate([m[c] for m in made]) for c in made[0]} | {"doc_id": ids})
+            yield frame(of, made)
+
+
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """doc_id, text and the text's digest, which tells rows of one id apart."""
+    text = whole(text_col)
+    return docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("digest"))
 
 
 def _blocks(words: list[bytes], window: int, size: int = 1 << 16) -> Iterator[tuple[int, list[bytes]]]:
@@ -130,18 +138,22 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
        stretches with something new enter the automaton, so copies don't grow it. There
        is a shard for about ``shard_anchors`` shared anchors.
 
-    Returns doc_id, start and end (words from 0, end exclusive); ranges may overlap.
+    Rows without an id are one document before all others.
+
+    Returns doc_id, digest (of the row's text), start and end (words from 0, end
+    exclusive); ranges may overlap.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).alias("doc_id"), whole(text_col).alias("text"))
+    texts = _texts(docs, id_col, text_col)
     kind = texts.schema["doc_id"].dataType.simpleString()
 
     def anchors(text: str) -> Iterator[dict]:
         for _, block in _blocks(_words(text), window):
             yield {"anchor": np.unique(_stretches(block, window)[0])}
 
-    counted = texts.mapInPandas(lambda b: _per_text(b, anchors), f"anchor bigint, doc_id {kind}").groupBy("anchor").agg(
-        F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    counted = texts.mapInPandas(lambda b: _per_text(b, anchors), f"anchor bigint, doc_id {kind}, digest bigint").groupBy("anchor").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.bool_or(F.col("doc_id").isNull()).alias("no_id")).where(
+        "low < high or no_id and low is not null")
     slot = F.shiftrightunsigned("anchor", 64 - filter_bits)
     marks = counted.groupBy(F.shiftright(slot, 6).alias("cell")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(F.lit(63)).cast("int"))).alias("bits"))
@@ -166,8 +178,9 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         shard, doc, known, waiting = None, None, SuffixAutomaton(), []
         for rows in batches:
             found = []
-            for row_shard, doc_id, start, passage in zip(
-                    rows["shard"], rows["doc_id"], rows["start"], rows["passage"], strict=True):
+            ids = rows["doc_id"].astype(object).where(rows["doc_id"].notna(), None)
+            for row_shard, doc_id, digest, start, passage in zip(
+                    rows["shard"], ids, rows["digest"], rows["start"], rows["passage"], strict=True):
                 if row_shard != shard:
                     shard, doc, known, waiting = row_shard, doc_id, SuffixAutomaton(), []
                 if doc_id != doc:  # a document is not held against itself
@@ -180,15 +193,15 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 if len(ends) <= len(words) - window:
                     waiting.append(words)
                 for i in ends:
-                    if found and found[-1][0] == doc_id and found[-1][2] == start + i:
-                        found[-1][2] += 1
+                    if found and found[-1][:2] == [doc_id, digest] and found[-1][3] == start + i:
+                        found[-1][3] += 1
                     else:
-                        found.append([doc_id, start + i - window + 1, start + i + 1])
-            yield pd.DataFrame(found, columns=["doc_id", "start", "end"])
+                        found.append([doc_id, digest, start + i - window + 1, start + i + 1])
+            yield pd.DataFrame(found, columns=["doc_id", "digest", "start", "end"])
 
-    dealt = texts.mapInPandas(lambda b: _per_text(b, stretches), f"shard bigint, start bigint, passage binary, doc_id {kind}")
-    return (dealt.repartition("shard").sortWithinPartitions("shard", "doc_id", "start")
-            .mapInPandas(repeats, f"doc_id {kind}, start bigint, end bigint"))
+    dealt = texts.mapInPandas(lambda b: _per_text(b, stretches), f"shard bigint, start bigint, passage binary, doc_id {kind}, digest bigint")
+    return (dealt.repartition("shard").sortWithinPartitions("shard", "doc_id", "digest", "start")
+            .mapInPandas(repeats, f"doc_id {kind}, digest bigint, start bigint, end bigint"))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 13) -> DataFrame:
@@ -196,14 +209,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Every word that a repeated window covers goes; windows are judged on the texts as
     given. Kept words are joined by one blank. Null texts have no words. Rows that
-    repeat an id are one document and never held against each other.
+    repeat an id are one document and never held against each other; so are rows
+    without an id, which come before all others.
 
     Returns doc_id, n_words, n_removed, kept_text.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), whole(text_col).alias("text"))
+    texts = _texts(docs, id_col, text_col)
     kind = texts.schema["doc_id"].dataType.simpleString()
+    # Equal rows find the same ranges, so each is kept once.
     ranges = settled(repeated_ranges(docs, id_col, text_col, window))
-    by_doc = ranges.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    by_row = ranges.groupBy(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")).agg(
+        F.collect_set(F.struct("start", "end")).alias("ranges")).select(
+        "_id", "_digest", F.col("ranges.start").alias("starts"), F.col("ranges.end").alias("ends"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -221,5 +238,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             frame = pd.DataFrame(out, columns=["doc_id", "n_words", "n_removed", "kept_text"])
             yield frame.assign(kept_text=frame["kept_text"].map(lambda b: b.decode("utf-8", "surrogatepass")))
 
-    return texts.join(by_doc, "doc_id", "left").mapInPandas(
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest"))
+    return texts.join(by_row, same, "left").select("doc_id", "text", "starts", "ends").mapInPandas(
         cut, f"doc_id {kind}, n_words bigint, n_removed bigint, kept_text string")

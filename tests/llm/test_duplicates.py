@@ -68,6 +68,19 @@ def test_repeated_passages(spark):
     assert got == want
 
 
+def test_repeated_passages_of_rows_that_share_an_id_or_have_none(spark):
+    """Rows of one id are one document; rows without an id are one before all others."""
+    draw = random.Random(8)
+    passage = lambda: " ".join(draw.choice(WORDS) for _ in range(20))
+    a, b, c = passage(), passage(), passage()
+    rows = [(None, "no id " + a), (None, a), (3, "x " + b), (3, b + " " + c + " end"), (3, "x " + b), (5, "y " + c), (5, a + " z"),
+            (5, "quite another text " + b), (5, None)]
+    want = [0, 0, 0, 0, 0, 20, 20, 20, 0]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert sorted((str(r["doc_id"]), r["n_words"], r["n_removed"]) for r in got) == sorted(
+        (str(i), len((t or "").split()), n) for (i, t), n in zip(rows, want, strict=True))
+
+
 def test_suffix_automaton_finds_longest_known_runs():
     draw = random.Random(1)
     for _ in range(200):
