@@ -46,8 +46,9 @@ LABELLERS = (
 CHARS, WORDS = 40, 10
 # Words in a block. Long texts repeat more words than short ones, blocks don't.
 BLOCK = 200
-# Steps of a sixteenth that a measure is told by; the last one is open. They reach past all bounds above.
-STEPS = 14
+# The scorer sees which of these a measure reaches: beyond good, half way to bad, and bad.
+# A worse text reaches all that a milder one does.
+STEPS = np.array([(np.nextafter(good, 1), (good + bad) / 2, bad) for _, bad, good in LABELLERS])
 # A bad vote makes a text at least e ** SURE times less likely to be good, as good texts hardly
 # ever reach the bad bounds. Else a fault that only one labeller sees would pass for good.
 SURE = 7
@@ -75,10 +76,8 @@ def measures(text: str, patterns: bool = True) -> tuple[np.ndarray, np.ndarray |
     if not patterns:
         return values, None
     seen = hashed_ngrams(runs, (1, 2, 3, 4), BUCKETS - 128).astype(np.float32) / (len(runs) + WORDS)
-    # The measures themselves, each in one of its steps.
-    steps = np.zeros(128, dtype=np.float32)
-    steps[np.arange(len(values)) * STEPS + np.minimum(values * 16, STEPS - 1).astype(int)] = 1
-    return values, np.append(seen, steps)
+    steps = (values[:, None] >= STEPS).astype(np.float32).reshape(-1)
+    return values, np.concatenate([seen, steps, np.zeros(128 - len(steps), dtype=np.float32)])
 
 
 def votes(values: np.ndarray) -> str:

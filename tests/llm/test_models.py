@@ -61,6 +61,19 @@ def test_texts_that_start_well_and_then_loop_are_poor(spark, docs):
     assert quality.rate(good, model).where("kept").count() == len(starts) == 20
 
 
+def test_a_fault_that_few_fitted_texts_have_is_still_told(spark, docs):
+    """Control characters are put into good texts for the test; only two such texts are fitted."""
+    labels = spark.read.parquet(os.path.join(data_root("sf0.01"), "labels.parquet"))
+    good = [r["text"] for r in docs.join(labels.where("quality = 1"), "doc_id").orderBy("doc_id").limit(60).collect()]
+    draw = random.Random(7)
+    spoilt = ["".join(c + "\x07" * (draw.random() < 0.035) for c in t) for t in good]
+    controls = [name for name, *_ in quality.LABELLERS].index("controls")
+    voted = [t for t in spoilt if int(quality.votes(quality.measures(t, patterns=False)[0])[controls]) == quality.BAD]
+    bad = spark.createDataFrame([(10**9 + i, t) for i, t in enumerate(voted)], "doc_id long, text string")
+    model = quality.fit(docs.select("doc_id", "text").union(bad.limit(2)))
+    assert len(voted) > 50 and quality.rate(bad, model).where("kept").count() == 0
+
+
 def test_models_are_fitted_to_rows_without_id_and_with_one_id(spark, docs):
     for doc_id in ("null", "7"):
         same = docs.limit(300).withColumn("doc_id", F.expr(f"cast({doc_id} as long)"))
