@@ -8,18 +8,23 @@ never inferred.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyarrow import parquet as pq
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enquete.sources.contracts import ANSWER_COLUMNS, LANDING_SCHEMA, ContractError
 from enquete.sources.star import table_path
 
+# Tasks carry the functions of this module, so executors need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LANDING_TABLE = "carga_avaliacao"
 
 # Where pyarrow can't open a store, Spark hands over this much of each file's end.
@@ -84,6 +89,23 @@ def upload_files(spark: SparkSession, path: str) -> DataFrame:
     return listed.mapInPandas(read, "file string, columns array<string>, n_rows bigint")
 
 
+def lacking_columns(file: Column) -> Column:
+    """The contract columns that a landing file lacks, in contract order, for the file's location.
+
+    Each task opens a file once. Null for a file with a damaged footer.
+    """
+    def read(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known: dict[str, list[str] | None] = {}
+        for files in batches:
+            for f in files.unique():
+                if f not in known:
+                    footer = _open_footer(f)
+                    known[f] = footer and [c for c in ANSWER_COLUMNS if c not in footer.schema.to_arrow_schema().names]
+            yield files.map(known)
+
+    return F.pandas_udf(read, "array<string>")(file)
+
+
 def _layouts(spark: SparkSession, path: str) -> list[set[str]]:
     """The different sets of columns that files at ``path`` have. Fails naming every damaged file."""
     layouts = upload_files(spark, path).groupBy("columns").agg(F.sort_array(F.collect_list(

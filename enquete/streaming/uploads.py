@@ -35,21 +35,43 @@ from enquete.operators.audit import is_answer_sheet
 from enquete.plans import sql_terms
 from enquete.operators.ingest import all_null, answer_sheet, late_workbooks, workbook_number
 from enquete.sources.contracts import ANSWER_COLUMNS, ANSWER_SCHEMA, LANDING_SCHEMA
-from enquete.sources.landing import require_contract_of_files
+from enquete.sources.landing import lacking_columns, require_contract_of_files
 from enquete.sources.star import Star
 
 
 def read_upload_stream(spark: SparkSession, landing_dir: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, set_aside: bool = False) -> DataFrame:
     """Landing rows of every file under ``landing_dir`` as a stream, declared schema.
 
-    Fails before it starts when a file already there lacks contract columns.
+    Every file's columns are checked when it arrives. Without ``set_aside`` the stream fails
+    naming the file and what it lacks, before it starts if the file is already there. With it,
+    such files are left out whole; :func:`set_aside_stream` names them.
     """
-    require_contract_of_files(spark, landing_dir)
+    if not set_aside:
+        require_contract_of_files(spark, landing_dir)
     reader = spark.readStream.schema(LANDING_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    # The location is cut off before any state is kept.
+    rows = reader.parquet(landing_dir).withColumn("__file", F.col("_metadata.file_path"))
+    rows = rows.withColumn("__lacking", lacking_columns(F.col("__file")))
+    complete = F.size("__lacking") == 0
+    if not set_aside:
+        complete = F.when(complete, True).otherwise(F.raise_error(F.concat(
+            F.lit("upload file "), "__file", F.lit(" lacks contract columns: "), F.array_join("__lacking", ", "))).cast("boolean"))
+    return rows.where(complete).drop("__file", "__lacking")
+
+
+def set_aside_stream(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
+                     available_now: bool = True) -> StreamingQuery:
+    """Append every arriving file that lacks contract columns to ``table_dir``: file and faltando."""
+    # Only the files' names are used, so their content isn't read.
+    files = (spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+             .option("recursiveFileLookup", "true").load(landing_dir).select(F.col("_metadata.file_path").alias("file")))
+    bad = files.withColumn("faltando", lacking_columns(F.col("file"))).where(F.size("faltando") > 0)
+    writer = (bad.writeStream.format("parquet").option("path", table_dir).option("checkpointLocation", checkpoint_dir)
+              .outputMode("append"))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def row_digest(columns=ANSWER_COLUMNS) -> Column:
@@ -74,10 +96,17 @@ ANSWER_TABLE_SCHEMA = T.StructType([T.StructField("arquivo", T.StringType(), Tru
 
 
 def ingest_stream(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                  max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Append each distinct (workbook, nine values) row once to the parquet table ``sink_dir``."""
-    rows = distinct_answer_rows(read_upload_stream(spark, landing_dir, max_files_per_trigger))
-    writer = (rows.select("arquivo", *ANSWER_COLUMNS).writeStream.format("parquet")
+                  max_files_per_trigger: int | None = None, available_now: bool = True,
+                  set_aside: bool = False, keep: tuple[str, ...] = ()) -> StreamingQuery:
+    """Append each distinct (workbook, nine values) row once to the parquet table ``sink_dir``.
+
+    ``keep`` names further landing columns to store, as they stand in the row that came first.
+
+    ``set_aside`` says what happens to files without all contract columns, see
+    :func:`read_upload_stream`.
+    """
+    rows = distinct_answer_rows(read_upload_stream(spark, landing_dir, max_files_per_trigger, set_aside))
+    writer = (rows.select("arquivo", *ANSWER_COLUMNS, *keep).writeStream.format("parquet")
               .option("path", sink_dir).option("checkpointLocation", checkpoint_dir)
               .outputMode("append"))
     return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -97,3 +97,33 @@ def test_running_result_is_the_latest_batch_once(spark):
     df.write.partitionBy(uploads.RESULT_BATCH).parquet(table)
     got = sorted(tuple(r) for r in uploads.read_running_result(spark, table).collect())
     assert got == [("U1", 7), ("U2", 4)]
+
+
+def test_files_that_arrive_without_a_contract_column(spark, monkeypatch):
+    """A later file lacks columns: it stops the stream, or is named and left out whole."""
+    rows = spark.read.parquet(os.path.join(data_root("sf0.001"), "carga_avaliacao.parquet")).where("aba = 'fAvaliacao'")
+    work = tempfile.mkdtemp(prefix="stream-")
+    path = lambda name: os.path.join(work, name)
+    parts = [rows.where(f"pmod(linha, 3) = {i}") for i in range(3)]
+
+    def run(name, **options):
+        uploads.ingest_stream(spark, path("landing"), path(name), path(name + "-checkpoint"), **options).awaitTermination()
+
+    parts[0].coalesce(1).write.parquet(path("landing/first"))
+    run("strict")
+    run("lenient", set_aside=True)
+    parts[1].drop("resposta", "ano").coalesce(1).write.parquet(path("landing/bad"))
+    parts[2].coalesce(1).write.parquet(path("landing/last"))
+    with pytest.raises(Exception, match="lack contract columns: resposta, ano"):
+        run("strict")
+    monkeypatch.setattr(uploads, "require_contract_of_files", lambda *_: None)  # as if it came after the start
+    with pytest.raises(Exception, match="lacks contract columns: resposta, ano"):
+        run("strict")
+    for _ in range(2):  # a restart changes nothing
+        run("lenient", set_aside=True)
+        uploads.set_aside_stream(spark, path("landing"), path("bad"), path("bad-checkpoint")).awaitTermination()
+    named = spark.read.parquet(path("bad")).collect()
+    assert [r["faltando"] for r in named] == [["resposta", "ano"]] and "/landing/bad/" in named[0]["file"]
+    want = uploads.distinct_answer_rows(parts[0].union(parts[2])).select("arquivo", *uploads.ANSWER_COLUMNS)
+    stored = spark.read.parquet(path("lenient"))
+    assert stored.count() == want.count() and stored.exceptAll(want).isEmpty()
