@@ -23,7 +23,7 @@ PATH_COLUMNS = ("setor", "departamento", "curso", "nome_disciplina")
 def hierarchy_paths(star: Star) -> DataFrame:
     """Distinct (setor, departamento, curso, nome_disciplina) of disciplines with a known course."""
     disciplines = star["d_disciplina"].select("cod_curso", "departamento", "nome_disciplina")
-    courses = star.small("d_curso").select("cod_curso", "curso", F.col("setor_curso").alias("setor"))
+    courses = star["d_curso"].select("cod_curso", "curso", F.col("setor_curso").alias("setor"))
     return disciplines.join(courses, "cod_curso").select(*PATH_COLUMNS).distinct()
 
 
@@ -40,7 +40,7 @@ def unit_list(star: Star) -> DataFrame:
 
     The unit table has the same few dozen rows at every data size.
     """
-    codes = star.small("d_unidade").select("sigla_lotacao").distinct()
+    codes = star["d_unidade"].select("sigla_lotacao").distinct()
     numbered = codes.select(
         F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.col("sigla_lotacao").asc_nulls_last()))
         .cast("int").alias("posicao"), "sigla_lotacao")
@@ -100,7 +100,7 @@ def all_options(paths: DataFrame) -> DataFrame:
 def question_types_presence(star: Star) -> DataFrame:
     """Categories used by questions versus the category table."""
     used = star["d_pergunta"].groupBy("tipo_pergunta").agg(F.count(F.lit(1)).alias("n_perguntas"))
-    known = star.small("d_tipo_pergunta").select("tipo_pergunta").distinct().withColumn("__k", F.lit(True))
+    known = star["d_tipo_pergunta"].select("tipo_pergunta").distinct().withColumn("__k", F.lit(True))
     joined = used.join(known, used.tipo_pergunta == known.tipo_pergunta, "full_outer")
     return joined.select(F.coalesce(used.tipo_pergunta, known.tipo_pergunta).alias("tipo_pergunta"),
                          used.n_perguntas.isNotNull().alias("em_perguntas"),
@@ -111,7 +111,7 @@ def question_types_presence(star: Star) -> DataFrame:
 def unit_code_usage(star: Star) -> DataFrame:
     """Answers per unit code of the answers, with whether (and how often) the unit table has it."""
     used = star.fact.groupBy("sigla_lotacao").agg(F.count(F.lit(1)).alias("respostas"))
-    rows = star.small("d_unidade").groupBy("sigla_lotacao").agg(F.count(F.lit(1)).alias("__n"))
+    rows = star["d_unidade"].groupBy("sigla_lotacao").agg(F.count(F.lit(1)).alias("__n"))
     joined = used.join(rows, used.sigla_lotacao == rows.sigla_lotacao, "left")
     n = F.coalesce(rows["__n"], F.lit(0)).cast("long")
     return joined.select(used.sigla_lotacao, "respostas", (n > 0).alias("cadastrada"),

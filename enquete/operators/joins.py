@@ -17,7 +17,7 @@ from enquete.sources.star import Star, fits_broadcast
 def question_axis(star: Star) -> DataFrame:
     """(id_pergunta, grupo_pergunta): question → category → axis, every match kept."""
     questions = star["d_pergunta"].select("id_pergunta", "tipo_pergunta")
-    categories = star.small("d_tipo_pergunta").select("tipo_pergunta", "grupo_pergunta")
+    categories = star["d_tipo_pergunta"].select("tipo_pergunta", "grupo_pergunta")
     return questions.join(categories, "tipo_pergunta").select("id_pergunta", "grupo_pergunta")
 
 
@@ -30,7 +30,7 @@ def discipline_paths(star: Star, levels=None) -> DataFrame:
     """
     disciplines = star["d_disciplina"].select("cod_disciplina", "nome_disciplina", "cod_curso",
                                               "departamento")
-    courses = star.small("d_curso").select("cod_curso", "curso", "setor_curso")
+    courses = star["d_curso"].select("cod_curso", "curso", "setor_curso")
     paths = disciplines.join(courses, "cod_curso").select(
         "cod_disciplina", "setor_curso", "departamento", "curso", "nome_disciplina")
     return levels.apply(paths) if levels is not None else paths
@@ -38,12 +38,12 @@ def discipline_paths(star: Star, levels=None) -> DataFrame:
 
 def unit_bodies(star: Star) -> DataFrame:
     """(sigla_lotacao, unidade_gestora) for each unit row."""
-    return star.small("d_unidade").select("sigla_lotacao", "unidade_gestora")
+    return star["d_unidade"].select("sigla_lotacao", "unidade_gestora")
 
 
 def answer_courses(star: Star) -> DataFrame:
     """(cod_curso, curso) for the answer's own course code."""
-    return star.small("d_curso").select("cod_curso", "curso")
+    return star["d_curso"].select("cod_curso", "curso")
 
 
 def discipline_names(star: Star) -> DataFrame:

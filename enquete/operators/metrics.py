@@ -258,7 +258,7 @@ def ranking_course_by_sector(star: Star, p: str | None = "Cursos", k: int = RANK
     Spark limits per task before the window's shuffle.
     """
     stats = _narrow_by(select_answers(star.fact, p, None), "cod_curso")
-    courses = star.small("d_curso").select("cod_curso", "curso", F.col("setor_curso").alias("setor"))
+    courses = star["d_curso"].select("cod_curso", "curso", F.col("setor_curso").alias("setor"))
     grouped = (stats.join(courses, "cod_curso").groupBy("setor", "curso").agg(*sum_stats("narrow"))
                .where(F.col("narrow_n") > 0)
                .select("setor", F.col("curso").alias("label"), rounded_mean("narrow").alias("valor")))

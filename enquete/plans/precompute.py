@@ -47,12 +47,12 @@ def enrich_answers(star: Star) -> DataFrame:
     row each. Answer text is shuffled only for dimensions too large to broadcast.
     """
     axis = (star["d_pergunta"].select("id_pergunta", F.col("tipo_pergunta").alias("__cat"))
-            .join(star.small("d_tipo_pergunta").select(F.col("tipo_pergunta").alias("__cat"),
+            .join(star["d_tipo_pergunta"].select(F.col("tipo_pergunta").alias("__cat"),
                                                        F.col("grupo_pergunta").alias("eixo")),
                   "__cat", "left").drop("__cat"))
     disciplines = star["d_disciplina"].select("cod_disciplina", "nome_disciplina", "departamento",
                                               "modalidade", F.col("cod_curso").alias("__curso"))
-    courses = star.small("d_curso").select(F.col("cod_curso").alias("__curso"),
+    courses = star["d_curso"].select(F.col("cod_curso").alias("__curso"),
                                            F.col("curso").alias("curso_disciplina"),
                                            F.col("setor_curso").alias("setor"))
     t = strip_spaces("resposta")

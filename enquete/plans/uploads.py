@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from enquete.operators import ingest
 from enquete.operators.audit import answer_sheet_rows
 from enquete.sources import STAR_SCHEMAS, load_star
-from enquete.sources.contracts import ANSWER_COLUMNS, REQUIRED_SHEETS
+from enquete.sources.contracts import ANSWER_COLUMNS, REQUIRED_SHEETS, SHEET_OF_TABLE, landing_name
 from enquete.sources.landing import conform_landing, landing_path, read_landing
 from enquete.sources.shared import fresh_path, shared_dir
 from enquete.sources.star import table_path
@@ -75,12 +75,11 @@ def ingest_new_rows_only(spark: SparkSession, root: str, store: str | None = Non
     return rows
 
 
-def ingest_dimension_sheets(spark: SparkSession, sheets_root: str, target_root: str | None = None) -> DataFrame:
+def ingest_dimension_sheets(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
     """Append the dimension sheets of uploaded workbooks to the dimension tables.
 
-    ``sheets_root`` holds one landing table per dimension (``<root>/<table>.parquet``),
-    each row one sheet row with an ``arquivo`` column naming its workbook. The
-    job fails naming every absent sheet, then the first sheet lacking contract
+    Each dimension has a landing table of its own; its rows under the sheet's exact name
+    count. The job fails naming every absent sheet, then the first sheet lacking contract
     columns, before anything is written; then each table is projected to its
     contract, blank rows dropped, repeats inside each workbook dropped, and the
     rest appended to ``<target_root>/<table>.parquet`` (a new folder under the
@@ -89,7 +88,7 @@ def ingest_dimension_sheets(spark: SparkSession, sheets_root: str, target_root:
     sheets = {}
     for t in DIMENSION_TABLES:
         try:
-            sheets[t] = spark.read.parquet(table_path(sheets_root, t))
+            sheets[t] = spark.read.parquet(table_path(root, landing_name(t))).where(F.col("aba") == SHEET_OF_TABLE[t])
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" not in str(exc):
                 raise
@@ -154,6 +153,14 @@ SELECT (ordinality)::INTEGER AS ordem, coluna,
 FROM unnest([{', '.join("'" + c + "'" for c in _CONTRACT.split(', '))}]) WITH ORDINALITY AS u(coluna, ordinality)
 """
 
+def _sheet_count_sql(table: str) -> str:
+    names = STAR_SCHEMAS[table].fieldNames()
+    return (f"SELECT '{table}' AS tabela, COUNT(*)::BIGINT AS linhas FROM (SELECT DISTINCT arquivo, {', '.join(names)} "
+            f"FROM {landing_name(table)} WHERE aba = '{SHEET_OF_TABLE[table]}' AND ({' OR '.join(f'{c} IS NOT NULL' for c in names)}))")
+
+
+INGEST_DIMENSION_SHEETS_SQL = " UNION ALL ".join(map(_sheet_count_sql, DIMENSION_TABLES))
+
 LOAD_STAR_SNAPSHOT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS tabela, COUNT(*)::BIGINT AS linhas FROM {t}" for t in STAR_SCHEMAS)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from enquete.operators import workbooks
 from enquete.operators.ordering import fixed
 from enquete.sources import STAR_SCHEMAS
-from enquete.sources.contracts import ANSWER_COLUMNS, SHEET_OF_TABLE
+from enquete.sources.contracts import ANSWER_COLUMNS, SHEET_OF_TABLE, landing_name
 from enquete.sources.landing import read_landing
 from enquete.sources.shared import fresh_path
 from enquete.sources.star import table_path
@@ -26,12 +26,8 @@ COUNTED = {"d_curso": "cursos", "d_disciplina": "disciplinas", "d_pergunta": "pe
 DIMENSIONS = tuple(t for t in COUNTED if t != "f_avaliacao")
 
 
-def _landing_name(table: str) -> str:
-    return "carga_" + table.split("_", 1)[1]
-
-
 def _sheets(spark: SparkSession, root: str, tables) -> dict[str, DataFrame]:
-    sheets = {t: read_landing(spark, table_path(root, _landing_name(t))) for t in tables}
+    sheets = {t: read_landing(spark, table_path(root, landing_name(t))) for t in tables}
     workbooks.require_columns(sheets)
     return sheets
 
@@ -86,12 +82,12 @@ def repair_answer_store(spark: SparkSession, root: str, store: str | None = None
 def _sheet_sql(table: str) -> str:
     """Distinct rows per workbook of a table's sheet that aren't blank."""
     names = STAR_SCHEMAS[table].fieldNames()
-    return (f"SELECT DISTINCT arquivo, {', '.join(names)} FROM {_landing_name(table)} "
+    return (f"SELECT DISTINCT arquivo, {', '.join(names)} FROM {landing_name(table)} "
             f"WHERE aba = '{SHEET_OF_TABLE[table]}' AND ({' OR '.join(f'{c} IS NOT NULL' for c in names)})")
 
 
 _ALL_SHEETS = " UNION ALL ".join(
-    f"SELECT arquivo, aba = '{SHEET_OF_TABLE[t]}' AS ok, '{SHEET_OF_TABLE[t]}' AS s FROM {_landing_name(t)}" for t in COUNTED)
+    f"SELECT arquivo, aba = '{SHEET_OF_TABLE[t]}' AS ok, '{SHEET_OF_TABLE[t]}' AS s FROM {landing_name(t)}" for t in COUNTED)
 _ADDED = " UNION ALL ".join(f"SELECT arquivo, '{c}' AS c, COUNT(*) AS n FROM ({_sheet_sql(t)}) GROUP BY arquivo"
                             for t, c in COUNTED.items())
 
@@ -109,7 +105,7 @@ FROM c LEFT JOIN a ON a.arquivo = c.arquivo AND len(faltando) = 0 GROUP BY c.arq
 def _merge_sql(table: str) -> str:
     names = STAR_SCHEMAS[table].fieldNames()
     key, columns = names[0], ", ".join(names)
-    rows = f"SELECT * FROM {_landing_name(table)} WHERE aba = '{SHEET_OF_TABLE[table]}' AND {key} IS NOT NULL"
+    rows = f"SELECT * FROM {landing_name(table)} WHERE aba = '{SHEET_OF_TABLE[table]}' AND {key} IS NOT NULL"
     newest = (f"SELECT DISTINCT {', '.join('r.' + c for c in names)} FROM ({rows}) r JOIN (SELECT {key} AS k, "
               f"arg_max(arquivo, (carregado_em, arquivo)) AS a FROM ({rows}) GROUP BY {key}) m ON r.{key} = m.k AND r.arquivo = m.a")
     per_key = lambda source: f"SELECT {key} AS k, COUNT(*) AS n, list_sort(list(DISTINCT ({columns})::VARCHAR)) AS l FROM ({source}) GROUP BY {key}"

@@ -61,5 +61,12 @@ SHEET_OF_TABLE = {
     "d_tipo_pergunta": "dTipoPergunta", "d_unidade": "dUnidade", "f_avaliacao": "fAvaliacao",
 }
 
+
+
+def landing_name(table: str) -> str:
+    """The landing table that holds the uploaded rows of a stored table's sheet."""
+    return "carga_" + table.split("_", 1)[1]
+
+
 # Substrings (lower case) that mark a sheet as holding answer rows, for volume checks.
 ANSWER_SHEET_MARKERS = ("avalia", "fato")

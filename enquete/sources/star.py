@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,11 +65,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
 
 @dataclass
 class Star:
-    """The six survey tables as DataFrames, plus size-checked broadcast access."""
+    """The six survey tables as DataFrames.
+
+    They are joined without hints: Spark knows the size of stored tables and broadcasts
+    those below ``spark.sql.autoBroadcastJoinThreshold``.
+    """
 
     spark: SparkSession
     tables: dict[str, DataFrame]
-    _small: dict[str, bool] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -78,17 +81,6 @@ class Star:
     def fact(self) -> DataFrame:
         return self.tables["f_avaliacao"]
 
-    def small(self, name: str) -> DataFrame:
-        """A dimension hinted for broadcast when it is small enough.
-
-        Each opened schema checks a table once, so a table that has grown since is
-        checked anew. A larger one comes without a hint and the planner (with
-        adaptive execution) picks the join strategy from runtime sizes.
-        """
-        if name not in self._small:
-            self._small[name] = fits_broadcast(self.tables[name])
-        return F.broadcast(self.tables[name]) if self._small[name] else self.tables[name]
-
 
 def load_star(spark: SparkSession, root: str, names=None) -> Star:
     """Open the stored tables under ``root`` (``root/<table>.parquet``).

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from enquete.operators import workbooks as ops
 from enquete.plans import workbooks
-from enquete.sources.contracts import ANSWER_COLUMNS, STAR_SCHEMAS, ContractError
+from enquete.sources.contracts import ANSWER_COLUMNS, STAR_SCHEMAS, ContractError, landing_name
 from enquete.sources.versions import latest_version, publish, read_version
 from tests.conftest import data_root
 
@@ -58,9 +58,9 @@ def test_a_run_stopped_between_two_tables_leaves_nothing(spark, monkeypatch):
 def test_missing_columns_are_named_before_anything_is_written(spark):
     root, store = tempfile.mkdtemp(prefix="root-"), store_path()
     for table in workbooks.COUNTED:
-        rows = spark.read.parquet(os.path.join(data_root("sf0.001"), f"{workbooks._landing_name(table)}.parquet"))
+        rows = spark.read.parquet(os.path.join(data_root("sf0.001"), f"{landing_name(table)}.parquet"))
         lost = {"d_curso": ["curso"], "f_avaliacao": ["ano", "resposta"]}.get(table, [])
-        rows.drop(*lost).limit(5).write.parquet(os.path.join(root, f"{workbooks._landing_name(table)}.parquet"))
+        rows.drop(*lost).limit(5).write.parquet(os.path.join(root, f"{landing_name(table)}.parquet"))
     with pytest.raises(ContractError, match="dCurso lacks columns: curso; sheet fAvaliacao lacks columns: resposta, ano"):
         workbooks.ingest_workbooks(spark, root, store)
     assert not os.path.exists(store)
