@@ -78,7 +78,7 @@ def near_words(words: DataFrame, crowd: int = 100) -> DataFrame:
 
     few = halves.join(crowds, KEY, "left_anti").join(grams.withColumnRenamed("rest", "rest_b"), KEY)
     # Rests of equal length agree without the character at one place; a longer one without any one.
-    placed = lambda rest: F.transform(_without_one(rest), lambda t, i: F.concat(i.cast("string"), F.lit(" "), t))
+    placed = lambda rest: F.transform(_without_one(rest), lambda t, i: F.concat(i.cast("string"), F.lit(" "), t))
     rest = F.col("rest")
     left = halves.join(crowds, KEY, "left_semi").withColumn(
         "match", F.explode(F.array_append(placed(rest), F.concat(F.lit("+"), rest)))).drop("rest")

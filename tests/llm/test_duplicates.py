@@ -71,7 +71,7 @@ def test_repeated_passages(spark):
 def test_repeated_passages_of_rows_that_share_an_id_or_have_none(spark):
     """Rows of one id are one document; rows without an id are one before all others."""
     draw = random.Random(8)
-    passage = lambda: " ".join(draw.choice(WORDS) for _ in range(20))
+    passage = lambda: " ".join(draw.choice(WORDS) for _ in range(20))
     a, b, c = passage(), passage(), passage()
     rows = [(None, "no id " + a), (None, a), (3, "x " + b), (3, b + " " + c + " end"), (3, "x " + b), (5, "y " + c), (5, a + " z"),
             (5, "quite another text " + b), (5, None)]
