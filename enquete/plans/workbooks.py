@@ -108,7 +108,7 @@ def _merge_sql(table: str) -> str:
     rows = f"SELECT * FROM {landing_name(table)} WHERE aba = '{SHEET_OF_TABLE[table]}' AND {key} IS NOT NULL"
     newest = (f"SELECT DISTINCT {', '.join('r.' + c for c in names)} FROM ({rows}) r JOIN (SELECT {key} AS k, "
               f"arg_max(arquivo, (carregado_em, arquivo)) AS a FROM ({rows}) GROUP BY {key}) m ON r.{key} = m.k AND r.arquivo = m.a")
-    per_key = lambda source: f"SELECT {key} AS k, COUNT(*) AS n, list_sort(list(DISTINCT ({columns})::VARCHAR)) AS l FROM ({source}) GROUP BY {key}"
+    per_key = lambda source: f"SELECT {key} AS k, COUNT(*) AS n, list_sort(list(DISTINCT ({columns})::VARCHAR)) AS l FROM ({source}) GROUP BY {key}"
     return f"""SELECT '{table}' AS tabela, COALESCE(o.k, u.k)::VARCHAR AS chave, COALESCE(u.n, o.n)::BIGINT AS linhas,
       CASE WHEN u.k IS NULL THEN 'mantida' WHEN o.k IS NULL THEN 'nova' WHEN u.l = o.l THEN 'igual' ELSE 'alterada' END AS origem
       FROM ({per_key(f'SELECT * FROM {table}')}) o FULL JOIN ({per_key(newest)}) u ON o.k = u.k"""

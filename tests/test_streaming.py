@@ -103,7 +103,7 @@ def test_files_that_arrive_without_a_contract_column(spark, monkeypatch):
     """A later file lacks columns: it stops the stream, or is named and left out whole."""
     rows = spark.read.parquet(os.path.join(data_root("sf0.001"), "carga_avaliacao.parquet")).where("aba = 'fAvaliacao'")
     work = tempfile.mkdtemp(prefix="stream-")
-    path = lambda name: os.path.join(work, name)
+    path = lambda name: os.path.join(work, name)
     parts = [rows.where(f"pmod(linha, 3) = {i}") for i in range(3)]
 
     def run(name, **options):

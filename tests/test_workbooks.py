@@ -79,7 +79,7 @@ def test_a_second_merge_changes_nothing(spark):
 
 
 def test_the_newest_workbook_supplies_all_rows_of_a_key(spark):
-    day = lambda d: datetime(2025, 1, d)
+    day = lambda d: datetime(2025, 1, d)
     rows = [("a", "dCurso", day(1), 1, "Old", None), ("b", "dCurso", day(2), 1, "New", None), ("b", "dCurso", day(1), 1, "New too", None),
             ("c", "dCurso", day(2), 2, "Tie", None), ("d", "dCurso", day(2), 2, "Last", None), ("d", "dCurso", day(2), 2, "Last", None),
             ("e", "Dcurso", day(9), 1, "Other sheet", None), ("e", "dCurso", day(9), None, "No key", None)]
