@@ -75,15 +75,14 @@ def new_rows(landing: DataFrame, stored: DataFrame) -> DataFrame:
     """Cleaned upload tuples (distinct over the whole upload) not already stored.
 
     Stored rows are first narrowed to the survey forms the upload mentions
-    (a semi join on ``id_pesquisa``, never null in the store) and made distinct,
+    (a semi join on ``id_pesquisa``, nulls equal) and made distinct,
     which collapses a tuple stored many times map-side, so the full-tuple
     null-safe anti join only shuffles distinct stored rows that could match.
     """
     batch = clean(landing).dropDuplicates(list(ANSWER_COLUMNS))
-    # A row with a form id is never blank, so the forms need only two narrow columns.
-    forms = bounded_broadcast(answer_sheet(landing).select("id_pesquisa")
-                              .where(F.col("id_pesquisa").isNotNull()).distinct())
-    candidates = stored.select(*ANSWER_COLUMNS).join(forms, "id_pesquisa", "left_semi").dropDuplicates()
+    forms = bounded_broadcast(answer_sheet(landing).select(F.col("id_pesquisa").alias("form")).distinct())
+    candidates = stored.select(*ANSWER_COLUMNS).join(
+        forms, F.col("id_pesquisa").eqNullSafe(F.col("form")), "left_semi").dropDuplicates()
     cond = [batch[c].eqNullSafe(candidates[c]) for c in ANSWER_COLUMNS]
     return batch.join(candidates, cond, "left_anti")
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from enquete.operators.ingest import all_null
@@ -87,6 +87,35 @@ def merge_report(stored: DataFrame, uploaded: DataFrame, table: str) -> DataFram
                          F.when(F.col("new") > 0, F.col("new")).otherwise(F.col("old")).alias("linhas"), origin.alias("origem"))
 
 
+def dimension_versions(stored: DataFrame, rows: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Every state that a table's keys had over the uploads: one row per version, and the versions' rows.
+
+    The stored rows of a key are its first version. A workbook's rows of a key, in order of
+    upload time and then name, make the next one if they differ from those before. Versions
+    have the key, ``versao``, ``desde`` (null for stored rows), ``ate`` (null for the last)
+    and ``linhas``. Rows are compared by 128 bits of digest, so that no key's rows are
+    gathered.
+    """
+    names = STAR_SCHEMAS[table].fieldNames()
+    key = names[0]
+    typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in STAR_SCHEMAS[table].fields]
+    uploaded = rows.where(F.col("aba") == SHEET_OF_TABLE[table]).select("arquivo", "carregado_em", *typed)
+    before = stored.select(F.lit(None).cast("string").alias("arquivo"), F.lit(None).cast("timestamp").alias("carregado_em"), *names)
+    states = fixed(uploaded.unionByName(before).where(F.col(key).isNotNull())
+                   .groupBy("arquivo", *names).agg(F.max("carregado_em").alias("at")))
+    blanks = [F.col(c).isNull() for c in names]
+    delivered = states.groupBy(key, "arquivo").agg(
+        F.max("at").alias("desde"), F.count(F.lit(1)).alias("linhas"),
+        F.bit_xor(F.xxhash64(*names, *blanks)).alias("a"), F.bit_xor(F.xxhash64(F.lit(1), *blanks, *names)).alias("b"))
+    order = Window.partitionBy(key).orderBy(F.col("arquivo").isNotNull(), "desde", "arquivo")
+    content = F.struct("linhas", "a", "b")
+    versions = fixed(delivered.withColumn("changed", ~content.eqNullSafe(F.lag(content).over(order))).where("changed").select(
+        key, "arquivo", F.row_number().over(order).alias("versao"), "desde", F.lead("desde").over(order).alias("ate"), "linhas"))
+    periods = versions.select(F.col(key).alias("_key"), F.col("arquivo").alias("_file"), "versao", "desde", "ate")
+    history = states.join(periods, (F.col(key) == F.col("_key")) & F.col("arquivo").eqNullSafe(F.col("_file")))
+    return versions.drop("arquivo"), history.select(*names, "versao", "desde", "ate")
+
+
 def repair_answers(answers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Answers without repeated rows, and what was removed per survey year.
 

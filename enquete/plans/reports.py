@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from enquete.operators import metrics, reports
+from enquete.operators import comparisons, metrics, reports
 from enquete.plans.sql_terms import NARROW, THREE_POINT, TRIMMED, WIDE, rounded, trimmed
 from enquete.sources import load_star
 
@@ -55,6 +55,16 @@ def teacher_department_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.teacher_department_report(load_star(spark, root, AXIS + ("d_disciplina",)))
 
 
+def adjusted_course_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each course's score corrected for how favourably its questions are answered everywhere."""
+    return comparisons.adjusted_course_scores(load_star(spark, root, ("f_avaliacao",)).fact)
+
+
+def course_differences(spark: SparkSession, root: str) -> DataFrame:
+    """Which courses' axis scores differ from all others by more than chance."""
+    return comparisons.course_differences(load_star(spark, root, AXIS))
+
+
 def axis_trend_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Axis scores per survey year."""
     return reports.axis_trend_by_year(load_star(spark, root, ("f_avaliacao", "d_pergunta", "d_tipo_pergunta")))

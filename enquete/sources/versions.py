@@ -10,6 +10,7 @@ earlier versions stay readable. One job at a time may change a store.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,14 +37,15 @@ def latest_version(spark: SparkSession, store: str) -> int:
     return _commits(spark, store).agg(F.max("version")).first()[0] or 0
 
 
-def publish(spark: SparkSession, store: str, tables: dict[str, DataFrame], replace: bool = False) -> int:
-    """Add rows to tables of ``store``, or replace the tables, in one step; the new version's number."""
+def publish(spark: SparkSession, store: str, tables: dict[str, DataFrame], replace: bool | Collection[str] = False) -> int:
+    """Add rows to tables of ``store``, or replace all or the named ones, in one step; the new version's number."""
+    replaced = set(tables if replace is True else replace or ())
     version, run = latest_version(spark, store) + 1, uuid.uuid4().hex[:12]
     changes = []
     for name, rows in tables.items():
         folder = f"{name}/{version:08d}-{run}"
         rows.write.parquet(f"{store}/{folder}")
-        changes.append((version, name, folder, replace))
+        changes.append((version, name, folder, name in replaced))
     spark.createDataFrame(changes, COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store}/commits")
     return version
 
@@ -71,7 +73,12 @@ def read_change(spark: SparkSession, store: str, name: str, version: int) -> Dat
     return spark.read.parquet(*_folders(spark, store, name, version, version))
 
 
+def has_table(spark: SparkSession, store: str, name: str) -> bool:
+    """Whether ``store`` has a version of the table."""
+    return bool(_folders(spark, store, name, 0, None))
+
+
 def read_current(spark: SparkSession, store: str, name: str, root: str) -> DataFrame:
     """A table of ``store`` or, where the store has no version of it yet, of the dataset ``root``."""
-    return (read_version(spark, store, name) if _folders(spark, store, name, 0, None)
+    return (read_version(spark, store, name) if has_table(spark, store, name)
             else read_table(spark, root, name))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from enquete.operators import workbooks as ops
 from enquete.plans import workbooks
 from enquete.sources.contracts import ANSWER_COLUMNS, STAR_SCHEMAS, ContractError, landing_name
-from enquete.sources.versions import latest_version, publish, read_version
-from tests.conftest import data_root
+from enquete.sources.versions import latest_version, publish, read_change, read_version
+from tests.conftest import data_root, rows_of
 
 
 def store_path():
@@ -110,3 +111,36 @@ def test_versions_stay_readable(spark):
     publish(spark, store, {"d_curso": courses(spark, (3, "c", None))}, replace=True)
     publish(spark, store, {"d_curso": courses(spark, (4, "d", None))})
     assert [sorted(r["cod_curso"] for r in read_version(spark, store, "d_curso", v).collect()) for v in (1, 2, 3, None)] == [[1], [1, 2], [3], [3, 4]]
+
+
+def test_a_second_refresh_changes_nothing(spark):
+    root, store = data_root("odd"), store_path()
+    tables = (*workbooks.DIMENSIONS, "f_avaliacao")
+    content = lambda: {t: rows_of(read_version(spark, store, t)) for t in tables}
+    scores = rows_of(workbooks.refresh_from_uploads(spark, root, store))
+    first = content()
+    refused = read_change(spark, store, "workbooks_recusados", 1).collect()
+    assert refused and all(r["faltando"] for r in refused)
+    assert sum(first["f_avaliacao"].values()) > spark.read.parquet(os.path.join(root, "f_avaliacao.parquet")).count()
+    assert rows_of(workbooks.refresh_from_uploads(spark, root, store)) == scores and content() == first
+
+
+def test_history_has_every_state_of_a_key(spark):
+    day = lambda d: datetime(2025, 1, d)
+    rows = [("a", "dCurso", day(1), 1, "Old", None), ("b", "dCurso", day(3), 1, "New", None), ("b", "dCurso", day(2), 1, "New", None),
+            ("c", "dCurso", day(4), 1, "New", None), ("e", "dCurso", day(5), 1, "Old", None), ("d", "dCurso", day(5), 1, None, "Old"),
+            ("a", "dCurso", day(1), 2, "Only uploaded", None), ("a", "dcurso", day(1), 3, "Other sheet", None), ("a", "dCurso", day(1), None, "No key", None)]
+    sheet = spark.createDataFrame(rows, "arquivo string, aba string, carregado_em timestamp, cod_curso long, curso string, setor_curso string")
+    versions, history = ops.dimension_versions(courses(spark, (1, "Old", None), (1, "Old", None), (4, "Kept", "S")), sheet, "d_curso")
+    found = {(r["cod_curso"], r["versao"]): (r["desde"], r["ate"], r["linhas"]) for r in versions.collect()}
+    assert found == {(1, 1): (None, day(3), 1), (1, 2): (day(3), day(5), 1), (1, 3): (day(5), day(5), 1), (1, 4): (day(5), None, 1),
+                     (2, 1): (day(1), None, 1), (4, 1): (None, None, 1)}
+    states = {(r["cod_curso"], r["versao"]): (r["curso"], r["setor_curso"]) for r in history.collect()}
+    assert states == {(1, 1): ("Old", None), (1, 2): ("New", None), (1, 3): (None, "Old"), (1, 4): ("Old", None),
+                      (2, 1): ("Only uploaded", None), (4, 1): ("Kept", "S")}
+
+
+def test_history_tables_are_published(spark):
+    store = store_path()
+    report = rows_of(workbooks.dimension_history(spark, data_root("sf0.001"), store).groupBy("tabela").sum("linhas"))
+    assert report == Counter({(t, read_change(spark, store, f"{t}_historico", 1).count()): 1 for t in workbooks.DIMENSIONS})
