@@ -204,6 +204,6 @@ sent AS (SELECT {_NINE} FROM carga_avaliacao SEMI JOIN complete USING (arquivo)
 new_answers AS (SELECT {_NINE} FROM f_avaliacao UNION ALL (SELECT * FROM sent EXCEPT SELECT {_NINE} FROM f_avaliacao)),
 new_questions AS ({_refreshed_sql('d_pergunta')}),
 new_categories AS ({_refreshed_sql('d_tipo_pergunta')}),
-scores AS ({batch.BATCH_AXIS_UNITS_SQL.replace('f_avaliacao', 'new_answers').replace('d_pergunta', 'new_questions').replace('d_tipo_pergunta', 'new_categories')})
+scores AS ({batch.BATCH_AXIS_UNITS_SQL.replace('FROM f_avaliacao', 'FROM new_answers').replace('JOIN d_pergunta', 'JOIN new_questions').replace('JOIN d_tipo_pergunta', 'JOIN new_categories')})
 SELECT * FROM scores
 """
