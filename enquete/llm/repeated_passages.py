@@ -76,7 +76,8 @@ def _stretches(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray,
     """Stretches of windows that share an anchor: anchor, first window, last window.
 
     A window's anchor is its four-word run of smallest hash, so equal windows have
-    equal anchors wherever they stand.
+    equal anchors wherever they stand. Text that repeats the same few words over and
+    over has the same anchor again and again and is one stretch.
     """
     hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
     n = len(words) - GRAM + 1
@@ -84,9 +85,9 @@ def _stretches(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray,
     grams ^= grams >> np.uint64(31)
     grams *= _WEIGHTS[1]
     sights = np.lib.stride_tricks.sliding_window_view(grams, window - GRAM + 1)
-    anchors = sights.argmin(axis=1) + np.arange(len(sights))
-    first = np.flatnonzero(np.diff(anchors, prepend=-1))
-    return grams[anchors[first]].view(np.int64), first, np.append(first[1:], len(sights)) - 1
+    anchors = sights.min(axis=1)
+    first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
+    return anchors[first].view(np.int64), first, np.append(first[1:], len(sights)) - 1
 
 
 def _words(text: str) -> list[bytes]:
