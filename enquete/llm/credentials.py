@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from enquete.llm.common import whole
+from enquete.llm.common import settled, whole
 
 
 class Part(NamedTuple):
@@ -89,7 +89,7 @@ def link_parts(found: DataFrame, parts: tuple[Part, ...] = PARTS, scope_chars: i
                         F.col("start").alias("near_start"), F.col("end").alias("near_end"),
                         looked_up([p.role for p in parts]).alias("near_role"))
     probes = weak.withColumn("stretch", stretches(F.col("start") - scope_chars, F.col("end") + scope_chars))
-    met = probes.join(near, (F.col("doc_id") == F.col("near_doc")) & (F.col("stretch") == F.col("near_stretch"))
+    met = probes.join(near, F.col("doc_id").eqNullSafe(F.col("near_doc")) & (F.col("stretch") == F.col("near_stretch"))
                       & (F.col("near_start") - F.col("end") <= scope_chars)
                       & (F.col("start") - F.col("near_end") <= scope_chars))
     roles = met.groupBy("doc_id", "rank", "start", "end").agg(F.collect_set("near_role").alias("roles"))
@@ -104,11 +104,12 @@ def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """One row per document: doc_id and ``spans``, its credentials in text order.
 
     A span has start, rank (place in ``PARTS``), end. Null and empty texts have none.
-    Rows that repeat an id are read as one document, whose spans are those of all.
+    Rows that repeat an id are read as one document, whose spans are those of all; so are
+    rows without an id. The texts are scanned once: the parts found are kept for the joins.
     """
-    linked = link_parts(credential_parts(docs, id_col, text_col), scope_chars=scope_chars)
-    spans = linked.groupBy("doc_id").agg(
+    linked = link_parts(settled(credential_parts(docs, id_col, text_col)), scope_chars=scope_chars)
+    spans = linked.groupBy(F.col("doc_id").alias("found_in")).agg(
         F.sort_array(F.collect_set(F.struct("start", "rank", "end"))).alias("spans"))
     ids = docs.select(F.col(id_col).alias("doc_id")).distinct()
-    return ids.join(spans, "doc_id", "left").select(
+    return ids.join(spans, F.col("doc_id").eqNullSafe(F.col("found_in")), "left").select(
         "doc_id", F.coalesce("spans", F.array().cast("array<struct<start:bigint,rank:int,end:bigint>>")).alias("spans"))

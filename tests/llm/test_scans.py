@@ -63,6 +63,15 @@ def spans(spark, texts):
             for r in find_credentials(docs_of(spark, texts)).collect()}
 
 
+def test_credentials_of_rows_without_id_and_of_repeated_rows(spark):
+    """All keys are made up."""
+    text = "user: maria secret: abc123"
+    rows = spark.createDataFrame([(None, text), (None, None), (7, text), (7, text), (8, "x" * 100_000 + " " + text)], "doc_id long, text string")
+    found = {r["doc_id"]: [(PARTS[s["rank"]].kind, s["start"]) for s in r["spans"]] for r in find_credentials(rows).collect()}
+    assert found == {None: [("user", 0), ("assign", 12)], 7: [("user", 0), ("assign", 12)], 8: [("user", 100_001), ("assign", 100_013)]}
+    assert find_credentials(rows.limit(0)).count() == 0
+
+
 def test_sure_credentials_stand_alone_and_weak_ones_need_company(spark):
     """All keys are made up."""
     access, key = "AKIA" + "Q7" * 8, "aB3" * 13 + "x"
