@@ -14,6 +14,7 @@ from enquete.llm.ngrams import code_points, hashed_ngrams
 
 ORDERS, BUCKETS = (1, 2, 3), 4096
 UNKNOWN = "und"
+SAMPLE_PARTS = 64
 
 
 def _counts(text: str) -> np.ndarray:
@@ -108,9 +109,14 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
         return LanguageModel([], np.zeros(BUCKETS), np.zeros((BUCKETS, 0)))
     idf = np.log((1 + n_texts) / (1 + totals.reindex(range(BUCKETS), fill_value=0).to_numpy())) + 0.1
 
-    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (known.select("doc_id", "lang").withColumn("place", F.row_number().over(drawn))
-              .where(F.col("place") <= per_language).select(F.col("doc_id").alias("chosen")).distinct())
+    # Ranked within parts of a language first, so that no task meets rows of every file.
+    def lowest(rows: DataFrame, *by: str) -> DataFrame:
+        drawn = Window.partitionBy(*by).orderBy("drawn", "doc_id")
+        return rows.withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= per_language).drop("place")
+
+    drawn = F.xxhash64("doc_id")
+    dealt = known.select("doc_id", "lang", drawn.alias("drawn"), F.pmod(drawn, F.lit(SAMPLE_PARTS)).alias("part"))
+    chosen = lowest(lowest(dealt, "lang", "part"), "lang").select(F.col("doc_id").alias("chosen")).distinct()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
