@@ -60,9 +60,16 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the copies ``exact_copies`` drops; a row stored twice stays once.
 
-    Where rows of different texts share an id, all stay if one of them does.
+    Where rows of different texts share an id, all stay if one of them does. Only rows
+    that share an id are compared as a whole.
     """
     dropped = (exact_copies(docs, id_col, text_col).groupBy(F.col("doc_id").alias("_dropped"))
                .agg(F.bool_or("kept").alias("kept")).where("not kept"))
     kept = docs.join(dropped, docs[id_col].eqNullSafe(dropped["_dropped"]), "left_anti")
-    return kept.dropDuplicates([id_col, text_col])
+
+    stored_twice = settled(docs.groupBy(F.col(id_col).alias("_id")).count().where("count > 1").select("_id"))
+    if stored_twice.isEmpty():
+        return kept
+    repeated = kept[id_col].eqNullSafe(stored_twice["_id"])
+    return kept.join(stored_twice, repeated, "left_anti").unionByName(
+        kept.join(stored_twice, repeated, "left_semi").dropDuplicates([id_col, text_col]))
