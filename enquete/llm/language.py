@@ -14,7 +14,7 @@ from enquete.llm.ngrams import code_points, hashed_ngrams
 
 ORDERS, BUCKETS = (1, 2, 3), 4096
 UNKNOWN = "und"
-SAMPLE_PARTS = 64
+SAMPLE_PARTS = 16
 
 
 def _counts(text: str) -> np.ndarray:
