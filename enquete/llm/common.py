@@ -31,10 +31,11 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: list[st
 
     One key may hold a large share of all rows, while ``groups`` has few rows for it.
     Those are repeated once per salt, so no task gets more than its part of a key.
-    ``extra`` is a further condition for a match.
+    Spark estimates their size without the repeats, so they are merged by key and never
+    broadcast. ``extra`` is a further condition for a match.
     """
     salt = F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int")
     dealt = groups.withColumnRenamed(key, "_key").withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     same = (F.col(key) == F.col("_key")) & (F.col("_salt") == F.col("_part"))
-    return (rows.withColumn("_salt", salt).join(dealt, same if extra is None else same & extra, "left")
+    return (rows.withColumn("_salt", salt).join(dealt.hint("merge"), same if extra is None else same & extra, "left")
             .drop("_salt", "_key", "_part"))

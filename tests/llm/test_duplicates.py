@@ -7,10 +7,12 @@ import numpy as np
 import pytest
 import xxhash
 
+from enquete.llm.common import join_groups
 from enquete.llm.components import components
 from enquete.llm.exact_copies import drop_exact_copies, exact_copies
 from enquete.llm.repeated_passages import SuffixAutomaton, remove_repeats
 from enquete.llm.simhash import drop_near_copies, near_copies, near_links
+from tests.helpers import plan_text
 
 SCHEMA = "doc_id long, text string, kept string, content string, bucket int, component long"
 WORDS = ("alder", "birch", "cedar", "elm", "fir", "hazel", "larch", "maple", "oak", "pine", "rowan", "yew")
@@ -138,6 +140,15 @@ def test_links_join_what_few_bits_tell_apart(spark, bits, pair_limit):
     assert same([found.get(s, s) for s in signed]) == same(want)
 
 
+def test_repeated_groups_are_not_sent_to_every_task(spark):
+    rows = spark.range(200).selectExpr("id", "id % 3 AS key")
+    groups = spark.range(2).selectExpr("id AS key", "id * 10 AS value")
+    joined = join_groups(rows, groups, "key", ["id"])
+    assert {tuple(r) for r in joined.select("id", "value").collect()} == {
+        (i, None if i % 3 == 2 else i % 3 * 10) for i in range(200)}
+    assert "Broadcast" not in plan_text(joined)
+
+
 def test_empty_table(spark):
     docs = frame(spark, ["a"]).where("false")
     assert exact_copies(docs).count() == near_copies(docs).count() == remove_repeats(docs).count() == 0
