@@ -22,10 +22,13 @@ only state is their aggregates.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from enquete.functions import round_half_even, strip_spaces, wide_score
 from enquete.functions.times import utc_date
@@ -39,21 +42,33 @@ from enquete.sources.landing import lacking_columns, require_contract_of_files
 from enquete.sources.star import Star
 
 
-def read_upload_stream(spark: SparkSession, landing_dir: str,
-                       max_files_per_trigger: int | None = None, set_aside: bool = False) -> DataFrame:
+# Compressed bytes a micro-batch takes unless the caller limits its files. A batch's fixed
+# cost is that of its state partitions, so many small files are read together.
+BATCH_BYTES = 64 << 20
+
+
+def _limited(reader: DataStreamReader, max_files: int | None) -> DataStreamReader:
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader.option("maxBytesPerTrigger", BATCH_BYTES)
+
+
+def read_upload_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
+                       set_aside: bool = False, arrival: bool = False) -> DataFrame:
     """Landing rows of every file under ``landing_dir`` as a stream, declared schema.
 
+    ``arrival`` adds ``__arrival``, by which rows of earlier files come first.
+
     Every file's columns are checked when it arrives. Without ``set_aside`` the stream fails
     naming the file and what it lacks, before it starts if the file is already there. With it,
     such files are left out whole; :func:`set_aside_stream` names them.
     """
     if not set_aside:
         require_contract_of_files(spark, landing_dir)
-    reader = spark.readStream.schema(LANDING_SCHEMA).option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = _limited(spark.readStream.schema(LANDING_SCHEMA).option("recursiveFileLookup", "true"), max_files_per_trigger)
     # The location is cut off before any state is kept.
     rows = reader.parquet(landing_dir).withColumn("__file", F.col("_metadata.file_path"))
+    if arrival:
+        at = F.unix_micros("_metadata.file_modification_time").cast("string")
+        rows = rows.withColumn("__arrival", F.concat(F.lpad(at, 20, "0"), "__file"))
     rows = rows.withColumn("__lacking", lacking_columns(F.col("__file")))
     complete = F.size("__lacking") == 0
     if not set_aside:
@@ -85,9 +100,32 @@ def row_digest(columns=ANSWER_COLUMNS) -> Column:
 
 
 def distinct_answer_rows(stream: DataFrame) -> DataFrame:
-    """Answer-sheet rows, blank rows dropped, each (workbook, nine values) once over the stream."""
+    """Answer-sheet rows, blank rows dropped, each (workbook, nine values) once over the stream.
+
+    With a column ``__arrival``, the row of smallest arrival in the micro-batch that first has it stays.
+    """
     keyed = answer_sheet(stream).where(~all_null()).withColumn("__digest", row_digest())
-    return keyed.dropDuplicates(["arquivo", "__digest"]).drop("__digest")
+    keys = ["arquivo", "__digest"]
+    if "__arrival" in keyed.columns:
+        keyed = _earliest(keyed, keys).drop("__arrival")
+    return keyed.dropDuplicates(keys).drop("__digest")
+
+
+def _earliest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Of a micro-batch's rows with equal ``keys``, the one of smallest ``__arrival``.
+
+    Streams can't be sorted, and deduplication keeps whichever row it meets first. Each
+    task holds its share of one micro-batch.
+    """
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if held:
+            part = pa.Table.from_batches(held).sort_by("__arrival")
+            numbered = part.select(keys).append_column("at", pa.array(range(part.num_rows), pa.int64()))
+            first = numbered.group_by(keys).aggregate([("at", "min")])
+            yield from part.take(first["at_min"]).to_batches()
+
+    return rows.repartition(*keys).mapInArrow(pick, rows.schema)
 
 
 # The upload stream's answer table: workbook plus the nine contract columns.
@@ -100,12 +138,12 @@ def ingest_stream(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoi
                   set_aside: bool = False, keep: tuple[str, ...] = ()) -> StreamingQuery:
     """Append each distinct (workbook, nine values) row once to the parquet table ``sink_dir``.
 
-    ``keep`` names further landing columns to store, as they stand in the row that came first.
+    ``keep`` names further landing columns to store, as they stand in the earliest file that has the row.
 
     ``set_aside`` says what happens to files without all contract columns, see
     :func:`read_upload_stream`.
     """
-    rows = distinct_answer_rows(read_upload_stream(spark, landing_dir, max_files_per_trigger, set_aside))
+    rows = distinct_answer_rows(read_upload_stream(spark, landing_dir, max_files_per_trigger, set_aside, arrival=bool(keep)))
     writer = (rows.select("arquivo", *ANSWER_COLUMNS, *keep).writeStream.format("parquet")
               .option("path", sink_dir).option("checkpointLocation", checkpoint_dir)
               .outputMode("append"))
@@ -115,10 +153,7 @@ def ingest_stream(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoi
 def read_answer_stream(spark: SparkSession, answers_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """The upload stream's answer table as a stream: only files its commit log lists, each once."""
-    reader = spark.readStream.schema(ANSWER_TABLE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(answers_dir)
+    return _limited(spark.readStream.schema(ANSWER_TABLE_SCHEMA), max_files_per_trigger).parquet(answers_dir)
 
 
 # Column numbering the complete results a running-aggregate table holds, one per micro-batch.

@@ -127,3 +127,29 @@ def test_files_that_arrive_without_a_contract_column(spark, monkeypatch):
     want = uploads.distinct_answer_rows(parts[0].union(parts[2])).select("arquivo", *uploads.ANSWER_COLUMNS)
     stored = spark.read.parquet(path("lenient"))
     assert stored.count() == want.count() and stored.exceptAll(want).isEmpty()
+
+
+def _batches(checkpoint) -> int:
+    return len(glob.glob(os.path.join(checkpoint, "commits", "[0-9]*")))
+
+
+def test_many_small_files_are_read_together_and_the_earliest_row_stays(spark):
+    """Both streams take one micro-batch for 12 files; every row is in 11 of them, and the earliest has 10."""
+    rows = spark.read.parquet(os.path.join(data_root("sf0.001"), "carga_avaliacao.parquet")).where("aba = 'fAvaliacao'").limit(40)
+    rows = rows.localCheckpoint()
+    work = tempfile.mkdtemp(prefix="stream-")
+    path = lambda name: os.path.join(work, name)
+    for i in range(12):
+        day = F.lit(f"2025-01-{12 - i:02d} 00:00:00").cast("timestamp")
+        part = rows.limit(10) if i == 11 else rows
+        part.withColumn("carregado_em", day).coalesce(1).write.parquet(path(f"landing/{i:02d}"))
+        for file in glob.glob(path(f"landing/{i:02d}/*.parquet")):
+            os.utime(file, (1_700_000_000 - 60 * i,) * 2)  # the file written last is the earliest
+    uploads.ingest_stream(spark, path("landing"), path("answers"), path("in"), keep=("carregado_em",)).awaitTermination()
+    stored = spark.read.parquet(path("answers"))
+    n, n_first = (uploads.distinct_answer_rows(part).count() for part in (rows, rows.limit(10)))
+    days = stored.groupBy(F.dayofmonth("carregado_em")).count().collect()
+    assert {tuple(r) for r in days} == {(1, n_first), (2, n - n_first)}
+    uploads.composition_by_unit_stream(spark, path("answers"), path("units"), path("out")).awaitTermination()
+    assert uploads.read_running_result(spark, path("units")).agg(F.sum("total")).first()[0] == stored.count()
+    assert _batches(path("in")) <= 2 and _batches(path("out")) <= 2
