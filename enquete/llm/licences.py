@@ -74,7 +74,7 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                   min_share: float = 0.5) -> DataFrame:
     """One row per document with its licence phrases and notices.
 
-    Texts are cut into words once and only licence words keep their positions.
+    Texts are cut into words once and only licence words keep their positions, in texts that may have a notice.
     Document frequencies of these words over all documents say which are rare. The
     ``rare_words`` rarest words of each notice, its key phrase aside, are looked up by their
     positions; those that agree on where the notice would start count for it. A notice is
@@ -103,7 +103,7 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                       lambda p: F.array_contains(known, p["word"]))
     files = settled(cut.select(
         F.monotonically_increasing_id().alias("row_no"), "doc_id", F.size("words").cast("long").alias("n_words"),
-        F.when(F.arrays_overlap("words", telling), placed).alias("found")))
+        F.array_intersect(known, "words").alias("seen"), F.when(F.arrays_overlap("words", telling), placed).alias("found")))
 
     words = files.select("row_no", "doc_id", F.explode("found").alias("f")).select("row_no", "doc_id", "f.*")
     starts = _places(words, _postings(spark, [text for _, text in phrases]))
@@ -114,7 +114,8 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # Words outside the key phrase, which is checked by itself. A notice's rarest ones stand for it.
     notice_words = _constants(spark, [(no, word, at) for no, (_, key, text) in enumerate(notices)
                                       for at, word in enumerate(_without(text, key)) if word], "text_no, word, at")
-    frequency = words.groupBy("word").agg(F.count_distinct("row_no").alias("in_docs"))
+    # Texts without a telling word have no positions but count here.
+    frequency = files.select(F.explode("seen").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("in_docs"))
     rarest = Window.partitionBy("text_no").orderBy(F.coalesce("in_docs", F.lit(0)), "word", "at")
     looked_up = settled(notice_words.join(frequency, "word", "left").withColumn("rank", F.row_number().over(rarest))
                         .where(F.col("rank") <= rare_words)

@@ -123,6 +123,13 @@ def test_a_phrase_of_common_words_is_found(spark):
     assert [[p["start"] for p in r["places"]] for r in found] == [[1], []]
 
 
+def test_all_documents_say_which_words_are_rare(spark):
+    notices = (("zeta", "zeta license", "zeta license person work"),)
+    texts = ["zeta license other work"] + ["any person"] * 3
+    found = find_licences(docs_of(spark, texts), notices=notices, rare_words=1).orderBy("doc_id").collect()
+    assert [r["notices"] for r in found] == [["zeta"], [], [], []]
+
+
 def test_licences_of_repeated_rows_long_texts_and_no_rows(spark):
     long = "filler words " * 100_000 + NOTICES[0][2]
     docs = docs_of(spark, [long, "x"]).union(docs_of(spark, [long]))
