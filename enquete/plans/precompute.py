@@ -4,6 +4,9 @@ precompute of every dashboard result for every selection.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,13 +71,34 @@ def enrich_answers(star: Star) -> DataFrame:
         three_point_score("__t", trimmed=True).alias("nota"))
 
 
+# Files a task keeps open at once, one per survey year. Rows of further years are sorted first.
+OPEN_FILES = 40
+
+
+@contextmanager
+def open_files(spark: SparkSession, most: int) -> Iterator[None]:
+    """Partitioned writes meanwhile keep a file per partition open instead of sorting their rows."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, most)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 def write_enriched(star: Star, path: str) -> DataFrame:
     """Write the enriched answer table partitioned by survey year and read it back.
 
+    Wide rows are written as they come, without a sort by year that would spill them.
     Fails if ``path`` already holds a table: nothing existing is replaced.
     """
     enriched = enrich_answers(star)
-    enriched.write.partitionBy("ano").parquet(path)
+    with open_files(star.spark, OPEN_FILES):
+        enriched.write.partitionBy("ano").parquet(path)
     return star.spark.read.parquet(path).select(*enriched.columns)
 
 

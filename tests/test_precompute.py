@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import DataFrameWriter
+
 from enquete.operators import joins
 from enquete.plans import precompute
 from enquete.sources import load_star
@@ -29,6 +31,23 @@ def test_reduced_tables_are_much_smaller_than_the_answers(spark):
     assert sum(t.count() for t in reduced.values()) < 0.15 * star.fact.count()
 
 
+def test_enriched_answers_are_written_without_a_sort(spark, small_root, monkeypatch):
+    spark.sql("CREATE TABLE by_year (n INT, ano INT) USING parquet PARTITIONED BY (ano)")
+    sorts = lambda: "Sort" in spark.sql("EXPLAIN INSERT INTO by_year SELECT 1, CAST(id AS INT) FROM range(9)").first()[0]
+    write, while_writing = DataFrameWriter.parquet, []
+
+    def parquet(self, *args, **options):
+        while_writing.append(sorts())
+        write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    star = load_star(spark, small_root)
+    monkeypatch.setattr(precompute, "OPEN_FILES", 2)  # fewer than there are years
+    written = precompute.write_enriched(star, os.path.join(tempfile.mkdtemp(prefix="enriched-"), "t"))
+    assert rows_of(written) == rows_of(precompute.enrich_answers(star))
+    assert while_writing == [False] and sorts()
+
+
 def test_labels_join_alike_with_and_without_a_broadcast(spark, monkeypatch):
     answers = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (None, "c")], "k int, v string")
     labels = spark.createDataFrame([(1, "x"), (1, "y"), (3, "z"), (None, "w")], "k int, label string")
