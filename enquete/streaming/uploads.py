@@ -23,6 +23,7 @@ only state is their aggregates.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,6 +52,22 @@ def _limited(reader: DataStreamReader, max_files: int | None) -> DataStreamReade
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader.option("maxBytesPerTrigger", BATCH_BYTES)
 
 
+@contextmanager
+def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Streams first started in here keep their state in no more partitions than there are cores.
+
+    For aggregates with few groups. Every micro-batch reads and commits the files of all
+    state partitions, also of empty ones. A restarted stream keeps the number it has.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(usual), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def read_upload_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
                        set_aside: bool = False, arrival: bool = False) -> DataFrame:
     """Landing rows of every file under ``landing_dir`` as a stream, declared schema.
@@ -176,7 +193,8 @@ def _to_table(result: DataFrame, finish, table_dir: str, checkpoint_dir: str, av
 
     writer = (result.writeStream.outputMode(mode).foreachBatch(write)
               .option("checkpointLocation", checkpoint_dir))
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    with _few_state_partitions(result.sparkSession):
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_running_result(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -153,3 +153,21 @@ def test_many_small_files_are_read_together_and_the_earliest_row_stays(spark):
     uploads.composition_by_unit_stream(spark, path("answers"), path("units"), path("out")).awaitTermination()
     assert uploads.read_running_result(spark, path("units")).agg(F.sum("total")).first()[0] == stored.count()
     assert _batches(path("in")) <= 2 and _batches(path("out")) <= 2
+
+
+def test_running_results_keep_their_state_in_few_partitions(spark):
+    """More shuffle partitions than cores don't mean more state files; the setting stays as it was."""
+    work = tempfile.mkdtemp(prefix="stream-")
+    rows = [("w.xlsx", 1, i, "Sim", 1, 1, "t", "p", f"U{i % 3}", 2025) for i in range(30)]  # made up for the test
+    spark.createDataFrame(rows, uploads.ANSWER_TABLE_SCHEMA).write.parquet(os.path.join(work, "answers"))
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, 3 * cores)
+    try:
+        uploads.composition_by_unit_stream(spark, *(os.path.join(work, d) for d in ("answers", "units", "out"))).awaitTermination()
+        assert spark.conf.get(setting) == str(3 * cores)
+    finally:
+        spark.conf.set(setting, usual)
+    assert len(glob.glob(os.path.join(work, "out", "state", "0", "[0-9]*"))) == cores
+    units = uploads.read_running_result(spark, os.path.join(work, "units"))
+    assert {(r["sigla_lotacao"], r["total"], r["concordo"]) for r in units.collect()} == {(f"U{i}", 10, 10) for i in range(3)}
