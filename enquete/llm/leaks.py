@@ -35,12 +35,12 @@ def template_words(text: Column) -> Column:
 
 def _bare(word: Column) -> Column:
     """The word in lower case, without marks."""
-    return F.lower(F.translate(word, MARK, ""))
+    return F.lower(F.when(word.contains(MARK), F.translate(word, MARK, "")).otherwise(word))
 
 
-def _caseless_form(word: Column) -> Column:
+def _caseless_form(word: Column, bare: Column | None = None) -> Column:
     """The word in lower case, or the type of the slot it fills if that shows without capitals."""
-    folded = _bare(word)
+    folded = _bare(word) if bare is None else bare
     return (F.when(word.startswith(MARK) & F.substring(word, 2, 1).between("0", "9"), "<number>")
             .when(folded.isin(*UNITS), "<unit>").otherwise(folded))
 
@@ -55,7 +55,9 @@ def _windows(texts: DataFrame, id_col: str, n: int, step: int, around: int) -> D
     """Every ``step``-th run of ``n`` template words: its hash, its place, and its words
     with ``around`` more on either side. Runs with names have a second row, with the hash
     that they have when names are read as plain words."""
-    forms = (texts.select(id_col, "words", F.transform("words", _caseless_form).alias("caseless"))
+    # Lower-casing every word takes most of the time, so it is done once.
+    caseless = F.zip_with("words", F.transform("words", _bare), _caseless_form)
+    forms = (texts.select(id_col, "words", caseless.alias("caseless"))
              .select("*", F.zip_with("words", "caseless", _form).alias("forms")))
     starts = F.when(F.size("forms") >= n, F.sequence(F.lit(1), F.size("forms") - n + 1, F.lit(step)))
     first = lambda i: F.greatest(i - around, F.lit(1))

@@ -4,7 +4,7 @@ import datetime
 import re
 
 from enquete.llm.credentials import PARTS, find_credentials
-from enquete.llm.leaks import drop_leaked, find_leaks
+from enquete.llm.leaks import _windows, drop_leaked, find_leaks
 from enquete.llm.licences import NOTICES, find_licences
 from enquete.llm.url_lists import judge_captures
 
@@ -159,3 +159,9 @@ def test_the_entry_of_the_fetch_time_decides(spark):
     found = {r["page_id"]: r["blocked"] for r in judge_captures(pages, entries).collect()}
     assert [found[i] for i in range(len(urls))] == [False, True, True, False, False, True, True, False, False]
     assert judge_captures(pages, entries.where("false")).where("blocked").count() == 0
+
+
+def test_words_are_lower_cased_once_for_all_windows(spark):
+    texts = spark.createDataFrame([(1, ["a", "b"])], "doc_id long, words array<string>")
+    plan = _windows(texts.repartition(2), "doc_id", 8, 5, 5)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("lower(") == 1
