@@ -52,16 +52,21 @@ def _limited(reader: DataStreamReader, max_files: int | None) -> DataStreamReade
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader.option("maxBytesPerTrigger", BATCH_BYTES)
 
 
+# State partitions that the upload stream has at least, if there are as many shuffle partitions:
+# its state grows, and so may the cluster.
+GROWING_STATE_PARTITIONS = 24
+
+
 @contextmanager
-def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Streams first started in here keep their state in no more partitions than there are cores.
+def _few_state_partitions(spark: SparkSession, least: int = 1) -> Iterator[None]:
+    """Streams first started in here keep their state in as many partitions as there are cores, or ``least``.
 
-    For aggregates with few groups. Every micro-batch reads and commits the files of all
-    state partitions, also of empty ones. A restarted stream keeps the number it has.
+    Never in more than there are shuffle partitions. Every micro-batch reads and commits the
+    files of all state partitions, also of empty ones. A restarted stream keeps the number it has.
     """
     setting = "spark.sql.shuffle.partitions"
     usual = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(usual), spark.sparkContext.defaultParallelism))
+    spark.conf.set(setting, min(int(usual), max(least, spark.sparkContext.defaultParallelism)))
     try:
         yield
     finally:
@@ -164,7 +169,8 @@ def ingest_stream(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoi
     writer = (rows.select("arquivo", *ANSWER_COLUMNS, *keep).writeStream.format("parquet")
               .option("path", sink_dir).option("checkpointLocation", checkpoint_dir)
               .outputMode("append"))
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    with _few_state_partitions(spark, GROWING_STATE_PARTITIONS):
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_answer_stream(spark: SparkSession, answers_dir: str,

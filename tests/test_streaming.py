@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from enquete.sources import load_star
+from enquete.sources.contracts import LANDING_SCHEMA
 from enquete.streaming import uploads
 from tests.conftest import assert_same, data_root
 
@@ -171,3 +172,22 @@ def test_running_results_keep_their_state_in_few_partitions(spark):
     assert len(glob.glob(os.path.join(work, "out", "state", "0", "[0-9]*"))) == cores
     units = uploads.read_running_result(spark, os.path.join(work, "units"))
     assert {(r["sigla_lotacao"], r["total"], r["concordo"]) for r in units.collect()} == {(f"U{i}", 10, 10) for i in range(3)}
+
+
+def test_upload_stream_keeps_its_state_in_bounded_partitions(spark):
+    """Far more shuffle partitions than cores don't mean more state files in every micro-batch, nor lost rows."""
+    work = tempfile.mkdtemp(prefix="stream-")
+    landing, answers, checkpoint = (os.path.join(work, d) for d in ("landing", "answers", "in"))
+    values = {"aba": "fAvaliacao", "arquivo": "w.xlsx", "resposta": "Sim"}  # made up for the test
+    rows = [tuple(i % 20 if f.name == "id_pesquisa" else values.get(f.name) for f in LANDING_SCHEMA.fields) for i in range(40)]
+    spark.createDataFrame(rows, LANDING_SCHEMA).write.parquet(landing)
+    setting, most = "spark.sql.shuffle.partitions", max(uploads.GROWING_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, 3 * most)
+    try:
+        uploads.ingest_stream(spark, landing, answers, checkpoint).awaitTermination()
+        assert spark.conf.get(setting) == str(3 * most)
+    finally:
+        spark.conf.set(setting, usual)
+    assert len(glob.glob(os.path.join(checkpoint, "state", "0", "[0-9]*"))) == most
+    assert sorted(r["id_pesquisa"] for r in spark.read.parquet(answers).collect()) == list(range(20))
