@@ -12,7 +12,7 @@ import re
 import sys
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import chain, filterfalse
+from itertools import chain
 from types import ModuleType
 
 import numpy as np
@@ -58,19 +58,34 @@ class WordEncoder:
         self.tokenizer, self.most = Tokenizer.from_buffer(tokenizer), most
         self.tokenizer.encode_special_tokens = True  # their names in a text are text
         self.known: dict[str, bytes] = {}
+        # Bytes of text that each id stands for: byte-level tokens have a character for each.
+        vocabulary = self.tokenizer.get_vocab()
+        self.lengths = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        self.lengths[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def _learn(self, parts: list[str]) -> None:
-        found = self.tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, dtype="<u4").tobytes()
-        sizes = np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(parts))
-        ends = (4 * np.cumsum(sizes)).tolist()
-        self.known.update((part, ids[a:b]) for part, a, b in zip(parts, [0, *ends], ends))
+        # Parts are joined where a text would be cut again, and told apart by their bytes.
+        inner = [p for p in parts if p[:1] == " " and not p[-1].isspace()]
+        outer = [p for p in parts if p[:1] != " " or p[-1].isspace()]
+        found = self.tokenizer.encode_batch_fast([["".join(inner), *outer]], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found[0].ids, dtype="<u4")
+        reached = np.append(0, np.cumsum(self.lengths[ids]))
+        wanted = np.cumsum([len(p.encode()) for p in chain(inner, outer)])
+        ends = np.searchsorted(reached, wanted)
+        if self.tokenizer.normalizer is None and reached[-1] == wanted[-1] and (reached[ends] == wanted).all():
+            parts = inner + outer
+        else:  # the tokenizer changes texts, so bytes don't tell
+            single = self.tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(single.ids, dtype="<u4")
+            ends = np.cumsum(np.bincount(np.array(single.word_ids, dtype=np.int64), minlength=len(parts)))
+        data, ends = ids.tobytes(), (4 * ends).tolist()
+        self.known.update((part, data[a:b]) for part, a, b in zip(parts, [0, *ends], ends))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [CUTS.split(t) if CUT in t or UNCUT.search(t) else t.replace(" ", CUT + " ").split(CUT) for t in texts]
         if len(self.known) >= self.most:
             self.known.clear()
-        if new := list(dict.fromkeys(filterfalse(self.known.__contains__, chain.from_iterable(cut)))):
+        if new := list(set(chain.from_iterable(cut)).difference(self.known)):
             self._learn(new)
         ids = [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
         for part in new:

@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from enquete.llm import id_coder, id_files, jobs
 from enquete.llm.id_coder import BLOCK, Damaged, decode_frame, encode_frame
@@ -64,6 +64,15 @@ def test_parts_encode_as_the_whole_text(spark):
             assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
 
 
+def test_parts_are_told_apart_when_the_tokenizer_changes_texts():
+    """Composed signs have fewer bytes than the text, which then can't tell where a part ends."""
+    tokenizer = Tokenizer.from_buffer(jobs.byte_tokenizer())
+    tokenizer.normalizer = normalizers.NFC()
+    some = ["cafe\u0301 e\u0301te\u0301 noir", " e\u0301", "plain words ", "a\u0300 la carte"]  # made up for the test
+    found = id_files.WordEncoder(tokenizer.to_str().encode()).encode(some)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [tokenizer.encode(t, add_special_tokens=False).ids for t in some]
+
+
 def test_checksum_of_parts():
     draw = random.Random(5)
     for _ in range(50):
