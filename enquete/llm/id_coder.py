@@ -25,6 +25,7 @@ LOW = STATE - WORD
 # Order 0 counts in 2^18ths; the three predictions share 16 parts of that size.
 COUNT_BITS, SHARES = 18, 16
 SLOTS = 1024
+TURN = 32  # ids of each block that the encoder looks up before it codes them
 
 
 class Damaged(ValueError):
@@ -54,12 +55,28 @@ class _Predictions:
         return self.id, self.share
 
     def learn(self, ids: np.ndarray) -> None:
-        entry = self.entry
-        self.slots[self.slot] = np.where(self.id == ids, np.minimum(entry + 2, entry | 7),
-                                         np.where(self.share > 1, entry - 2, ids << 3))
+        self.slots[self.slot] = _learnt(self.entry, ids << 3)
         self.contexts[1, :len(ids)] = self.contexts[0, :len(ids)] * 40503 + ids * 9973
         self.contexts[0, :len(ids)] = ids
 
+    def follow(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Foretell and learn several ids of every block, a row for each in turn."""
+        last = np.concatenate([self.contexts[:1], ids])
+        both = np.concatenate([self.contexts[1:], last[:-1] * 40503 + ids * 9973])
+        self.contexts = np.stack([last[-1], both[-1]])
+        slots = (np.stack([last[:-1], both[:-1]], axis=1) & (SLOTS - 1)) * self.stride + self.places
+        entries = np.empty(slots.shape, dtype=np.int32)
+        for slot, entry, mark in zip(slots, entries, ids << 3):
+            entry[:] = self.slots[slot]
+            self.slots[slot] = _learnt(entry, mark)
+        entries = entries.transpose(1, 0, 2)
+        return entries >> 3, entries & 7
+
+
+def _learnt(entry: np.ndarray, mark: np.ndarray) -> np.ndarray:
+    """Slots after an id, given as ``mark`` with weight 0, has followed."""
+    return np.where(entry ^ mark < 8, np.minimum(entry + 2, entry | 7), np.where(entry & 7 > 1, entry - 2, mark))
+
 
 def _ranked(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different ids in ascending order, and each id's place among them."""
@@ -112,19 +129,26 @@ def encode_frame(ids: np.ndarray) -> bytes:
 
     predictions = _Predictions(blocks)
     low, size = np.zeros(blocks, dtype=np.int64), np.full(blocks, 1 << STATE, dtype=np.int64)
-    words = np.zeros((min(n, BLOCK) + 2, blocks), dtype=np.int64)
+    steps, end = min(n, BLOCK), n - (blocks - 1) * BLOCK
+    words = np.zeros((steps + 2, blocks), dtype=np.int64)
     written = np.zeros(words.shape, dtype=bool)
-    for at, live in _steps(n):
-        now = table[at, :live]
-        found, shares = predictions.foretell(live)
-        start, count = _mixed(found, shares << COUNT_BITS, SHARES - shares[0] - shares[1], now, counts, starts)
-        predictions.learn(now)
-        part = size[:live] >> (COUNT_BITS + 4)
-        below, left = low[:live] + part * start, part * count
-        full = left < (1 << LOW)
-        words[at, :live], written[at, :live] = below >> LOW, full
-        low[:live] = np.where(full, (below & ((1 << LOW) - 1)) << WORD, below)
-        size[:live] = np.where(full, left << WORD, left)
+    for first in range(0, steps, TURN):
+        now = table[first:min(first + TURN, steps)]
+        found, shares = predictions.follow(now)
+        mixed = _mixed(found, shares << COUNT_BITS, SHARES - shares[0] - shares[1], now, counts, starts)
+        for at, (start, count) in enumerate(zip(*(m.astype(np.int64) for m in mixed)), first):
+            part = size >> (COUNT_BITS + 4)
+            low += part * start
+            size = part * count
+            words[at], written[at] = low, size < (1 << LOW)
+            full = np.flatnonzero(written[at])
+            low[full] = (low[full] & ((1 << LOW) - 1)) << WORD
+            size[full] <<= WORD
+            if at == end - 1:
+                last = low[-1]
+    # The last block may be shorter; what was coded behind its end doesn't count.
+    low[-1], written[end:, -1] = last, False
+    words >>= LOW
     words[-2], words[-1], written[-2:] = low >> LOW, (low & ((1 << LOW) - 1)) << (WORD - LOW), True
 
     stream = words.T[written.T]
@@ -188,9 +212,9 @@ def decode_frame(frame: bytes) -> np.ndarray:
         start, count = _mixed(found, shares, rest, now, counts, starts)
         predictions.learn(now)
         value[:live] -= part * start
-        left = part * count
-        full = left < (1 << LOW)
-        value[:live] = np.where(full, (value[:live] << WORD) | refills[at_word[:live]], value[:live])
-        size[:live] = np.where(full, left << WORD, left)
-        at_word[:live] += full
+        size[:live] = part * count
+        full = np.flatnonzero(size[:live] < (1 << LOW))
+        value[full] = (value[full] << WORD) | refills[at_word[full]]
+        size[full] <<= WORD
+        at_word[full] += 1
     return known[table.T.reshape(-1)[:n]]

@@ -8,15 +8,17 @@ any store that Spark reaches will do. ``part`` and ``frame`` give the order.
 
 from __future__ import annotations
 
-import re
+import string
 import sys
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import compress, pairwise
 from types import ModuleType
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +28,16 @@ from enquete.llm.id_coder import BLOCK, LANES, decode_frame, encode_frame
 
 FRAME_IDS, FRAME_DOCS = BLOCK * LANES, 100_000
 
-# A sign that cuts texts before blanks; and a blank after white space, where a text can't be cut.
-CUT, UNCUT = "\x1f", re.compile(r"\s ")
-CUTS = re.compile(r"(?<=\S)(?= )")
+# What a byte and the next one share here tells whether a tokenizer cuts between them anyway. 1: before a blank that
+# follows another sign; 2: between an ASCII letter and a sign or white space. 4: they may end a wide white space.
+LETTERS, SIGNS = string.ascii_letters.encode(), (string.punctuation.replace("'", "") + "\t\n\r").encode()
+SPACES = [c.encode() for c in map(chr, range(128, 1 << 14)) if c.isspace()]
+LEFT = bytes((b > 32) + 2 * (b in LETTERS) + 4 * any(s[-2] == b for s in SPACES) for b in range(256))
+RIGHT = bytes((b == 32) + 2 * (b in SIGNS) + 4 * any(s[-1] == b for s in SPACES) for b in range(256))
+# Parts that can be joined: they start with a blank and don't end with white space.
+JOINED = r"(?s)^ .*[^\x00-\x20\x{85}\pZ]$"
+# New parts encoded at a time, as the tokenizer takes much memory for each.
+SOME = 1 << 15
 
 
 def once_per_worker(name: str, make: Callable[[], object]) -> object:
@@ -43,13 +52,24 @@ def once_per_worker(name: str, make: Callable[[], object]) -> object:
     return kept[name]
 
 
+def _cut(data: bytes, texts: np.ndarray) -> np.ndarray:
+    """Where the parts of joined texts start, and the end; ``texts`` has the same for the texts."""
+    left, right = (np.frombuffer(data.translate(table), dtype=np.uint8) for table in (LEFT, RIGHT))
+    shared = left[:-1] & right[1:]
+    cut = np.zeros(len(data) + 1, dtype=bool)
+    cut[1:-1] = shared & 3
+    cut[2:-1] &= shared[:-1] < 4
+    cut[texts] = True
+    return np.flatnonzero(cut).astype(np.int32)
+
+
 class WordEncoder:
     """Ids of texts by a byte-level tokenizer, as little-endian 32-bit numbers.
 
-    Such a tokenizer never joins a blank to what stands before it. So texts are cut
-    before blanks that follow other characters. Parts not met before are encoded
-    together, each by itself, and looked up from then on. At ``most`` parts all are
-    forgotten; long ones are forgotten at once.
+    Such a tokenizer never joins a blank to what stands before it, nor a letter to a
+    sign behind it, apostrophes aside. So texts are cut there. Parts not met before are
+    encoded together, each by itself, and looked up from then on. Beyond ``most`` parts
+    all are forgotten; long ones are forgotten at once.
     """
 
     def __init__(self, tokenizer: bytes, most: int = 1 << 20) -> None:
@@ -57,47 +77,62 @@ class WordEncoder:
 
         self.tokenizer, self.most = Tokenizer.from_buffer(tokenizer), most
         self.tokenizer.encode_special_tokens = True  # their names in a text are text
-        self.known: dict[str, bytes] = {}
+        self._forget()
         # Bytes of text that each id stands for: byte-level tokens have a character for each.
         vocabulary = self.tokenizer.get_vocab()
         self.lengths = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         self.lengths[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def _learn(self, parts: list[str]) -> None:
+    def _forget(self) -> None:
+        self.known, self.ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+
+    def _learn(self, parts: pa.BinaryArray) -> pa.ListArray:
         # Parts are joined where a text would be cut again, and told apart by their bytes.
-        inner = [p for p in parts if p[:1] == " " and not p[-1].isspace()]
-        outer = [p for p in parts if p[:1] != " " or p[-1].isspace()]
-        found = self.tokenizer.encode_batch_fast([["".join(inner), *outer]], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found[0].ids, dtype="<u4")
+        joined = pc.match_substring_regex(parts.cast(pa.string()), JOINED).to_numpy(zero_copy_only=False)
+        order = np.argsort(~joined, kind="stable")
+        parts = parts.take(pa.array(order))
+        wanted = np.append(0, np.cumsum(pc.binary_length(parts).to_numpy()))
+        inner, outer = parts.buffers()[2][:wanted[joined.sum()]], parts[joined.sum():].cast(pa.string()).to_pylist()
+        given = [inner.to_pybytes().decode(), *outer]
+        found = self.tokenizer.encode_batch_fast([given], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found[0].ids, dtype=np.uint32)
         reached = np.append(0, np.cumsum(self.lengths[ids]))
-        wanted = np.cumsum([len(p.encode()) for p in chain(inner, outer)])
-        ends = np.searchsorted(reached, wanted)
-        if self.tokenizer.normalizer is None and reached[-1] == wanted[-1] and (reached[ends] == wanted).all():
-            parts = inner + outer
-        else:  # the tokenizer changes texts, so bytes don't tell
-            single = self.tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(single.ids, dtype="<u4")
-            ends = np.cumsum(np.bincount(np.array(single.word_ids, dtype=np.int64), minlength=len(parts)))
-        data, ends = ids.tobytes(), (4 * ends).tolist()
-        self.known.update((part, data[a:b]) for part, a, b in zip(parts, [0, *ends], ends))
+        starts = np.searchsorted(reached, wanted)
+        if self.tokenizer.normalizer is not None or reached[-1] != wanted[-1] or (reached[starts] != wanted).any():
+            # The tokenizer changes texts, so bytes don't tell.
+            given = parts.cast(pa.string()).to_pylist()
+            single = self.tokenizer.encode(given, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(single.ids, dtype=np.uint32)
+            starts = np.append(0, np.cumsum(np.bincount(np.array(single.word_ids, dtype=np.int64), minlength=len(given))))
+        return pa.ListArray.from_arrays(starts.astype(np.int32), ids).take(pa.array(np.argsort(order)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [CUTS.split(t) if CUT in t or UNCUT.search(t) else t.replace(" ", CUT + " ").split(CUT) for t in texts]
-        if len(self.known) >= self.most:
-            self.known.clear()
-        if new := list(set(chain.from_iterable(cut)).difference(self.known)):
-            self._learn(new)
-        ids = [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
-        for part in new:
-            if len(part) > 64:
-                del self.known[part]
-        return ids
-
-
-def _encoded(batches: Iterator[pd.DataFrame], words: WordEncoder, most: int = 200) -> Iterator[tuple[object, bytes]]:
+        given = [text.encode() for text in texts]
+        data, borders = b"".join(given), np.cumsum([0, *map(len, given)])
+        starts = _cut(data, borders)
+        parts = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
+        # Known parts come first, so they keep their places among the different ones.
+        places = pa.concat_arrays([self.known, parts]).dictionary_encode()
+        if len(new := places.dictionary[len(self.known):]):
+            learnt = pa.concat_arrays([self._learn(new[at:at + SOME]) for at in range(0, len(new), SOME)])
+            ids = pa.concat_arrays([self.ids, learnt])
+        else:
+            ids = self.ids
+        found = ids.take(places.indices[len(self.known):])
+        values, ends = found.values.to_numpy(), found.offsets.to_numpy()[np.searchsorted(starts, borders)].tolist()
+        if len(ids) > self.most:
+            self._forget()
+        elif len(new):
+            short = pc.less_equal(pc.binary_length(new), 64)
+            self.known = pa.concat_arrays([self.known, new.filter(short)])
+            self.ids = pa.concat_arrays([self.ids, learnt.filter(short)])
+        return [values[a:b].tobytes() for a, b in pairwise(ends)]
+
+
+def _encoded(batches: Iterator[pd.DataFrame], words: WordEncoder, most: int = 1 << 23) -> Iterator[tuple[object, bytes]]:
+    """Ids of every text, for about ``most`` characters at a time."""
     for rows in batches:
-        for at in range(0, len(rows), most):
-            part = rows.iloc[at:at + most]
+        for _, part in rows.groupby(rows["text"].str.len().cumsum() // most):
             yield from zip(part["doc_id"].array, words.encode(part["text"].tolist()), strict=True)
 
 

@@ -64,6 +64,23 @@ def test_parts_encode_as_the_whole_text(spark):
             assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
 
 
+def test_words_are_encoded_once_whatever_sign_follows():
+    words = id_files.WordEncoder(jobs.byte_tokenizer())
+    text = " ".join(f"{word}{sign}" for word in "one two three four five six".split() for sign in ",.;:!?)\n")  # made up for the test
+    whole = Tokenizer.from_buffer(jobs.byte_tokenizer()).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(words.encode([text])[0], "<u4").tolist() == whole
+    assert len(words.known) < 30
+
+
+def test_wide_white_space_stays_with_the_blank_behind_it():
+    """Letters that end in the same byte as such white space are no reason to cut elsewhere."""
+    words, whole = id_files.WordEncoder(jobs.byte_tokenizer()), Tokenizer.from_buffer(jobs.byte_tokenizer())
+    spaces = [c for c in map(chr, range(0x3001)) if c.isspace()]
+    some = [f"{a}{space} {b}" for space in spaces for a in ("", "x", "à", "x.") for b in ("y", " y", "é ", "")]
+    for text, ids in zip(some, words.encode(some), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
 def test_parts_are_told_apart_when_the_tokenizer_changes_texts():
     """Composed signs have fewer bytes than the text, which then can't tell where a part ends."""
     tokenizer = Tokenizer.from_buffer(jobs.byte_tokenizer())
